@@ -95,7 +95,11 @@ def emit_where(df: DataFrame, keep: Column, fields: list[Column]) -> DataFrame:
 
 def malformed_deliveries(frame_events: DataFrame) -> DataFrame:
     """One row per delivery whose body is not a usable frame event, with its reason."""
-    classified = classify_deliveries(frame_events)
+    return rejected_of(classify_deliveries(frame_events))
+
+
+def rejected_of(classified: DataFrame) -> DataFrame:
+    """Malformed deliveries of an already classified frame."""
     return emit_where(
         classified,
         F.col("reason").isNotNull(),
@@ -110,7 +114,11 @@ def valid_deliveries(frame_events: DataFrame) -> DataFrame:
     absent or null ``capture_timestamp`` the uploaded_at text; empty strings stay.
     ``source`` is null when absent. A digit-string file size reads as its number.
     """
-    classified = classify_deliveries(frame_events)
+    return typed_of(classify_deliveries(frame_events))
+
+
+def typed_of(classified: DataFrame) -> DataFrame:
+    """Valid deliveries of an already classified frame, as typed rows."""
     size = F.when(F.col("k_file_size_bytes") == "STRING", _string("file_size_bytes").try_cast("bigint")).otherwise(
         _get(F.col("f_file_size_bytes"), "$", "bigint")
     )
