@@ -1,0 +1,10 @@
+WITH current_types AS (
+    SELECT * FROM vehicle_types
+    QUALIFY row_number() OVER (PARTITION BY vehicle_type_id ORDER BY load_batch DESC) = 1
+)
+SELECT row_number() OVER (ORDER BY f.timestamp DESC, f.camera_id, f.event_id, f.vehicle_type_id, f.load_batch DESC)::INTEGER AS rank,
+       f.timestamp, f.camera_id, v.vehicle_type_name, f.count, f.congestion_level, f.inference_time_ms
+FROM flow_facts f
+JOIN current_types v ON f.vehicle_type_id = v.vehicle_type_id
+ORDER BY f.timestamp DESC, f.camera_id, f.event_id, f.vehicle_type_id, f.load_batch DESC
+LIMIT 10

@@ -1,0 +1,9 @@
+WITH current_cameras AS (
+    SELECT * FROM camera_registry
+    QUALIFY row_number() OVER (PARTITION BY camera_id ORDER BY load_batch DESC) = 1
+)
+SELECT f.timestamp, f.camera_id, c.location,
+       sum(f.count)::BIGINT AS total_vehicles, avg(f.inference_time_ms)::DOUBLE AS avg_inference
+FROM flow_facts f
+JOIN current_cameras c ON f.camera_id = c.camera_id
+GROUP BY f.timestamp, f.camera_id, c.location

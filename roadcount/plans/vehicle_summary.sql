@@ -1,0 +1,13 @@
+WITH current_cameras AS (
+    SELECT * FROM camera_registry
+    QUALIFY row_number() OVER (PARTITION BY camera_id ORDER BY load_batch DESC) = 1
+), current_types AS (
+    SELECT * FROM vehicle_types
+    QUALIFY row_number() OVER (PARTITION BY vehicle_type_id ORDER BY load_batch DESC) = 1
+)
+SELECT f.camera_id, c.location, v.vehicle_type_name,
+       sum(f.count)::BIGINT AS total_count, avg(f.count)::DOUBLE AS avg_count
+FROM flow_facts f
+JOIN current_cameras c ON f.camera_id = c.camera_id
+JOIN current_types v ON f.vehicle_type_id = v.vehicle_type_id
+GROUP BY f.camera_id, c.location, v.vehicle_type_name

@@ -158,6 +158,12 @@ IMAGES_STORED = T.StructType(list(schemas.WAREHOUSE_IMAGES.fields) + [T.StructFi
 REJECTS_STORED = T.StructType(list(schemas.REJECTS.fields) + [T.StructField("batch_id", T.LongType())])
 
 
+def write_table_atomically(df: DataFrame, path: str) -> None:
+    """Overwrite the table at ``path`` with ``df``; readers see the old or the new
+    files, as Spark commits the output at job end."""
+    df.write.mode("overwrite").parquet(path)
+
+
 def seed_vehicle_types(wh: Warehouse, vehicle_types: DataFrame) -> DataFrame:
     """Merge vehicle type rows into the dimension (latest load_batch per type wins)
     and rewrite it; seeding the same rows again gives the same dimension."""
