@@ -17,12 +17,14 @@ from roadcount.functions.timeparse import truncate_to_second, with_parsed_time
 from roadcount.operators.dimensions import join_small, keep_latest
 
 
+def _equals(k: int):
+    # a one-argument lambda: Spark reads a second parameter as the element index
+    return lambda x: x == F.lit(k)
+
+
 def class_counts(class_ids: Column) -> dict[str, Column]:
     """Number of elements equal to each class's detector id (nulls and other ids ignored)."""
-    return {
-        name: F.size(F.filter(class_ids, lambda x, k=rules.DETECTOR_CLASS_IDS[name]: x == F.lit(k)))
-        for name in rules.CLASS_COLUMNS
-    }
+    return {name: F.size(F.filter(class_ids, _equals(rules.DETECTOR_CLASS_IDS[name]))) for name in rules.CLASS_COLUMNS}
 
 
 def count_detections(detector_outputs: DataFrame) -> DataFrame:
