@@ -27,7 +27,9 @@ def duckdb_result(folder: str, sql: str) -> pd.DataFrame:
     con = duckdb.connect()
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
-    return con.execute(sql).df()
+    cur = con.execute(sql)
+    names = [d[0] for d in cur.description]
+    return pd.DataFrame(cur.fetchall(), columns=names, dtype=object)
 
 
 def _norm(v):
@@ -79,7 +81,7 @@ def rows_of(df: pd.DataFrame, columns: list[str]) -> list[tuple]:
 
 
 def spark_rows(df) -> pd.DataFrame:
-    return pd.DataFrame([r.asDict(recursive=True) for r in df.collect()], columns=df.columns)
+    return pd.DataFrame([list(r) for r in df.collect()], columns=df.columns, dtype=object)
 
 
 def assert_same_rows(actual: pd.DataFrame, expected: pd.DataFrame, columns: list[str]) -> None:
