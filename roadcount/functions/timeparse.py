@@ -22,6 +22,13 @@ ISO_PATTERN = (
 )
 
 
+# the same pattern without backslashes, for SQL text
+SQL_ISO_PATTERN = (
+    "^[0-9]{4}-[0-9]{2}-[0-9]{2}"
+    "(T[0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]{1,6})?)?(Z|[+-][0-9]{2}:[0-9]{2})?)?$"
+)
+
+
 @dataclass(frozen=True)
 class ParsedTime:
     """Columns derived from one time text; all null when the text does not parse."""
@@ -89,66 +96,44 @@ def with_parsed_time(df: DataFrame, text: Column, prefix: str) -> DataFrame:
     ``{prefix}_has_offset`` for ``text``.
 
     Every intermediate part is its own column, so each step is evaluated once per
-    row and the generated code stays small however the result is used.
+    row and the generated code stays small however the result is used. The steps
+    are written as SQL expressions, one projection each.
     """
-    t, olen, core = f"_{prefix}_text", f"_{prefix}_olen", f"_{prefix}_core"
-    hh, mi, ss, frac, omin, ok = (f"_{prefix}_{p}" for p in ("hh", "mi", "ss", "frac", "omin", "ok"))
-    staged = df.withColumn(t, text)
-    tc = F.col(t)
-    tail = F.substring(tc, -6, 1)
-    staged = staged.withColumns(
-        {
-            ok: tc.rlike(ISO_PATTERN),
-            olen: F.when(F.length(tc) <= 10, F.lit(0))
-            .when(F.endswith(tc, F.lit("Z")), F.lit(1))
-            .when((tail == "+") | (tail == "-"), F.lit(6))
-            .otherwise(F.lit(0)),
-        }
-    )
-    sign = F.when(F.substring(tc, -6, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
-    minutes = F.substring(tc, -5, 2).cast("int") * 60 + F.substring(tc, -2, 2).cast("int")
-    staged = staged.withColumns(
-        {
-            core: F.when(F.col(ok), F.substring(tc, F.lit(1), F.length(tc) - F.col(olen))),
-            omin: F.when(F.col(olen) == 6, sign * minutes).otherwise(F.lit(0)),
-        }
-    )
-    cc = F.col(core)
-    staged = staged.withColumns(
-        {
-            hh: F.when(F.length(cc) > 10, F.substring(cc, 12, 2).cast("int")).otherwise(F.lit(0)),
-            mi: F.when(F.length(cc) > 10, F.substring(cc, 15, 2).cast("int")).otherwise(F.lit(0)),
-            ss: F.when(F.length(cc) >= 19, F.substring(cc, 18, 2)).otherwise(F.lit("00")),
-            frac: F.when(F.length(cc) > 20, F.substring(cc, 21, 6)).otherwise(F.lit("")),
-        }
-    )
-    in_range = (F.col(hh) <= 23) & (F.col(mi) <= 59) & (F.col(ss).cast("int") <= 59)
-    seconds = F.concat(F.col(ss), F.lit("."), F.rpad(F.col(frac), 6, "0")).cast("decimal(8,6)")
-    local_col = f"{prefix}_local"
-    staged = staged.withColumn(
-        local_col,
-        F.when(
-            cc.isNotNull() & in_range,
-            F.try_make_timestamp_ntz(
-                F.substring(cc, 1, 4).cast("int"),
-                F.substring(cc, 6, 2).cast("int"),
-                F.substring(cc, 9, 2).cast("int"),
-                F.col(hh),
-                F.col(mi),
-                seconds,
-            ),
-        ),
-    )
-    local = F.col(local_col)
-    return staged.withColumns(
-        {
-            f"{prefix}_utc": F.when(
-                local.isNotNull(), local - F.make_dt_interval(F.lit(0), F.lit(0), F.col(omin), F.lit(0))
-            ),
-            f"{prefix}_hour": F.hour(local),
-            f"{prefix}_has_offset": F.when(local.isNotNull(), F.col(olen) > 0),
-        }
-    ).drop(t, olen, core, hh, mi, ss, frac, omin, ok)
+    p = f"_{prefix}"
+    staged = df.withColumn(f"{p}_text", text)
+    t = f"{p}_text"
+    steps = [
+        [
+            f"{t} RLIKE '{SQL_ISO_PATTERN}' AS {p}_ok",
+            f"CASE WHEN length({t}) <= 10 THEN 0 WHEN endswith({t}, 'Z') THEN 1 "
+            f"WHEN substring({t}, -6, 1) IN ('+', '-') THEN 6 ELSE 0 END AS {p}_olen",
+        ],
+        [
+            f"CASE WHEN {p}_ok THEN substring({t}, 1, length({t}) - {p}_olen) END AS {p}_core",
+            f"CASE WHEN {p}_olen = 6 THEN (CASE WHEN substring({t}, -6, 1) = '-' THEN -1 ELSE 1 END) "
+            f"* (int(substring({t}, -5, 2)) * 60 + int(substring({t}, -2, 2))) ELSE 0 END AS {p}_omin",
+        ],
+        [
+            f"CASE WHEN length({p}_core) > 10 THEN int(substring({p}_core, 12, 2)) ELSE 0 END AS {p}_hh",
+            f"CASE WHEN length({p}_core) > 10 THEN int(substring({p}_core, 15, 2)) ELSE 0 END AS {p}_mi",
+            f"CASE WHEN length({p}_core) >= 19 THEN substring({p}_core, 18, 2) ELSE '00' END AS {p}_ss",
+            f"CASE WHEN length({p}_core) > 20 THEN substring({p}_core, 21, 6) ELSE '' END AS {p}_frac",
+        ],
+        [
+            f"CASE WHEN {p}_core IS NOT NULL AND {p}_hh <= 23 AND {p}_mi <= 59 AND int({p}_ss) <= 59 THEN "
+            f"try_make_timestamp_ntz(int(substring({p}_core, 1, 4)), int(substring({p}_core, 6, 2)), "
+            f"int(substring({p}_core, 9, 2)), {p}_hh, {p}_mi, "
+            f"cast(concat({p}_ss, '.', rpad({p}_frac, 6, '0')) AS decimal(8, 6))) END AS {prefix}_local",
+        ],
+        [
+            f"CASE WHEN {prefix}_local IS NOT NULL THEN {prefix}_local - make_dt_interval(0, 0, {p}_omin, 0) END AS {prefix}_utc",
+            f"hour({prefix}_local) AS {prefix}_hour",
+            f"CASE WHEN {prefix}_local IS NOT NULL THEN {p}_olen > 0 END AS {prefix}_has_offset",
+        ],
+    ]
+    for exprs in steps:
+        staged = staged.selectExpr("*", *exprs)
+    return staged.drop(*[f"{p}_{c}" for c in ("text", "ok", "olen", "core", "omin", "hh", "mi", "ss", "frac")])
 
 
 def truncate_to_second(ts: Column) -> Column:

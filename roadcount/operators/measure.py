@@ -96,7 +96,7 @@ def estimate_counts(items: DataFrame, camera_rules: DataFrame) -> DataFrame:
     estimated = staged.select(
         "*", *[_raw_estimate(F.col("event_id"), F.col("day_part"), t, n).alias(f"raw_{n}") for t, n in rules.VEHICLE_CLASSES]
     )
-    adjusted = join_small(estimated, _rule_table(camera_rules), "camera_id", "left")
+    adjusted = join_small(estimated, _rule_table(camera_rules), "camera_id", "left", bound=camera_rules)
     outs = []
     for _, name in rules.VEHICLE_CLASSES:
         raw = F.col(f"raw_{name}").cast("bigint")

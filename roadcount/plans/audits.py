@@ -13,6 +13,7 @@ from roadcount.operators.dimensions import current_cameras
 from roadcount.operators.measure import stored_object_keys
 from roadcount.plans.storage import stored_copy
 from roadcount.sources import queue
+from roadcount.sources.queue import emit_where
 from roadcount.sources.tables import SourceTables
 
 
@@ -177,12 +178,13 @@ def late_frames_of(work_items: DataFrame, camera_offset_minutes: int = 7 * 60, t
     capture_utc = F.when(F.col("c_has_offset"), F.col("c_utc")).otherwise(
         F.col("c_local") - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(camera_offset_minutes), F.lit(0))
     )
-    staged = parsed.where(F.col("c_local").isNotNull()).withColumn("capture_utc", capture_utc)
+    staged = parsed.withColumn("capture_utc", capture_utc)
     delay = F.floor(F.timestamp_diff("MICROSECOND", F.col("capture_utc"), F.col("uploaded_at")) / F.lit(1_000_000))
-    return (
-        staged.withColumn("delay_seconds", delay.cast("bigint"))
-        .where(F.col("delay_seconds") > threshold_seconds)
-        .select("event_id", "camera_id", "capture_utc", "uploaded_at", "delay_seconds")
+    timed = staged.withColumn("delay_seconds", delay.cast("bigint"))
+    keep = F.col("c_local").isNotNull() & (F.col("delay_seconds") > threshold_seconds)
+    # emitted through a generator so the filter is not pushed into the time parse
+    return emit_where(
+        timed, keep, [F.col(c) for c in ("event_id", "camera_id", "capture_utc", "uploaded_at", "delay_seconds")]
     )
 
 

@@ -3,11 +3,10 @@ next-hour flow forecast per camera."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadcount import rules
-from roadcount.functions.timeparse import truncate_to_hour
 from roadcount.operators.measure import with_day_part
 from roadcount.plans.frames import measured_frames
 from roadcount.plans.rollups import hourly_camera_rollup_of, nearest_rank
@@ -68,19 +67,12 @@ def forecast_camera_flow_of(flow_facts: DataFrame, history_days: int = 28, smoot
         F.col("hour_start") > F.col("last_hour") - F.make_dt_interval(F.lit(history_days))
     )
     by_hod = recent.groupBy("camera_id", F.hour("hour_start").alias("hod")).agg(F.avg("vehicles").alias("hod_mean"))
-    w = by_hod.alias("n")
-    cur = by_hod.alias("c")
+    seasonal = by_hod.select("camera_id", F.col("hod").alias("_next_hod"), F.col("hod_mean").alias("seasonal"))
+    usual = by_hod.select("camera_id", F.col("hod").alias("_last_hod"), F.col("hod_mean").alias("current_usual"))
     out = (
-        last.join(w, (F.col("camera_id") == F.col("n.camera_id")) & (F.hour("forecast_hour") == F.col("n.hod")), "left")
-        .join(cur, (last["camera_id"] == F.col("c.camera_id")) & (F.hour("last_hour") == F.col("c.hod")), "left")
-        .select(
-            last["camera_id"],
-            "forecast_hour",
-            "history_hours",
-            "last_vehicles",
-            F.col("n.hod_mean").alias("seasonal"),
-            F.col("c.hod_mean").alias("current_usual"),
-        )
+        last.withColumns({"_next_hod": F.hour("forecast_hour"), "_last_hod": F.hour("last_hour")})
+        .join(seasonal, ["camera_id", "_next_hod"], "left")
+        .join(usual, ["camera_id", "_last_hod"], "left")
     )
     ratio = F.when(F.col("current_usual") > 0, F.col("seasonal") / F.col("current_usual"))
     scaled_last = F.coalesce(F.col("last_vehicles") * ratio, F.col("seasonal"))

@@ -109,7 +109,8 @@ def vehicle_summary_of(flow_facts: DataFrame, camera_registry: DataFrame, vehicl
         F.sum("count").alias("_sum"), F.count(F.lit(1)).alias("_rows")
     )
     cams = current_cameras(camera_registry).select("camera_id", "location")
-    joined = join_small(join_small(per_type, cams, "camera_id"), current_vehicle_types(vehicle_types), "vehicle_type_id")
+    with_cam = join_small(per_type, cams, "camera_id", bound=camera_registry)
+    joined = join_small(with_cam, current_vehicle_types(vehicle_types), "vehicle_type_id", bound=vehicle_types)
     return joined.groupBy("camera_id", "location", "vehicle_type_name").agg(
         F.sum("_sum").cast("bigint").alias("total_count"),
         (F.sum("_sum") / F.sum("_rows")).cast("double").alias("avg_count"),
@@ -208,7 +209,7 @@ def traffic_time_series_of(flow_facts: DataFrame, camera_registry: DataFrame, ca
         F.sum("count").alias("_vehicles"), F.sum("inference_time_ms").alias("_ms"), F.count(F.lit(1)).alias("_rows")
     )
     cams = current_cameras(camera_registry).select("camera_id", "location")
-    return join_small(per_second, cams, "camera_id").select(
+    return join_small(per_second, cams, "camera_id", bound=camera_registry).select(
         "timestamp",
         "camera_id",
         "location",
@@ -232,7 +233,7 @@ def frame_catalog_rows(image_registry: DataFrame, flow_facts: DataFrame, camera_
         F.sum("count").cast("bigint").alias("total_vehicles")
     )
     cams = current_cameras(camera_registry).select("camera_id", "location")
-    with_cam = join_small(per_frame, cams, "camera_id")
+    with_cam = join_small(per_frame, cams, "camera_id", bound=camera_registry)
     images = current_images(image_registry).select("image_id", "filename", "s3_uri", "file_size_bytes", "uploaded_at")
     return images.join(with_cam, "image_id").select(
         "image_id",
@@ -304,7 +305,7 @@ def latest_flow_records_of(flow_facts: DataFrame, vehicle_types: DataFrame, n: i
         F.col("vehicle_type_id"),
         F.col("load_batch").desc(),
     ]
-    joined = join_small(flow_facts, current_vehicle_types(vehicle_types), "vehicle_type_id")
+    joined = join_small(flow_facts, current_vehicle_types(vehicle_types), "vehicle_type_id", bound=vehicle_types)
     top = joined.orderBy(*order).limit(n)
     return small_rank(top, order).select(
         "rank", "timestamp", "camera_id", "vehicle_type_name", "count", "congestion_level", "inference_time_ms"
@@ -329,7 +330,7 @@ def frame_breakdown_of(flow_facts: DataFrame, vehicle_types: DataFrame, image: s
         selected = flow_facts.join(F.broadcast(newest_fact_image(flow_facts)), "image_id")
     else:
         selected = flow_facts.where(F.col("image_id") == F.lit(image))
-    joined = join_small(selected, current_vehicle_types(vehicle_types), "vehicle_type_id")
+    joined = join_small(selected, current_vehicle_types(vehicle_types), "vehicle_type_id", bound=vehicle_types)
     ranked = small_rank(joined, [F.col("count").desc(), F.col("vehicle_type_id"), F.col("load_batch").desc()])
     return ranked.select("rank", "vehicle_type_name", "count")
 
@@ -342,7 +343,8 @@ def frame_breakdown(spark: SparkSession, source: str, image: str | None = None)
 def enriched_flow_of(flow_facts: DataFrame, camera_registry: DataFrame, vehicle_types: DataFrame) -> DataFrame:
     """Every fact row of a current camera and type, with location and type name."""
     cams = current_cameras(camera_registry).select("camera_id", "location")
-    joined = join_small(join_small(flow_facts, cams, "camera_id"), current_vehicle_types(vehicle_types), "vehicle_type_id")
+    with_cam = join_small(flow_facts, cams, "camera_id", bound=camera_registry)
+    joined = join_small(with_cam, current_vehicle_types(vehicle_types), "vehicle_type_id", bound=vehicle_types)
     return joined.select(
         "event_id",
         "timestamp",

@@ -43,43 +43,48 @@ def classify_deliveries(frame_events: DataFrame) -> DataFrame:
     never cause a rejection. Field columns are ``f_<key>`` (VARIANT) and
     ``k_<key>`` (the VARIANT type name).
     """
-    utf8 = F.is_valid_utf8(F.col("body"))
-    parsed = frame_events.select(
+    keys = list(rules.REQUIRED_EVENT_KEYS) + list(OPTIONAL_KEYS)
+    staged = frame_events.select("delivery_id", "enqueued_at", "body").selectExpr(
+        "*",
+        "is_valid_utf8(body) AS utf8",
+        "try_parse_json(concat('[', CASE WHEN is_valid_utf8(body) THEN cast(body AS STRING) END, ']')) AS wrapped",
+    )
+    staged = staged.selectExpr(
         "delivery_id",
         "enqueued_at",
         "body",
-        utf8.alias("utf8"),
-        F.try_parse_json(F.concat(F.lit("["), F.when(utf8, F.col("body").cast("string")), F.lit("]"))).alias("wrapped"),
+        "utf8",
+        "CASE WHEN try_variant_get(wrapped, '$[0]', 'variant') IS NOT NULL "
+        "AND try_variant_get(wrapped, '$[1]', 'variant') IS NULL "
+        "THEN try_variant_get(wrapped, '$[0]', 'variant') END AS event",
     )
-    wrapped = F.col("wrapped")
-    single = _get(wrapped, "$[0]").isNotNull() & _get(wrapped, "$[1]").isNull()
-    events = parsed.select(
-        "delivery_id", "enqueued_at", "body", "utf8", F.when(single, _get(wrapped, "$[0]")).alias("event")
+    staged = staged.selectExpr(
+        "*",
+        "startswith(schema_of_variant(event), 'OBJECT') AS is_object",
+        *[f"try_variant_get(event, '$.{k}', 'variant') AS f_{k}" for k in keys],
     )
-    event = F.col("event")
-    keys = list(rules.REQUIRED_EVENT_KEYS) + list(OPTIONAL_KEYS)
-    fields = events.select(
+    staged = staged.selectExpr(
         "*",
-        F.schema_of_variant(event).startswith("OBJECT").alias("is_object"),
-        *[_get(event, f"$.{k}").alias(f"f_{k}") for k in keys],
+        *[f"schema_of_variant(f_{k}) AS k_{k}" for k in rules.REQUIRED_EVENT_KEYS],
+        "try_variant_get(f_uploaded_at, '$', 'string') AS uploaded_text",
     )
-    kinds = fields.select("*", *[F.schema_of_variant(F.col(f"f_{k}")).alias(f"k_{k}") for k in rules.REQUIRED_EVENT_KEYS])
-    timed = with_parsed_time(kinds.withColumn("uploaded_text", _string("uploaded_at")), F.col("uploaded_text"), "uploaded")
-
-    reason = F.when(~F.col("utf8"), F.lit("not_utf8")).when(event.isNull(), F.lit("not_json"))
-    reason = reason.when(~F.col("is_object"), F.lit("not_object"))
-    for key in rules.REQUIRED_EVENT_KEYS:
-        reason = reason.when(~_present(key), F.lit(f"missing:{key}"))
-    for key in rules.REQUIRED_EVENT_KEYS:
-        kind = F.col(f"k_{key}")
-        if key == "file_size_bytes":
-            digits = (kind == "STRING") & _string(key).rlike("^[0-9]+$")
-            ok = kind.isin(*INTEGER_TYPES) | kind.rlike(r"^DECIMAL\([0-9]+,0\)$") | digits
+    timed = with_parsed_time(staged, F.col("uploaded_text"), "uploaded")
+
+    branches = ["WHEN NOT utf8 THEN 'not_utf8'", "WHEN event IS NULL THEN 'not_json'", "WHEN NOT is_object THEN 'not_object'"]
+    for k in rules.REQUIRED_EVENT_KEYS:
+        branches.append(f"WHEN f_{k} IS NULL OR is_variant_null(f_{k}) THEN 'missing:{k}'")
+    integer_kinds = ", ".join(f"'{t}'" for t in INTEGER_TYPES)
+    for k in rules.REQUIRED_EVENT_KEYS:
+        if k == "file_size_bytes":
+            ok = (
+                f"(k_{k} IN ({integer_kinds}) OR k_{k} RLIKE '^DECIMAL[(][0-9]+,0[)]$' "
+                f"OR (k_{k} = 'STRING' AND try_variant_get(f_{k}, '$', 'string') RLIKE '^[0-9]+$'))"
+            )
         else:
-            ok = kind == "STRING"
-        reason = reason.when(~ok, F.lit(f"bad_type:{key}"))
-    reason = reason.when(F.col("uploaded_utc").isNull(), F.lit("bad_uploaded_at"))
-    return timed.withColumn("reason", reason)
+            ok = f"k_{k} = 'STRING'"
+        branches.append(f"WHEN NOT {ok} THEN 'bad_type:{k}'")
+    branches.append("WHEN uploaded_utc IS NULL THEN 'bad_uploaded_at'")
+    return timed.selectExpr("*", f"CASE {' '.join(branches)} END AS reason")
 
 
 def emit_where(df: DataFrame, keep: Column, fields: list[Column]) -> DataFrame:
