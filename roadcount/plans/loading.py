@@ -44,7 +44,7 @@ def held_event_ids(stored_facts: DataFrame, batch_items: DataFrame, below_batch:
 def new_work_items(wh: Warehouse, classified: DataFrame, load_batch: int) -> DataFrame:
     """First valid delivery per event among classified deliveries, minus events
     already loaded."""
-    items = queue.first_deliveries(queue.typed_of(classified).drop("body", "enqueued_at"))
+    items = queue.first_deliveries(queue.typed_of(classified, keep_body=False))
     return items.join(held_event_ids(wh.facts(), items, load_batch), "event_id", "left_anti")
 
 

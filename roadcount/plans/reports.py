@@ -398,3 +398,20 @@ def fetch_frames_by_uri(spark: SparkSession, source: str) -> DataFrame:
 def current_images_table(spark: SparkSession, source: str) -> DataFrame:
     """Image dimension with repeated inserts resolved (latest load_batch per image)."""
     return current_images(SourceTables(spark, source).image_registry)
+
+
+# --- display labels ------------------------------------------------------------------
+
+# Column headings the dashboard shows (Vietnamese, exactly as displayed).
+CAMERA_TABLE_LABELS = {
+    "camera_id": "Mã Camera",
+    "location": "Vị Trí Lắp Đặt",
+    "latitude": "Vĩ Độ (Lat)",
+    "longitude": "Kinh Độ (Lng)",
+}
+BREAKDOWN_LABELS = {"vehicle_type_name": "Loại Xe", "count": "Số Lượng"}
+
+
+def with_display_labels(df: DataFrame, labels: dict[str, str]) -> DataFrame:
+    """Rename report columns to display headings (spaces and Unicode allowed)."""
+    return df.withColumnsRenamed(labels)

@@ -112,24 +112,24 @@ def rejected_of(classified: DataFrame) -> DataFrame:
     )
 
 
-def valid_deliveries(frame_events: DataFrame) -> DataFrame:
+def valid_deliveries(frame_events: DataFrame, keep_body: bool = True) -> DataFrame:
     """Valid deliveries as typed rows, one per delivery (resends included).
 
     Optional fields: an absent or null ``camera_id`` becomes CAM-UNKNOWN and an
     absent or null ``capture_timestamp`` the uploaded_at text; empty strings stay.
     ``source`` is null when absent. A digit-string file size reads as its number.
     """
-    return typed_of(classify_deliveries(frame_events))
+    return typed_of(classify_deliveries(frame_events), keep_body)
 
 
-def typed_of(classified: DataFrame) -> DataFrame:
-    """Valid deliveries of an already classified frame, as typed rows."""
+def typed_of(classified: DataFrame, keep_body: bool = True) -> DataFrame:
+    """Valid deliveries of an already classified frame, as typed rows (with the
+    raw body and enqueue time only when ``keep_body``)."""
     size = F.when(F.col("k_file_size_bytes") == "STRING", _string("file_size_bytes").try_cast("bigint")).otherwise(
         _get(F.col("f_file_size_bytes"), "$", "bigint")
     )
     fields = [
         F.col("delivery_id"),
-        F.col("enqueued_at"),
         *[_string(k).alias(k) for k in ("event_id", "image_id", "filename", "s3_uri", "bucket", "s3_key")],
         size.alias("file_size_bytes"),
         _string("mime_type").alias("mime_type"),
@@ -139,8 +139,9 @@ def typed_of(classified: DataFrame) -> DataFrame:
         F.when(_present("capture_timestamp"), _string("capture_timestamp"))
         .otherwise(F.col("uploaded_text"))
         .alias("capture_timestamp"),
-        F.col("body"),
     ]
+    if keep_body:
+        fields += [F.col("enqueued_at"), F.col("body")]
     return emit_where(classified, F.col("reason").isNull(), fields)
 
 
@@ -179,7 +180,7 @@ def first_deliveries(deliveries: DataFrame) -> DataFrame:
 
 def event_work_items_of(frame_events: DataFrame) -> DataFrame:
     """One typed work item per distinct event among valid queue bodies."""
-    return first_deliveries(valid_deliveries(frame_events).drop("body", "enqueued_at"))
+    return first_deliveries(valid_deliveries(frame_events, keep_body=False))
 
 
 def duplicate_deliveries_of(frame_events: DataFrame) -> DataFrame:
