@@ -42,7 +42,7 @@ def count_detections(detector_outputs: DataFrame) -> DataFrame:
 def latest_runs(detector_outputs: DataFrame) -> DataFrame:
     """The latest run (greatest run_at) per image_id, with its class counts.
 
-    ``run_failed`` is true when that run reported an error or no class list.
+    ``run_failed`` is true when that run reported an error.
     """
     runs = detector_outputs.select("image_id", "run_at", "class_ids", "elapsed_ms", "error")
     latest = keep_latest(runs, "image_id", order="run_at")
@@ -51,8 +51,8 @@ def latest_runs(detector_outputs: DataFrame) -> DataFrame:
         "image_id",
         "run_at",
         "elapsed_ms",
-        (F.col("error").isNotNull() | F.col("class_ids").isNull()).alias("run_failed"),
-        *[counts[n].cast("int").alias(f"model_{n}") for n in rules.CLASS_COLUMNS],
+        F.col("error").isNotNull().alias("run_failed"),
+        *[F.coalesce(counts[n], F.lit(0)).cast("int").alias(f"model_{n}") for n in rules.CLASS_COLUMNS],
     )
 
 

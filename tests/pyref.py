@@ -142,11 +142,11 @@ def measure(items: dict, object_keys: set, runs: list, rules: dict) -> dict:
     for eid, it in items.items():
         run = latest.get(it["image_id"])
         has_obj = (it["bucket"], it["s3_key"]) in object_keys
-        failed_run = run is not None and (run[3] is not None or run[1] is None)
+        failed_run = run is not None and run[3] is not None
         if not has_obj or failed_run:
             source, counts = "failed", {t: 0 for t in RANGES}
         elif run is not None:
-            source, counts = "model", {t: sum(1 for c in run[1] if c == CLASS_OF_TYPE[t]) for t in RANGES}
+            source, counts = "model", {t: sum(1 for c in (run[1] or []) if c == CLASS_OF_TYPE[t]) for t in RANGES}
         else:
             source, counts = "profile", estimate(eid, it["camera_id"], it["capture_timestamp"], rules)
         utc = parse_time(it["capture_timestamp"])[1]
