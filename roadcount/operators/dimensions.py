@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 # Largest dimension broadcast to every task; bigger ones take a shuffle join.
 BROADCAST_MAX_ROWS = 2_000_000
+# Row bound for broadcasting key lists of object/image rows (a few strings each).
+KEY_LIST_MAX_ROWS = 500_000
 
 
 def keep_latest(rows: DataFrame, key: str | list[str], order: str = "load_batch") -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from roadcount.functions.formatting import display_time, percent_text, round_half_even
 from roadcount.functions.objects import uri_bucket, uri_key
 from roadcount.operators.dimensions import (
+    KEY_LIST_MAX_ROWS,
     current_cameras,
     current_images,
     current_vehicle_types,
@@ -379,7 +380,7 @@ def fetch_frames_by_uri_of(image_registry: DataFrame, frame_objects: DataFrame)
     )
     objects = frame_objects.select("bucket", "s3_key", "content")
     wanted = images.where(F.col("bucket").isNotNull())
-    if fits_broadcast(wanted):
+    if fits_broadcast(wanted, KEY_LIST_MAX_ROWS):
         found = objects.join(F.broadcast(wanted), ["bucket", "s3_key"]).select("image_id", "bucket", "s3_key", "content")
         missing = images.join(found.select("image_id"), "image_id", "left_anti").select(
             "image_id", "bucket", "s3_key", F.lit(None).cast("binary").alias("content")

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from roadcount.functions.timeparse import truncate_to_hour
 from roadcount.operators import measure
+from roadcount.operators.dimensions import fits_broadcast
 from roadcount.plans.warehouse import path_exists
 from roadcount.session import new_run_folder
 from roadcount.sources import queue
@@ -104,11 +105,15 @@ def start_measured_aggregate(
     per micro-batch to ``table``."""
 
     def load(batch: DataFrame, epoch_id: int) -> None:
-        items = queue.event_work_items_of(batch)
-        fresh = items.join(table.seen(epoch_id), "event_id", "left_anti").persist(StorageLevel.MEMORY_AND_DISK)
+        items = queue.event_work_items_of(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        ids = items.select("event_id")
+        # probe the growing seen-events table with this micro-batch's ids
+        seen = table.seen(epoch_id).join(F.broadcast(ids) if fits_broadcast(ids) else ids, "event_id", "left_semi")
+        fresh = items.join(seen, "event_id", "left_anti").persist(StorageLevel.MEMORY_AND_DISK)
         frames = measure.measure_frames(fresh, frame_objects, detector_outputs, camera_rules)
         table.record(epoch_id, fresh, aggregate(frames))
         fresh.unpersist()
+        items.unpersist()
 
     return (
         queue_stream(spark, queue_path, max_files_per_trigger)
