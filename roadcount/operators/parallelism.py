@@ -1,0 +1,19 @@
+"""Spreading CPU-heavy row work over the cluster's cores."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread_for_cpu(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the default parallelism when it has fewer input
+    partitions than cores (a small number of large, unsplittable files), so a
+    CPU-heavy step such as JSON validation uses every core. Inputs that already
+    have enough partitions are left as they are, with no shuffle, and so are
+    streams (their micro-batches are planned by the stream)."""
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)

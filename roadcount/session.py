@@ -8,11 +8,19 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str | None = None, app_name: str = "roadcount", shuffle_partitions: int | None = None) -> SparkSession:
-    """A session with the settings these jobs assume: UTC clock, AQE, no UI."""
+def build_session(
+    master: str | None = None,
+    app_name: str = "roadcount",
+    shuffle_partitions: int | None = None,
+    driver_memory: str | None = None,
+) -> SparkSession:
+    """A session with the settings these jobs assume: UTC clock, AQE, no UI, and
+    a short history of finished jobs (their plans are kept in driver memory)."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
+    if driver_memory:
+        builder = builder.config("spark.driver.memory", driver_memory)
     builder = (
         builder.config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
@@ -20,6 +28,9 @@ def build_session(master: str | None = None, app_name: str = "roadcount", shuffl
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.sql.ui.retainedExecutions", "50")
+        .config("spark.ui.retainedJobs", "200")
+        .config("spark.ui.retainedStages", "200")
     )
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from roadcount import rules
 from roadcount.functions.timeparse import truncate_to_second, with_parsed_time
+from roadcount.operators.parallelism import spread_for_cpu
 
 INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 OPTIONAL_KEYS = ("source", "camera_id", "capture_timestamp")
@@ -44,7 +45,7 @@ def classify_deliveries(frame_events: DataFrame) -> DataFrame:
     ``k_<key>`` (the VARIANT type name).
     """
     keys = list(rules.REQUIRED_EVENT_KEYS) + list(OPTIONAL_KEYS)
-    staged = frame_events.select("delivery_id", "enqueued_at", "body").selectExpr(
+    staged = spread_for_cpu(frame_events.select("delivery_id", "enqueued_at", "body")).selectExpr(
         "*",
         "is_valid_utf8(body) AS utf8",
         "try_parse_json(concat('[', CASE WHEN is_valid_utf8(body) THEN cast(body AS STRING) END, ']')) AS wrapped",

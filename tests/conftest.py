@@ -12,7 +12,7 @@ def data_dir() -> str:
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = build_session("local[8]", app_name="roadcount-tests", shuffle_partitions=8)
+    session = build_session("local[8]", app_name="roadcount-tests", shuffle_partitions=8, driver_memory="6g")
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
