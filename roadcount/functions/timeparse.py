@@ -6,91 +6,22 @@ Accepted forms: ``YYYY-MM-DD``, or ``YYYY-MM-DDThh:mm`` optionally followed by
 exist, hh <= 23, mm and ss <= 59. Compact forms, slashes and a space separator are
 rejected. Spark's own casts are more lenient (they accept ``2024`` or
 ``2024-1-1T8:5``), hence the regular-expression guard. Once the guard holds, every
-part sits at a known position, so the parts are cut with substrings.
+part sits at a known position, so the parts are cut with substrings, and
+``try_make_timestamp_ntz`` rejects dates that do not exist.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# The accepted shape, written without backslashes so it can sit in SQL text.
 ISO_PATTERN = (
-    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
-    r"(T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,6})?)?(Z|[+-][0-9]{2}:[0-9]{2})?)?$"
-)
-
-
-# the same pattern without backslashes, for SQL text
-SQL_ISO_PATTERN = (
     "^[0-9]{4}-[0-9]{2}-[0-9]{2}"
     "(T[0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]{1,6})?)?(Z|[+-][0-9]{2}:[0-9]{2})?)?$"
 )
 
 
-@dataclass(frozen=True)
-class ParsedTime:
-    """Columns derived from one time text; all null when the text does not parse."""
-
-    local_time: Column  # wall clock as written, fraction kept, offset ignored
-    utc_time: Column  # local_time minus the offset (equal to local_time without one)
-    hour: Column  # hour of local_time
-    has_offset: Column  # true when the text carries 'Z' or an explicit offset
-
-
-def _offset_length(text: Column) -> Column:
-    """Characters taken by a trailing 'Z' (1) or '+hh:mm' (6); 0 without one."""
-    tail = F.substring(text, -6, 1)
-    return (
-        F.when(F.length(text) <= 10, F.lit(0))
-        .when(F.endswith(text, F.lit("Z")), F.lit(1))
-        .when((tail == "+") | (tail == "-"), F.lit(6))
-        .otherwise(F.lit(0))
-    )
-
-
-def _offset_minutes(text: Column) -> Column:
-    sign = F.when(F.substring(text, -6, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
-    minutes = F.substring(text, -5, 2).cast("int") * 60 + F.substring(text, -2, 2).cast("int")
-    return F.when(_offset_length(text) == 6, sign * minutes).otherwise(F.lit(0))
-
-
-def _local_time(text: Column) -> Column:
-    core = F.substring(text, F.lit(1), F.length(text) - _offset_length(text))
-    has_time = F.length(core) > 10
-    hh = F.when(has_time, F.substring(core, 12, 2).cast("int")).otherwise(F.lit(0))
-    mi = F.when(has_time, F.substring(core, 15, 2).cast("int")).otherwise(F.lit(0))
-    has_ss = F.length(core) >= 19
-    ss = F.when(has_ss, F.substring(core, 18, 2)).otherwise(F.lit("00"))
-    frac = F.when(F.length(core) > 20, F.substring(core, 21, 6)).otherwise(F.lit(""))
-    seconds = F.concat(ss, F.lit("."), F.rpad(frac, 6, "0")).cast("decimal(8,6)")
-    in_range = (hh <= 23) & (mi <= 59) & (ss.cast("int") <= 59)
-    return F.when(
-        text.rlike(ISO_PATTERN) & in_range,
-        F.try_make_timestamp_ntz(
-            F.substring(core, 1, 4).cast("int"),
-            F.substring(core, 6, 2).cast("int"),
-            F.substring(core, 9, 2).cast("int"),
-            hh,
-            mi,
-            seconds,
-        ),
-    )
-
-
-def parse_iso_time(text: Column) -> ParsedTime:
-    """Parse ``text`` strictly as ISO-8601 (see the module docstring)."""
-    local = _local_time(text)
-    utc = local - F.make_dt_interval(F.lit(0), F.lit(0), _offset_minutes(text), F.lit(0))
-    return ParsedTime(
-        local_time=local,
-        utc_time=F.when(local.isNotNull(), utc),
-        hour=F.hour(local),
-        has_offset=F.when(local.isNotNull(), _offset_length(text) > 0),
-    )
-
-
 def with_parsed_time(df: DataFrame, text: Column, prefix: str) -> DataFrame:
     """Adds ``{prefix}_local``, ``{prefix}_utc``, ``{prefix}_hour`` and
     ``{prefix}_has_offset`` for ``text``.
@@ -104,7 +35,7 @@ def with_parsed_time(df: DataFrame, text: Column, prefix: str) -> DataFrame:
     t = f"{p}_text"
     steps = [
         [
-            f"{t} RLIKE '{SQL_ISO_PATTERN}' AS {p}_ok",
+            f"{t} RLIKE '{ISO_PATTERN}' AS {p}_ok",
             f"CASE WHEN length({t}) <= 10 THEN 0 WHEN endswith({t}, 'Z') THEN 1 "
             f"WHEN substring({t}, -6, 1) IN ('+', '-') THEN 6 ELSE 0 END AS {p}_olen",
         ],

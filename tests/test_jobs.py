@@ -265,3 +265,63 @@ def test_fetch_frames_by_uri(spark, folder):
         assert (g["bucket"], g["s3_key"]) == (bucket, key)
         content = objects.get((bucket, key)) if ok else None
         assert g["content"] == content and g["found"] == (content is not None)
+
+
+def test_forecast_formula(spark, folder):
+    """Forecast per camera against the rule computed directly from hourly totals."""
+    from roadcount.operators.facts import current_frames
+
+    hourly = collections.defaultdict(lambda: collections.defaultdict(int))
+    facts = spark.read.parquet(os.path.join(folder, "flow_facts.parquet"))
+    for r in current_frames(facts).collect():
+        hour = r["timestamp"].replace(minute=0, second=0, microsecond=0)
+        hourly[r["camera_id"]][hour] += r["total"]
+    got = {r["camera_id"]: r for r in learning.forecast_camera_flow(spark, folder).collect()}
+    assert set(got) == set(hourly)
+    for cam, series in hourly.items():
+        last = max(series)
+        recent = {h: v for h, v in series.items() if h > last - dt.timedelta(days=28)}
+
+        def usual(hod):
+            vals = [v for h, v in recent.items() if h.hour == hod]
+            return sum(vals) / len(vals) if vals else None
+
+        nxt = last + dt.timedelta(hours=1)
+        seasonal, current = usual(nxt.hour), usual(last.hour)
+        if seasonal is None:
+            expected = float(series[last])
+        else:
+            scaled = series[last] * seasonal / current if current else seasonal
+            expected = 0.5 * seasonal + 0.5 * scaled
+        g = got[cam]
+        assert g["forecast_hour"] == nxt and g["history_hours"] == len(series)
+        assert abs(g["forecast_vehicles"] - max(expected, 0.0)) < 1e-6
+
+
+def test_refresh_stores_the_dashboard_results(spark, small_dir):
+    from roadcount.plans import refresh
+    from tests.compare import assert_same_rows, spark_rows
+
+    summary = {r["report"]: r for r in refresh.refresh_reports(spark, small_dir).collect()}
+    assert set(summary) == {"kpi_overview", "camera_directory", "vehicle_summary", "congestion_by_camera", "traffic_time_series", "frame_catalog"}
+    live = {
+        "kpi_overview": reports.kpi_overview(spark, small_dir),
+        "vehicle_summary": reports.vehicle_summary(spark, small_dir),
+        "traffic_time_series": reports.traffic_time_series(spark, small_dir),
+    }
+    for name, df in live.items():
+        stored = spark.read.parquet(summary[name]["path"])
+        assert summary[name]["rows"] == df.count()
+        assert_same_rows(spark_rows(stored.select(*df.columns)), spark_rows(df), df.columns)
+
+
+def test_merged_fact_table(spark, small_dir):
+    merged = loading.load_fact_flow(spark, small_dir)
+    stored = spark.read.parquet(os.path.join(small_dir, "flow_facts.parquet"))
+    added = loading.drain_frame_queue(spark, small_dir)
+    assert merged.count() == stored.count() + added.count()
+    old = merged.where(F.col("count_source").isNull()).drop("count_source")
+    assert old.exceptAll(stored.select(*old.columns)).count() == 0
+    assert stored.select(*old.columns).exceptAll(old).count() == 0
+    new_batches = {r["load_batch"] for r in merged.where(F.col("count_source").isNotNull()).select("load_batch").distinct().collect()}
+    assert new_batches == {stored.agg(F.max("load_batch")).first()[0] + 1}
