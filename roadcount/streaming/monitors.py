@@ -58,36 +58,82 @@ def streaming_reject_monitor(spark: SparkSession, source: str) -> DataFrame:
 
 
 class DeltaTable:
-    """Per-micro-batch deltas of a running aggregate, plus the events already counted."""
+    """A running aggregate kept as per-micro-batch deltas plus periodic snapshots,
+    and the events already counted.
 
-    def __init__(self, spark: SparkSession, root: str, keys: list[str], sums: list[str]):
+    Every ``snapshot_every`` micro-batches the latest snapshot and the deltas after
+    it are folded into a new snapshot, recorded in a small log only once it is
+    fully written. Reads take the latest logged snapshot plus the deltas after it
+    (partition-pruned by batch), so a read does not grow with the stream's age.
+    Replaying a micro-batch rewrites its own partitions only.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, keys: list[str], sums: list[str], snapshot_every: int = 20):
         self.spark = spark
         self.root = root.rstrip("/")
         self.keys = keys
         self.sums = sums
+        self.snapshot_every = snapshot_every
+
+    def _path(self, name: str) -> str:
+        return f"{self.root}/{name}"
+
+    def _write_partition(self, df: DataFrame, name: str, column: str, value: int) -> None:
+        (
+            df.withColumn(column, F.lit(value).cast("bigint"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(column)
+            .parquet(self._path(name))
+        )
 
     def seen(self, before: int) -> DataFrame:
-        path = f"{self.root}/seen"
+        path = self._path("seen")
         if not path_exists(self.spark, path):
             return self.spark.createDataFrame([], "event_id string")
         return self.spark.read.parquet(path).where(F.col("batch") < before).select("event_id")
 
-    def record(self, batch_id: int, events: DataFrame, deltas: DataFrame) -> None:
-        for name, df in (("seen", events.select("event_id")), ("deltas", deltas)):
-            (
-                df.withColumn("batch", F.lit(batch_id).cast("bigint"))
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("batch")
-                .parquet(f"{self.root}/{name}")
-            )
+    def _latest_snapshot(self, upto: int | None = None) -> int | None:
+        path = self._path("snapshot_log")
+        if not path_exists(self.spark, path):
+            return None
+        log = self.spark.read.parquet(path)
+        if upto is not None:
+            log = log.where(F.col("upto") <= upto)
+        return log.agg(F.max("upto").alias("u")).first()["u"]
+
+    def _folded(self, upto: int, schema: str) -> DataFrame:
+        """Aggregate as of micro-batch ``upto``: latest snapshot at or before it plus
+        the deltas after the snapshot, up to ``upto``."""
+        snap = self._latest_snapshot(upto)
+        parts = []
+        if snap is not None:
+            parts.append(self.spark.read.parquet(self._path("snapshots")).where(F.col("upto") == snap).drop("upto"))
+        if path_exists(self.spark, self._path("deltas")):
+            deltas = self.spark.read.parquet(self._path("deltas")).where(F.col("batch") <= upto)
+            if snap is not None:
+                deltas = deltas.where(F.col("batch") > snap)
+            parts.append(deltas.drop("batch"))
+        if not parts:
+            return self.spark.createDataFrame([], schema)
+        rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+        return rows.groupBy(*self.keys).agg(*[F.sum(c).cast("bigint").alias(c) for c in self.sums])
+
+    def record(self, batch_id: int, events: DataFrame, deltas: DataFrame, schema: str) -> None:
+        self._write_partition(events.select("event_id"), "seen", "batch", batch_id)
+        self._write_partition(deltas, "deltas", "batch", batch_id)
+        if self.snapshot_every and (batch_id + 1) % self.snapshot_every == 0:
+            folded = self._folded(batch_id, schema).checkpoint(eager=True)
+            self._write_partition(folded, "snapshots", "upto", batch_id)
+            log = self.spark.createDataFrame([(batch_id,)], "upto long")
+            log.write.mode("append").parquet(self._path("snapshot_log"))
 
     def table(self, schema: str) -> DataFrame:
-        path = f"{self.root}/deltas"
-        if not path_exists(self.spark, path):
+        """The current aggregate."""
+        if not path_exists(self.spark, self._path("deltas")):
             return self.spark.createDataFrame([], schema)
-        deltas = self.spark.read.parquet(path)
-        return deltas.groupBy(*self.keys).agg(*[F.sum(c).cast("bigint").alias(c) for c in self.sums])
+        last = self.spark.read.parquet(self._path("deltas")).agg(F.max("batch").alias("b")).first()["b"]
+        return self._folded(int(last), schema)
 
 
 def start_measured_aggregate(
@@ -99,6 +145,7 @@ def start_measured_aggregate(
     camera_rules: DataFrame,
     aggregate,
     checkpoint: str,
+    schema: str,
     max_files_per_trigger: int | None = None,
 ):
     """Start a stream that measures each event once and adds ``aggregate(frames)``
@@ -111,7 +158,7 @@ def start_measured_aggregate(
         seen = table.seen(epoch_id).join(F.broadcast(ids) if fits_broadcast(ids) else ids, "event_id", "left_semi")
         fresh = items.join(seen, "event_id", "left_anti").persist(StorageLevel.MEMORY_AND_DISK)
         frames = measure.measure_frames(fresh, frame_objects, detector_outputs, camera_rules)
-        table.record(epoch_id, fresh, aggregate(frames))
+        table.record(epoch_id, fresh, aggregate(frames), schema)
         fresh.unpersist()
         items.unpersist()
 
@@ -142,7 +189,7 @@ def _run(spark: SparkSession, source: str, name: str, keys, sums, aggregate, sch
     table = DeltaTable(spark, root, keys, sums)
     query = start_measured_aggregate(
         spark, f"{t.folder}/frame_events.parquet", table, t.frame_objects, t.detector_outputs, t.camera_rules,
-        aggregate, f"{root}/_checkpoint",
+        aggregate, f"{root}/_checkpoint", schema,
     )
     query.awaitTermination()
     return table.table(schema)

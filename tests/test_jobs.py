@@ -325,3 +325,29 @@ def test_merged_fact_table(spark, small_dir):
     assert stored.select(*old.columns).exceptAll(old).count() == 0
     new_batches = {r["load_batch"] for r in merged.where(F.col("count_source").isNotNull()).select("load_batch").distinct().collect()}
     assert new_batches == {stored.agg(F.max("load_batch")).first()[0] + 1}
+
+
+def test_monitor_snapshots_keep_totals(spark, tmp_path, small_dir):
+    """Four micro-batches with a snapshot every second one equal the batch counts."""
+    from roadcount.sources.tables import SourceTables
+
+    t = SourceTables(spark, small_dir)
+    events = pq.read_table(os.path.join(small_dir, "frame_events.parquet")).sort_by("delivery_id")
+    queue_dir = tmp_path / "queue"
+    queue_dir.mkdir()
+    step = events.num_rows // 4 + 1
+    for k in range(4):
+        name = queue_dir / f"part-{k}.parquet"
+        pq.write_table(events.slice(k * step, step), name)
+        os.utime(name, (1_700_000_000 + k, 1_700_000_000 + k))
+    schema = "camera_id string, congestion_level string, frames bigint"
+    table = monitors.DeltaTable(spark, str(tmp_path / "agg"), ["camera_id", "congestion_level"], ["frames"], snapshot_every=2)
+    query = monitors.start_measured_aggregate(
+        spark, str(queue_dir), table, t.frame_objects, t.detector_outputs, t.camera_rules,
+        monitors.congestion_count_delta, str(tmp_path / "ckpt"), schema, max_files_per_trigger=1,
+    )
+    query.awaitTermination()
+    assert table._latest_snapshot() == 3
+    got = {(r["camera_id"], r["congestion_level"]): r["frames"] for r in table.table(schema).collect()}
+    expected = {(r["camera_id"], r["congestion_level"]): r["frames"] for r in monitors.congestion_count_delta(frames.measure_frames(spark, small_dir)).collect()}
+    assert got == expected
