@@ -99,14 +99,15 @@ def camera_roster(spark: SparkSession, source: str) -> DataFrame:
 # --- vehicle summaries ------------------------------------------------------------
 
 
-def vehicle_summary_of(flow_facts: DataFrame, camera_registry: DataFrame, vehicle_types: DataFrame) -> DataFrame:
-    """Sum and mean count per registered camera and vehicle type name.
+def vehicle_summary_of(flow_facts: DataFrame, camera_registry: DataFrame, vehicle_types: DataFrame, camera: str | None = None) -> DataFrame:
+    """Sum and mean count per registered camera and vehicle type name (all cameras,
+    or one).
 
     Facts are first reduced to one row per (camera, type id) with sum and row count;
     only those rows meet the dimensions (inner joins drop unregistered cameras and
     unknown types), and the mean is the summed count over the summed rows.
     """
-    per_type = flow_facts.groupBy("camera_id", "vehicle_type_id").agg(
+    per_type = _camera_filter(flow_facts, camera).groupBy("camera_id", "vehicle_type_id").agg(
         F.sum("count").alias("_sum"), F.count(F.lit(1)).alias("_rows")
     )
     cams = current_cameras(camera_registry).select("camera_id", "location")
@@ -118,9 +119,9 @@ def vehicle_summary_of(flow_facts: DataFrame, camera_registry: DataFrame, vehicl
     )
 
 
-def vehicle_summary(spark: SparkSession, source: str) -> DataFrame:
+def vehicle_summary(spark: SparkSession, source: str, camera: str | None = None) -> DataFrame:
     t = SourceTables(spark, source)
-    return vehicle_summary_of(t.flow_facts, t.camera_registry, t.vehicle_types)
+    return vehicle_summary_of(t.flow_facts, t.camera_registry, t.vehicle_types, camera)
 
 
 def vehicle_summary_report_of(flow_facts: DataFrame, camera_registry: DataFrame, vehicle_types: DataFrame) -> DataFrame:
@@ -143,9 +144,8 @@ def vehicle_summary_report(spark: SparkSession, source: str) -> DataFrame:
 
 def vehicle_mix_of(flow_facts, camera_registry, vehicle_types, camera: str | None = None) -> DataFrame:
     """Road users per vehicle type over registered cameras, all or one camera."""
-    facts = _camera_filter(flow_facts, camera)
     return (
-        vehicle_summary_of(facts, camera_registry, vehicle_types)
+        vehicle_summary_of(flow_facts, camera_registry, vehicle_types, camera)
         .groupBy("vehicle_type_name")
         .agg(F.sum("total_count").cast("bigint").alias("total_count"))
     )
@@ -159,15 +159,16 @@ def vehicle_mix(spark: SparkSession, source: str, camera: str | None = None) ->
 # --- congestion -------------------------------------------------------------------
 
 
-def congestion_by_camera_of(flow_facts: DataFrame) -> DataFrame:
-    """Distinct frames per camera and congestion level; no join, so every camera shows."""
-    return flow_facts.groupBy("camera_id", "congestion_level").agg(
+def congestion_by_camera_of(flow_facts: DataFrame, camera: str | None = None) -> DataFrame:
+    """Distinct frames per camera and congestion level; no join, so every camera
+    shows (or only the selected one)."""
+    return _camera_filter(flow_facts, camera).groupBy("camera_id", "congestion_level").agg(
         F.count_distinct("event_id").cast("bigint").alias("frame_count")
     )
 
 
-def congestion_by_camera(spark: SparkSession, source: str) -> DataFrame:
-    return congestion_by_camera_of(SourceTables(spark, source).flow_facts)
+def congestion_by_camera(spark: SparkSession, source: str, camera: str | None = None) -> DataFrame:
+    return congestion_by_camera_of(SourceTables(spark, source).flow_facts, camera)
 
 
 def congestion_share_of(flow_facts: DataFrame) -> DataFrame:
@@ -191,7 +192,7 @@ def congestion_share(spark: SparkSession, source: str) -> DataFrame:
 def congestion_overall_of(flow_facts: DataFrame, camera: str | None = None) -> DataFrame:
     """Frames per level over all cameras or one; a frame counts once per camera."""
     return (
-        congestion_by_camera_of(_camera_filter(flow_facts, camera))
+        congestion_by_camera_of(flow_facts, camera)
         .groupBy("congestion_level")
         .agg(F.sum("frame_count").cast("bigint").alias("frame_count"))
     )
