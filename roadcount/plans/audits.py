@@ -46,7 +46,10 @@ def fact_grain_audit_of(flow_facts: DataFrame) -> DataFrame:
     g = flow_facts.groupBy("event_id", "load_batch").agg(
         F.count(F.lit(1)).cast("bigint").alias("n_rows"),
         F.sum("count").cast("bigint").alias("total"),
-        F.array_sort(F.collect_list("vehicle_type_id")).alias("_types"),
+        F.count_distinct("vehicle_type_id").alias("_type_count"),
+        F.min("vehicle_type_id").alias("_type_min"),
+        F.max("vehicle_type_id").alias("_type_max"),
+        F.count_if(F.col("vehicle_type_id").isNull()).alias("_type_nulls"),
         F.count_distinct("congestion_level").alias("_levels"),
         F.min("congestion_level").alias("_level"),
         F.count_distinct("inference_time_ms").alias("_latencies"),
@@ -54,10 +57,16 @@ def fact_grain_audit_of(flow_facts: DataFrame) -> DataFrame:
         F.count_distinct("image_id").alias("_images"),
         F.count_distinct("timestamp").alias("_times"),
     )
-    expected_types = F.array(*[F.lit(t) for t in type_ids])
+    # with exactly five rows, five distinct non-null ids spanning 1..5 are 1..5 once each
+    types_ok = (
+        (F.col("_type_count") == len(type_ids))
+        & (F.col("_type_nulls") == 0)
+        & (F.col("_type_min") == min(type_ids))
+        & (F.col("_type_max") == max(type_ids))
+    )
     issue = (
         F.when(F.col("n_rows") != 5, F.lit("row_count"))
-        .when(F.col("_types") != expected_types, F.lit("type_set"))
+        .when(~types_ok, F.lit("type_set"))
         .when(F.col("_levels") != 1, F.lit("mixed_level"))
         .when(F.col("_latencies") != 1, F.lit("mixed_latency"))
         .when((F.col("_cameras") != 1) | (F.col("_images") != 1) | (F.col("_times") != 1), F.lit("mixed_frame"))
