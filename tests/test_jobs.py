@@ -351,3 +351,26 @@ def test_monitor_snapshots_keep_totals(spark, tmp_path, small_dir):
     got = {(r["camera_id"], r["congestion_level"]): r["frames"] for r in table.table(schema).collect()}
     expected = {(r["camera_id"], r["congestion_level"]): r["frames"] for r in monitors.congestion_count_delta(frames.measure_frames(spark, small_dir)).collect()}
     assert got == expected
+
+
+def test_detection_isolates_errors(spark):
+    """A made-up detector over made-up payloads: failures stay per frame."""
+    from roadcount.operators.detect import detect_objects
+
+    def factory():
+        def detect(content: bytes):
+            if content.startswith(b"bad"):
+                raise ValueError("cannot decode")
+            return list(content[:3])
+
+        return detect
+
+    frames_df = spark.createDataFrame(
+        [("a", bytes([2, 3, 7])), ("b", b"bad image"), ("c", b""), ("d", None)], "image_id string, content binary"
+    )
+    got = {r["image_id"]: r for r in detect_objects(frames_df, factory).collect()}
+    assert got["a"]["class_ids"] == [2, 3, 7] and got["a"]["error"] is None
+    assert got["b"]["class_ids"] is None and "cannot decode" in got["b"]["error"]
+    assert got["c"]["class_ids"] == [] and got["c"]["error"] is None
+    assert got["d"]["class_ids"] is None and got["d"]["error"] is not None
+    assert all(r["elapsed_ms"] >= 0 for r in got.values())
