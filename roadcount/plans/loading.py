@@ -20,7 +20,7 @@ from roadcount import schemas
 from roadcount.operators import measure
 from roadcount.operators.dimensions import fits_broadcast
 from roadcount.plans.storage import stored_copy
-from roadcount.plans.warehouse import Warehouse, seed_vehicle_types, upsert_cameras
+from roadcount.plans.warehouse import Warehouse, id_bucket, seed_vehicle_types, upsert_cameras
 from roadcount.session import new_run_folder
 from roadcount.sources import queue
 from roadcount.sources.tables import SourceTables
@@ -28,24 +28,26 @@ from roadcount.sources.tables import SourceTables
 FACT_OUTPUT = [f.name for f in schemas.FACT_ROWS.fields]
 
 
-def held_event_ids(stored_facts: DataFrame, batch_items: DataFrame, below_batch: int) -> DataFrame:
-    """Event ids of ``batch_items`` already stored under an earlier load_batch.
+def held_event_ids(wh: Warehouse, batch_items: DataFrame, below_batch: int) -> DataFrame:
+    """Event ids of ``batch_items`` already stored by an earlier batch.
 
-    The batch's ids are the small side: when they fit a broadcast the stored fact
-    table is only scanned (one column) and probed in place, never shuffled.
+    The batch's ids are the small side: when they fit a broadcast, the event index
+    is probed in place (never shuffled). Only the hash buckets the batch touches
+    are read: their numbers (at most the index's bucket count) are collected and
+    prune the index partitions.
     """
-    ids = batch_items.select("event_id").distinct()
-    stored = stored_facts.where(F.col("load_batch") < below_batch).select("event_id")
-    if fits_broadcast(ids):
-        return stored.join(F.broadcast(ids), "event_id", "left_semi").distinct()
-    return stored.join(ids, "event_id", "left_semi").distinct()
+    ids = batch_items.select("event_id").distinct().withColumn("id_bucket", id_bucket(F.col("event_id")))
+    touched = [r["id_bucket"] for r in ids.select("id_bucket").distinct().collect()]
+    stored = wh.event_index(below_batch).where(F.col("id_bucket").isin(touched))
+    side = F.broadcast(ids) if fits_broadcast(ids) else ids
+    return stored.join(side, ["id_bucket", "event_id"], "left_semi").select("event_id").distinct()
 
 
 def new_work_items(wh: Warehouse, classified: DataFrame, load_batch: int) -> DataFrame:
     """First valid delivery per event among classified deliveries, minus events
     already loaded."""
     items = queue.first_deliveries(queue.typed_of(classified, keep_body=False))
-    return items.join(held_event_ids(wh.facts(), items, load_batch), "event_id", "left_anti")
+    return items.join(held_event_ids(wh, items, load_batch), "event_id", "left_anti")
 
 
 def image_rows(items: DataFrame, stored_images: DataFrame, load_batch: int) -> DataFrame:
@@ -81,6 +83,7 @@ def load_deliveries(
             on_images_written(load_batch)
         facts = measure.frame_fact_rows(frames).withColumn("load_batch", F.lit(load_batch).cast("bigint"))
         wh.write_facts(facts, load_batch)
+        wh.write_index(items, load_batch)
         frames.unpersist()
     finally:
         items.unpersist()

@@ -8,6 +8,9 @@ Layout under a warehouse root:
     cameras/                         camera dimension, latest row per camera
     vehicles/                        vehicle type dimension, latest row per type
     rejects/batch_id=N/              quarantined queue deliveries with a reason
+    event_index/id_bucket=K/         event ids with the batch that stored them,
+                                     bucketed by a hash of the id, appended per
+                                     batch (batch 0: the external facts)
     commits/batch_id=N/              one row per finished batch: the last delivery
                                      it consumed
 
@@ -19,6 +22,14 @@ commits, never from partial output. Fact and image tables that already exist
 elsewhere are registered as external parts and read in place (never copied); their
 rows keep their own load_batch values and count as batch 0.
 
+The event index answers "is this event stored already?" without reading the
+fact table: one narrow row per event instead of five fact rows, sorted by id
+within each bucket. A batch's ids are joined on (id_bucket, event_id) after the index
+partitions are pruned to the buckets the batch touches - a small share of the
+index for frequent small micro-batches. External facts are indexed once, on first
+use. Rows are appended; a replayed batch appends its ids again, which a
+semi-join ignores, and the batch filter keeps a batch from matching its own ids.
+
 Fact files are range-partitioned on (event_date, camera_id, timestamp) before the
 write: tasks stay balanced even when one camera dominates, each date gets few
 files, and files are sorted for min/max data skipping on camera and time.
@@ -126,6 +137,31 @@ class Warehouse:
         rows = rejects.withColumn("batch_id", F.lit(batch_id).cast("bigint")).select(*REJECTS_STORED.fieldNames())
         self.write_partitions(rows, "rejects", ["batch_id"])
 
+    def write_index(self, event_ids: DataFrame, batch_id: int) -> None:
+        rows = event_ids.select("event_id").distinct().withColumns(
+            {"id_bucket": id_bucket(F.col("event_id")), "batch_id": F.lit(batch_id).cast("bigint")}
+        )
+        n = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        (
+            rows.repartitionByRange(n, "id_bucket", "event_id")
+            .sortWithinPartitions("id_bucket", "event_id")
+            .select(*INDEX_STORED.fieldNames())
+            .write.mode("append")
+            .partitionBy("id_bucket")
+            .parquet(self.path("event_index"))
+        )
+
+    def event_index(self, before_batch: int) -> DataFrame:
+        """(event_id, id_bucket) of events stored by batches before ``before_batch``,
+        external facts included (indexed on first use)."""
+        if self.external_facts is not None and not path_exists(self.spark, self.path("event_index_external_done")):
+            self.write_index(self.external_facts.select("event_id"), EXTERNAL_BATCH)
+            self.spark.createDataFrame([(EXTERNAL_BATCH,)], "batch_id long").write.mode("overwrite").parquet(
+                self.path("event_index_external_done")
+            )
+        index = self.read("event_index", INDEX_STORED)
+        return index.where(F.col("batch_id") < before_batch).select("event_id", "id_bucket")
+
     def write_commit(self, batch_id: int, last_delivery_id: int | None) -> None:
         row = self.spark.createDataFrame([(batch_id, last_delivery_id)], "batch_id long, last_delivery_id long")
         self.write_partitions(row.withColumn("committed_at", F.current_timestamp().cast("timestamp_ntz")), "commits", ["batch_id"])
@@ -153,6 +189,20 @@ class Warehouse:
 
 
 COMMITS = "batch_id long, last_delivery_id long, committed_at timestamp_ntz"
+EXTERNAL_BATCH = 0
+INDEX_BUCKETS = 64
+INDEX_STORED = T.StructType(
+    [
+        T.StructField("event_id", T.StringType()),
+        T.StructField("batch_id", T.LongType()),
+        T.StructField("id_bucket", T.IntegerType()),
+    ]
+)
+
+
+def id_bucket(event_id):
+    """Hash bucket of an event id in the event index."""
+    return F.pmod(F.xxhash64(event_id), F.lit(INDEX_BUCKETS)).cast("int")
 FACTS_STORED = T.StructType(list(schemas.WAREHOUSE_FACTS.fields) + [T.StructField("batch_id", T.LongType())])
 IMAGES_STORED = T.StructType(list(schemas.WAREHOUSE_IMAGES.fields) + [T.StructField("batch_id", T.LongType())])
 REJECTS_STORED = T.StructType(list(schemas.REJECTS.fields) + [T.StructField("batch_id", T.LongType())])
