@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from roadcount.functions.timeparse import truncate_to_hour
 from roadcount.operators import measure
 from roadcount.operators.dimensions import fits_broadcast
-from roadcount.plans.warehouse import path_exists
+from roadcount.plans.warehouse import id_bucket, path_exists
 from roadcount.session import new_run_folder
 from roadcount.sources import queue
 from roadcount.sources.tables import SourceTables
@@ -87,11 +87,24 @@ class DeltaTable:
             .parquet(self._path(name))
         )
 
-    def seen(self, before: int) -> DataFrame:
+    def seen(self, before: int, buckets: list[int] | None = None) -> DataFrame:
+        """Events counted by micro-batches before ``before``, read only from the
+        given id buckets when ``buckets`` is set."""
         path = self._path("seen")
         if not path_exists(self.spark, path):
             return self.spark.createDataFrame([], "event_id string")
-        return self.spark.read.parquet(path).where(F.col("batch") < before).select("event_id")
+        rows = self.spark.read.parquet(path).where(F.col("batch") < before)
+        if buckets is not None:
+            rows = rows.where(F.col("id_bucket").isin(buckets))
+        return rows.select("event_id")
+
+    def _append_seen(self, events: DataFrame, batch_id: int) -> None:
+        # appended, bucketed by id: a replayed micro-batch only adds duplicates,
+        # which the anti-join ignores, and the batch filter hides them from itself
+        rows = events.select("event_id").withColumns(
+            {"id_bucket": id_bucket(F.col("event_id")), "batch": F.lit(batch_id).cast("bigint")}
+        )
+        rows.write.mode("append").partitionBy("id_bucket").parquet(self._path("seen"))
 
     def _latest_snapshot(self, upto: int | None = None) -> int | None:
         path = self._path("snapshot_log")
@@ -120,7 +133,7 @@ class DeltaTable:
         return rows.groupBy(*self.keys).agg(*[F.sum(c).cast("bigint").alias(c) for c in self.sums])
 
     def record(self, batch_id: int, events: DataFrame, deltas: DataFrame, schema: str) -> None:
-        self._write_partition(events.select("event_id"), "seen", "batch", batch_id)
+        self._append_seen(events, batch_id)
         self._write_partition(deltas, "deltas", "batch", batch_id)
         if self.snapshot_every and (batch_id + 1) % self.snapshot_every == 0:
             folded = self._folded(batch_id, schema).checkpoint(eager=True)
@@ -154,8 +167,11 @@ def start_measured_aggregate(
     def load(batch: DataFrame, epoch_id: int) -> None:
         items = queue.event_work_items_of(batch).persist(StorageLevel.MEMORY_AND_DISK)
         ids = items.select("event_id")
-        # probe the growing seen-events table with this micro-batch's ids
-        seen = table.seen(epoch_id).join(F.broadcast(ids) if fits_broadcast(ids) else ids, "event_id", "left_semi")
+        # probe the growing seen-events table with this micro-batch's ids, reading
+        # only the id buckets they fall in (at most the bucket count)
+        touched = [r["b"] for r in ids.select(id_bucket(F.col("event_id")).alias("b")).distinct().collect()]
+        probe = F.broadcast(ids) if fits_broadcast(ids) else ids
+        seen = table.seen(epoch_id, touched).join(probe, "event_id", "left_semi")
         fresh = items.join(seen, "event_id", "left_anti").persist(StorageLevel.MEMORY_AND_DISK)
         frames = measure.measure_frames(fresh, frame_objects, detector_outputs, camera_rules)
         table.record(epoch_id, fresh, aggregate(frames), schema)
