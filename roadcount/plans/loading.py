@@ -57,7 +57,10 @@ def image_rows(items: DataFrame, stored_images: DataFrame, load_batch: int) -> D
         F.min_by(F.struct("filename", "s3_uri", "file_size_bytes", "mime_type", "uploaded_at"), F.col("delivery_id")).alias("v")
     )
     rows = first.select("image_id", *[F.col(f"v.{c}").alias(c) for c in ("filename", "s3_uri", "file_size_bytes", "mime_type", "uploaded_at")])
-    earlier = stored_images.where(F.col("load_batch") < load_batch).select("image_id")
+    # probe the (growing) image dimension with this batch's ids, in place when bounded
+    ids = rows.select("image_id")
+    probe = F.broadcast(ids) if fits_broadcast(ids) else ids
+    earlier = stored_images.where(F.col("load_batch") < load_batch).select("image_id").join(probe, "image_id", "left_semi")
     return rows.join(earlier, "image_id", "left_anti").withColumn("load_batch", F.lit(load_batch).cast("bigint"))
 
 
