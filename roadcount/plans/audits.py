@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from roadcount import rules
 from roadcount.functions.grading import congestion_level
 from roadcount.functions.timeparse import with_parsed_time
-from roadcount.operators.dimensions import current_cameras
+from roadcount.operators.dimensions import current_cameras, fits_broadcast
 from roadcount.operators.measure import stored_object_keys
 from roadcount.plans.storage import stored_copy
 from roadcount.sources import queue
@@ -89,7 +89,11 @@ def fact_grain_audit(spark: SparkSession, source: str) -> DataFrame:
 def already_loaded_events_of(work_items: DataFrame, flow_facts: DataFrame) -> DataFrame:
     """Queued events the warehouse already holds: their first delivery, how many
     loads hold them and the latest load."""
-    loads = flow_facts.groupBy("event_id").agg(
+    ids = work_items.select("event_id")
+    probe = F.broadcast(ids) if fits_broadcast(ids) else ids
+    # only facts of queued events are aggregated; the fact table is filtered in place
+    held = flow_facts.select("event_id", "load_batch").join(probe, "event_id", "left_semi")
+    loads = held.groupBy("event_id").agg(
         F.count_distinct("load_batch").cast("bigint").alias("loads"), F.max("load_batch").alias("last_load_batch")
     )
     return work_items.select("event_id", "delivery_id").join(loads, "event_id")
