@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from roadcount.session import checkpointed
+
 
 def small_rank(df: DataFrame, order: list[Column], name: str = "rank") -> DataFrame:
     """1-based row number over ``order`` in a single window (bounded inputs only)."""
@@ -33,7 +35,7 @@ def distributed_rank(df: DataFrame, order: list[Column], name: str = "rank", par
         .withColumn("_pos", F.monotonically_increasing_id())
     )
     placed = placed.withColumn("_local", F.col("_pos") - F.shiftleft(F.col("_part").cast("bigint"), 33)).drop("_pos")
-    placed = placed.checkpoint(eager=True)
+    placed = checkpointed(placed)
     sizes = placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(
         "_part",

@@ -43,6 +43,7 @@ from pyspark.sql import types as T
 
 from roadcount import schemas
 from roadcount.operators.dimensions import keep_latest
+from roadcount.session import checkpointed
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -220,7 +221,7 @@ def seed_vehicle_types(wh: Warehouse, vehicle_types: DataFrame) -> DataFrame:
     existing = wh.read("vehicles", schemas.DIM_VEHICLES)
     merged = keep_latest(existing.unionByName(vehicle_types.select(*[f.name for f in schemas.DIM_VEHICLES.fields])), "vehicle_type_id")
     # the dimension is read and rewritten: cut the lineage to the old files first
-    rows = merged.checkpoint(eager=True)
+    rows = checkpointed(merged)
     rows.write.mode("overwrite").parquet(wh.path("vehicles"))
     return wh.read("vehicles", schemas.DIM_VEHICLES)
 
@@ -231,6 +232,6 @@ def upsert_cameras(wh: Warehouse, camera_rows: DataFrame) -> DataFrame:
     existing = wh.read("cameras", schemas.DIM_CAMERAS)
     merged = keep_latest(existing.unionByName(camera_rows.select(*[f.name for f in schemas.DIM_CAMERAS.fields])), "camera_id")
     # the dimension is read and rewritten: cut the lineage to the old files first
-    rows = merged.checkpoint(eager=True)
+    rows = checkpointed(merged)
     rows.write.mode("overwrite").parquet(wh.path("cameras"))
     return wh.read("cameras", schemas.DIM_CAMERAS)

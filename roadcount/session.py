@@ -57,6 +57,12 @@ def shared_root(spark: SparkSession) -> str:
     return root
 
 
+def checkpointed(df):
+    """``df.checkpoint()`` into the shared folder (reliable, cuts the lineage)."""
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def new_run_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the shared root, unique to one run of one job."""
     return f"{shared_root(spark)}/roadcount/{purpose}/{uuid.uuid4().hex}"

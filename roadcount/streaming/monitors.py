@@ -23,7 +23,7 @@ from roadcount.functions.timeparse import truncate_to_hour
 from roadcount.operators import measure
 from roadcount.operators.dimensions import fits_broadcast
 from roadcount.plans.warehouse import id_bucket, path_exists
-from roadcount.session import new_run_folder
+from roadcount.session import checkpointed, new_run_folder
 from roadcount.sources import queue
 from roadcount.sources.tables import SourceTables
 from roadcount.streaming.frames import queue_stream
@@ -136,7 +136,7 @@ class DeltaTable:
         self._append_seen(events, batch_id)
         self._write_partition(deltas, "deltas", "batch", batch_id)
         if self.snapshot_every and (batch_id + 1) % self.snapshot_every == 0:
-            folded = self._folded(batch_id, schema).checkpoint(eager=True)
+            folded = checkpointed(self._folded(batch_id, schema))
             self._write_partition(folded, "snapshots", "upto", batch_id)
             log = self.spark.createDataFrame([(batch_id,)], "upto long")
             log.write.mode("append").parquet(self._path("snapshot_log"))
