@@ -108,10 +108,20 @@ def estimate_counts(items: DataFrame, camera_rules: DataFrame) -> DataFrame:
     return adjusted.select(*keep, *outs)
 
 
-def detector_fallback(items: DataFrame, frame_objects: DataFrame, detector_outputs: DataFrame) -> DataFrame:
+def detector_fallback(items: DataFrame, frame_objects: DataFrame, detector_outputs: DataFrame, small_batch: bool = False) -> DataFrame:
     """Per event: whether its object exists, its latest detector run, and the count
     source: 'failed' (no object, or the latest run failed), 'model' (a run without
-    error), else 'profile'."""
+    error), else 'profile'.
+
+    ``small_batch`` says the items are proven small (a bounded count passed): the
+    object and detector tables are then probed with the items' keys, broadcast,
+    so a load batch touches only its own objects and runs instead of shuffling
+    every stored key.
+    """
+    if small_batch:
+        keys = F.broadcast(items.select("bucket", "s3_key").distinct())
+        frame_objects = frame_objects.select("bucket", "s3_key").join(keys, ["bucket", "s3_key"], "left_semi")
+        detector_outputs = detector_outputs.join(F.broadcast(items.select("image_id").distinct()), "image_id", "left_semi")
     with_object = items.join(stored_object_keys(frame_objects), ["bucket", "s3_key"], "left")
     with_run = with_object.join(latest_runs(detector_outputs), "image_id", "left")
     has_object = F.coalesce(F.col("has_object"), F.lit(False))
@@ -124,7 +134,9 @@ def detector_fallback(items: DataFrame, frame_objects: DataFrame, detector_outpu
     return with_run.withColumn("has_object", has_object).withColumn("count_source", source)
 
 
-def measure_frames(items: DataFrame, frame_objects: DataFrame, detector_outputs: DataFrame, camera_rules: DataFrame) -> DataFrame:
+def measure_frames(
+    items: DataFrame, frame_objects: DataFrame, detector_outputs: DataFrame, camera_rules: DataFrame, small_batch: bool = False
+) -> DataFrame:
     """Measure every work item: five class counts, total, level, source, fact time
     and inference time.
 
@@ -132,7 +144,7 @@ def measure_frames(items: DataFrame, frame_objects: DataFrame, detector_outputs:
     ('profile') or are zero ('failed'). The fact time is the UTC capture time,
     else the upload time, truncated to whole seconds.
     """
-    decided = detector_fallback(items, frame_objects, detector_outputs)
+    decided = detector_fallback(items, frame_objects, detector_outputs, small_batch)
     estimated = estimate_counts(decided, camera_rules)
     src = F.col("count_source")
     counts = {}

@@ -78,7 +78,8 @@ def load_deliveries(
     wh.write_rejects(queue.rejected_of(classified), load_batch)
     items = new_work_items(wh, classified, load_batch).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        frames = measure.measure_frames(items, frame_objects, detector_outputs, camera_rules).persist(
+        small = fits_broadcast(items)
+        frames = measure.measure_frames(items, frame_objects, detector_outputs, camera_rules, small_batch=small).persist(
             StorageLevel.MEMORY_AND_DISK
         )
         wh.write_images(image_rows(items, wh.images(), load_batch), load_batch)
