@@ -25,11 +25,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadcount.llm.texts import parts, read_table
+from roadcount.llm.texts import Recent, parts, read_table
 
 SPACE = "▁"
-KNOWN_CHUNKS = 400_000
-LONGEST_KNOWN = 100
+KNOWN_PAIRS = 1_000_000
 
 
 class PieceModel:
@@ -47,8 +46,8 @@ class PieceModel:
         for number, (text, score) in pieces.items():
             self.automaton.add_word(text, (len(text), number, score))
         self.automaton.make_automaton()
-        self.follows: dict[tuple[int | None, int], bool] = {}
-        self.known: dict[str, bytes] = {}
+        self.follows: dict[tuple[int, int], bool] = {}
+        self.known = Recent(self.chunk_ids)
         # no piece goes on after a word or a line, so these can be encoded one by one
         self.chunks = re.compile(f"{SPACE}*[^{SPACE}\n]*\n?")
         self.by_chunk = not any(re.search(f"[^{SPACE}]{SPACE}|\n.", text, re.DOTALL) for text in self.scores)
@@ -79,60 +78,67 @@ class PieceModel:
             i = min(found)[1]
             symbols[i : i + 2] = [symbols[i] + symbols[i + 1]]
 
-    def may_follow(self, before: int | None, piece: int) -> bool:
-        """Whether merging keeps ``piece`` whole after ``before`` (None: at the start)."""
-        texts = [self.pieces[i][0] for i in (before, piece) if i is not None]
-        self.follows[before, piece] = found = self.merged("".join(texts)) == texts
-        return found
+    def may_follow(self, before: int, piece: int) -> bool:
+        """Whether merging keeps ``piece`` whole after ``before`` (-1: at the start)."""
+        texts = [self.pieces[i][0] for i in (before, piece) if i >= 0]
+        return self.merged("".join(texts)) == texts
+
+    def merge_pieces(self, text: str) -> list[int]:
+        """The ids for a text of known characters in a merge model."""
+        last = [-1] + [-2] * len(text)
+        follows = self.follows
+        for end, (length, piece, _) in self.automaton.iter(text):
+            before = last[end + 1 - length]
+            if before == -2 or last[end + 1] != -2:
+                continue
+            fits = follows.get((before, piece))
+            if fits is None:
+                fits = follows[before, piece] = self.may_follow(before, piece)
+            if fits:
+                last[end + 1] = piece
+        ids, at = [], len(text)
+        while at:
+            ids.append(last[at])
+            at -= len(self.pieces[last[at]][0])
+        return ids[::-1]
 
-    def best_pieces(self, text: str) -> list[int]:
-        """The ids for a text of known characters."""
+    def unigram_pieces(self, text: str) -> list[int]:
+        """The ids for a text of known characters in a unigram model."""
         best = [0.0] + [-np.inf] * len(text)
-        last: list[tuple[int, int] | None] = [None] * (len(text) + 1)
+        last = [-1] * (len(text) + 1)
         for end, (length, piece, score) in self.automaton.iter(text):
-            start = end + 1 - length
-            if best[start] == -np.inf:
-                continue
-            if self.merges:
-                pair = (last[start][1] if start else None, piece)
-                fits = self.follows.get(pair)
-                if not (self.may_follow(*pair) if fits is None else fits):
-                    continue
-                score = 0.0
-            if best[start] + score > best[end + 1]:
-                best[end + 1], last[end + 1] = best[start] + score, (start, piece)
+            total = best[end + 1 - length] + score
+            if total > best[end + 1]:
+                best[end + 1], last[end + 1] = total, piece
         ids, at = [], len(text)
         while at:
-            at, piece = last[at]
-            ids.append(piece)
+            ids.append(last[at])
+            at -= len(self.pieces[last[at]][0])
         return ids[::-1]
 
     def chunk_ids(self, chunk: str) -> bytes:
+        best_pieces = self.merge_pieces if self.merges else self.unigram_pieces
+        if self.single.issuperset(chunk):
+            return np.array(best_pieces(chunk), np.int32).tobytes()
         ids: list[int] = []
         for is_known, letters in groupby(chunk, self.single.__contains__):
             run = "".join(letters)
             if is_known:
-                ids += self.best_pieces(run)
+                ids += best_pieces(run)
             elif self.byte_ids:
                 ids += map(self.byte_ids.__getitem__, run.encode())
             else:
                 ids.append(self.unknown)
-        coded = np.array(ids, np.int32).tobytes()
-        if len(chunk) <= LONGEST_KNOWN:
-            self.known[chunk] = coded
-        return coded
+        return np.array(ids, np.int32).tobytes()
 
     def encode(self, text: str) -> bytes:
         """The ids of ``text`` as 32-bit integers."""
         if not text:
             return b""
-        if len(self.known) > KNOWN_CHUNKS:
-            self.known.clear()
-        if len(self.follows) > KNOWN_CHUNKS:
+        if len(self.follows) > KNOWN_PAIRS:
             self.follows.clear()
         text = (SPACE if self.prefix else "") + text.replace(" ", SPACE)
-        known = self.known
-        return b"".join([known.get(c) or self.chunk_ids(c) for c in (self.chunks.findall(text)[:-1] if self.by_chunk else [text])])
+        return b"".join(map(self.known.__getitem__, self.chunks.findall(text))) if self.by_chunk else self.chunk_ids(text)
 
     def piece_bytes(self) -> pa.Array:
         """What each id stands for in a text; control pieces stand for nothing."""

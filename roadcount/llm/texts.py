@@ -3,8 +3,9 @@ and finding and hashing words in raw UTF-8 buffers with numpy."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -46,6 +47,28 @@ def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+class Recent(dict):
+    """Results of ``function`` by its argument. Looking up an unknown argument computes it.
+    Between ``limit`` and twice as many results stay, those used last; arguments longer
+    than ``longest`` are computed anew each time."""
+
+    def __init__(self, function: Callable[[Any], Any], limit: int = 200_000, longest: int = 100):
+        super().__init__()
+        self.function, self.limit, self.longest, self.older = function, limit, longest, {}
+
+    def __missing__(self, key: Any) -> Any:
+        found = self.older.get(key)
+        if found is None:
+            found = self.function(key)
+            if len(key) > self.longest:
+                return found
+        if len(self) >= self.limit:
+            self.older = dict(self)
+            self.clear()
+        self[key] = found
+        return found
+
+
 def byte_class(inside: bytes, beyond_ascii: bool = True) -> np.ndarray:
     """A table telling for each byte value whether it belongs to a word: those in
     ``inside`` and, if ``beyond_ascii``, every byte of a non-ASCII character."""

@@ -21,12 +21,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadcount.llm.range_coder import decode, encode
-from roadcount.llm.texts import parts, read_table
+from roadcount.llm.texts import Recent, parts, read_table
 from roadcount.llm.token_counts import printable_bytes
 from roadcount.session import new_run_folder
 
 SEGMENT_IDS = 1 << 20
-KNOWN_WORDS = 400_000
 ROW_GROUP_BYTES = 32 << 20
 
 CODED = "symbols binary, freqs binary, blocks array<struct<n_ids: int, checkpoint: binary, stream: binary, crc32: bigint>>"
@@ -48,8 +47,8 @@ _PLAIN = re.compile("[!-~À-ÖØ-öø-ÿ]+")
 _WORDS = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-zà-öø-ÿß]+|[0-9]|[^a-z0-9à-öø-ÿß]+")
 
 
-class WordEncoder(dict):
-    """Token ids of words, as little-endian 32-bit integers, kept once computed.
+class WordEncoder:
+    """Token ids of texts, word by word, as little-endian 32-bit integers.
 
     It fits vocabularies that drop white space and lower the case, so that the words of
     a text are encoded one by one. Words of common Latin letters are cut here and go
@@ -57,7 +56,6 @@ class WordEncoder(dict):
     """
 
     def __init__(self, vocabulary: str):
-        super().__init__()
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
@@ -66,21 +64,19 @@ class WordEncoder(dict):
         self.tokenizer.no_padding()
         self.merge = self.tokenizer.model.tokenize
         self.letters = {b: c for c, b in printable_bytes().items()}
+        self.words = Recent(self.word)
 
-    def __missing__(self, word: bytes) -> bytes:
+    def word(self, word: bytes) -> bytes:
         text = word.decode()
         if _PLAIN.fullmatch(text) and "<|" not in text:
             cut = (w.encode().decode("latin-1").translate(self.letters) for w in _WORDS.findall(text.lower()))
             ids = [t.id for w in cut for t in self.merge(w)]
         else:
             ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-        self[word] = coded = np.array(ids, "<u4").tobytes()
-        return coded
+        return np.array(ids, "<u4").tobytes()
 
     def text(self, text: bytes) -> bytes:
-        if len(self) > KNOWN_WORDS:
-            self.clear()
-        return b"".join(map(self.__getitem__, text.split()))
+        return b"".join(map(self.words.__getitem__, text.split()))
 
 
 @lru_cache(maxsize=1)
