@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadcount.llm.texts import SPANS, byte_class, find_words, hash_spans, parts, read_table, runs, same_spans, span_lists, utf8
+from roadcount.llm.texts import SPANS, byte_class, hash_spans, parts, read_table, runs, same_spans, spaced_words, span_lists, utf8
 from roadcount.session import checkpointed
 
 WINDOW_WORDS = 13
@@ -30,19 +30,6 @@ _LOWER[65:91] += 32
 _WORD = byte_class(b"0123456789abcdefghijklmnopqrstuvwxyz")
 
 
-def spaced_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The lower-cased words of all rows, each followed by one space, after a first
-    space; the place of every space; and the first word of each row. Each row must end
-    in a character that belongs to no word."""
-    lower = _LOWER[data]
-    _, ends, first = find_words(lower, offsets, _WORD)
-    kept = _WORD[lower]
-    lower[ends] = 32
-    kept[ends] = True
-    text = np.concatenate([np.array([32], np.uint8), lower[kept]])
-    return text, np.flatnonzero(text == 32), first
-
-
 @dataclass
 class Strings:
     """Search strings of similar length and their tables; ``least`` is the shortest's length."""
@@ -99,7 +86,7 @@ def search_strings(items: list[tuple[str | None, str | None]], width: int = WIND
     ids = list(dict.fromkeys(i for i, _ in items))
     numbers = {name: n for n, name in enumerate(ids)}
     data, offsets = utf8(pa.array([(text or "") + " " for _, text in items], pa.string()))
-    text, spaces, first = spaced_words(data, offsets)
+    text, spaces, first = spaced_words(_LOWER[data], offsets, _WORD)
     count = np.diff(first)
     windows = np.where(count >= width, count - width + 1, np.minimum(count, 1))
     step = np.arange(windows.sum()) - np.repeat(np.cumsum(windows) - windows, windows)
@@ -156,7 +143,7 @@ def overlap_finder(spark: SparkSession, items: list[tuple[str | None, str | None
 
 
 def _overlap(data: np.ndarray, offsets: np.ndarray, known: pa.Array, groups: list[Strings], ids: list[str | None]) -> pa.Array:
-    text, spaces, first = spaced_words(data, offsets)
+    text, spaces, first = spaced_words(_LOWER[data], offsets, _WORD)
     edges = np.zeros(len(spaces) + 1, np.int64)
     pairs = []
     for group in groups:

@@ -3,15 +3,17 @@ and finding and hashing words in raw UTF-8 buffers with numpy."""
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 
-PART_BYTES = 4 << 20
+PART_BYTES = 3 << 20
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -99,6 +101,18 @@ def find_words(data: np.ndarray, offsets: np.ndarray, table: np.ndarray) -> tupl
     return starts, ends, np.searchsorted(starts, offsets)
 
 
+def spaced_words(data: np.ndarray, offsets: np.ndarray, table: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All words behind each other with single spaces around them, the place of every
+    space, and the first word of each row (with the number of words at the end). Word i
+    lies between spaces i and i + 1. Each row must end in a byte outside all words."""
+    _, ends, first = find_words(data, offsets, table)
+    inside = table[data]
+    text = np.where(inside, data, np.uint8(32))
+    inside[ends] = True
+    text = np.concatenate([np.array([32], np.uint8), text[inside]])
+    return text, np.flatnonzero(text == 32), first
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """A one-to-one scrambling of 64-bit integers (the finaliser of SplitMix64)."""
     x = x.astype(np.uint64, copy=True)
@@ -165,3 +179,13 @@ def span_lists(starts: np.ndarray, ends: np.ndarray, first: np.ndarray, base: np
 
 
 SPANS = "array<struct<start: int, end: int>>"
+
+
+def pack(*arrays: np.ndarray) -> bytes:
+    """Arrays as one compressed value, to travel in a row."""
+    return zstandard.ZstdCompressor(level=1).compress(pickle.dumps(arrays, protocol=5))
+
+
+def unpack(packed: bytes) -> tuple[np.ndarray, ...]:
+    """The arrays that ``pack`` was given."""
+    return pickle.loads(zstandard.ZstdDecompressor().decompress(packed))
