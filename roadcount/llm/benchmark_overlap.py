@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadcount.llm.texts import SPANS, byte_class, hash_spans, parts, read_table, runs, same_spans, spaced_words, span_lists, utf8
+from roadcount.llm.texts import LETTERS, LOWER, SPANS, hash_spans, parts, read_table, runs, same_spans, spaced_words, span_lists, utf8
 from roadcount.session import checkpointed
 
 WINDOW_WORDS = 13
@@ -25,10 +25,6 @@ GROUP_BYTES = 32 << 20
 CURSOR_BYTES = 1024
 OVERLAP = f"n_words: bigint, hits: {SPANS}, items: array<string>"
 
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[65:91] += 32
-_WORD = byte_class(b"0123456789abcdefghijklmnopqrstuvwxyz")
-
 
 @dataclass
 class Strings:
@@ -86,7 +82,7 @@ def search_strings(items: list[tuple[str | None, str | None]], width: int = WIND
     ids = list(dict.fromkeys(i for i, _ in items))
     numbers = {name: n for n, name in enumerate(ids)}
     data, offsets = utf8(pa.array([(text or "") + " " for _, text in items], pa.string()))
-    text, spaces, first = spaced_words(_LOWER[data], offsets, _WORD)
+    text, spaces, first = spaced_words(LOWER[data], offsets, LETTERS)
     count = np.diff(first)
     windows = np.where(count >= width, count - width + 1, np.minimum(count, 1))
     step = np.arange(windows.sum()) - np.repeat(np.cumsum(windows) - windows, windows)
@@ -143,7 +139,7 @@ def overlap_finder(spark: SparkSession, items: list[tuple[str | None, str | None
 
 
 def _overlap(data: np.ndarray, offsets: np.ndarray, known: pa.Array, groups: list[Strings], ids: list[str | None]) -> pa.Array:
-    text, spaces, first = spaced_words(_LOWER[data], offsets, _WORD)
+    text, spaces, first = spaced_words(LOWER[data], offsets, LETTERS)
     edges = np.zeros(len(spaces) + 1, np.int64)
     pairs = []
     for group in groups:

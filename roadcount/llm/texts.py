@@ -51,10 +51,10 @@ def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 class Recent(dict):
     """Results of ``function`` by its argument. Looking up an unknown argument computes it.
-    Between ``limit`` and twice as many results stay, those used last; arguments longer
-    than ``longest`` are computed anew each time."""
+    Between ``limit`` and twice as many results stay, those used last. Texts longer than
+    ``longest`` are computed anew each time."""
 
-    def __init__(self, function: Callable[[Any], Any], limit: int = 200_000, longest: int = 100):
+    def __init__(self, function: Callable[[Any], Any], limit: int = 120_000, longest: int | None = 100):
         super().__init__()
         self.function, self.limit, self.longest, self.older = function, limit, longest, {}
 
@@ -62,7 +62,7 @@ class Recent(dict):
         found = self.older.get(key)
         if found is None:
             found = self.function(key)
-            if len(key) > self.longest:
+            if self.longest and len(key) > self.longest:
                 return found
         if len(self) >= self.limit:
             self.older = dict(self)
@@ -84,6 +84,12 @@ def byte_class(inside: bytes, beyond_ascii: bool = True) -> np.ndarray:
 NOT_SPACE = byte_class(bytes(b for b in range(128) if b not in b" \t\n\r\x0b\x0c"))
 
 
+#: Words of letters and digits, once capitals A-Z are turned into small letters.
+LETTERS = byte_class(b"0123456789abcdefghijklmnopqrstuvwxyz")
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[65:91] += 32
+
+
 def find_words(data: np.ndarray, offsets: np.ndarray, table: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Starts and ends of all words in ``data``, and the first word of each row (with
     the number of words at the end). No word spans two rows."""
@@ -183,7 +189,7 @@ SPANS = "array<struct<start: int, end: int>>"
 
 def pack(*arrays: np.ndarray) -> bytes:
     """Arrays as one compressed value, to travel in a row."""
-    return zstandard.ZstdCompressor(level=1).compress(pickle.dumps(arrays, protocol=5))
+    return zstandard.ZstdCompressor(level=3).compress(pickle.dumps(arrays, protocol=5))
 
 
 def unpack(packed: bytes) -> tuple[np.ndarray, ...]:
