@@ -28,7 +28,9 @@ from pyspark.sql import functions as F
 from roadcount.llm.texts import Recent, parts, read_table
 
 SPACE = "▁"
-KNOWN_PAIRS = 1_000_000
+LETTER = "[A-Za-zÀ-ÖØ-öø-ɏ]"
+SIGNS = "\n!-/:-@\\[-`{-~"
+PAIR = 1 << 24
 
 
 class PieceModel:
@@ -46,11 +48,11 @@ class PieceModel:
         for number, (text, score) in pieces.items():
             self.automaton.add_word(text, (len(text), number, score))
         self.automaton.make_automaton()
-        self.follows: dict[tuple[int, int], bool] = {}
+        self.follows = Recent(self.may_follow, longest=None)
         self.known = Recent(self.chunk_ids)
-        # no piece goes on after a word or a line, so these can be encoded one by one
-        self.chunks = re.compile(f"{SPACE}*[^{SPACE}\n]*\n?")
-        self.by_chunk = not any(re.search(f"[^{SPACE}]{SPACE}|\n.", text, re.DOTALL) for text in self.scores)
+        # if no piece goes on after a word or a line, these can be encoded one by one
+        self.chunks = re.compile(f"{SPACE}*(?:{LETTER}+(?=[{SPACE}{SIGNS}]|$)|[^{SPACE}\n]*\n?)")
+        self.by_chunk = not any(re.search(f"[^{SPACE}]{SPACE}|{LETTER}[{SIGNS}]|\n.", text, re.DOTALL) for text in self.scores)
 
     @classmethod
     def read(cls, data: bytes) -> PieceModel:
@@ -78,9 +80,10 @@ class PieceModel:
             i = min(found)[1]
             symbols[i : i + 2] = [symbols[i] + symbols[i + 1]]
 
-    def may_follow(self, before: int, piece: int) -> bool:
-        """Whether merging keeps ``piece`` whole after ``before`` (-1: at the start)."""
-        texts = [self.pieces[i][0] for i in (before, piece) if i >= 0]
+    def may_follow(self, pair: int) -> bool:
+        """Whether merging keeps a piece whole after another (-1: at the start), given as
+        one number: the id of the other times ``PAIR`` plus the piece's."""
+        texts = [self.pieces[i][0] for i in divmod(pair, PAIR) if i >= 0]
         return self.merged("".join(texts)) == texts
 
     def merge_pieces(self, text: str) -> list[int]:
@@ -91,10 +94,7 @@ class PieceModel:
             before = last[end + 1 - length]
             if before == -2 or last[end + 1] != -2:
                 continue
-            fits = follows.get((before, piece))
-            if fits is None:
-                fits = follows[before, piece] = self.may_follow(before, piece)
-            if fits:
+            if follows[before * PAIR + piece]:
                 last[end + 1] = piece
         ids, at = [], len(text)
         while at:
@@ -135,8 +135,6 @@ class PieceModel:
         """The ids of ``text`` as 32-bit integers."""
         if not text:
             return b""
-        if len(self.follows) > KNOWN_PAIRS:
-            self.follows.clear()
         text = (SPACE if self.prefix else "") + text.replace(" ", SPACE)
         return b"".join(map(self.known.__getitem__, self.chunks.findall(text))) if self.by_chunk else self.chunk_ids(text)
 
