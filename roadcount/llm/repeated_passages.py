@@ -38,6 +38,8 @@ WINDOW_WORDS = 13
 MINIMISER_WORDS = 3
 BUCKETS_PER_PARTITION = 4
 BALANCE_SHARE = 0.01
+#: Tells texts of one doc_id apart; short, as it travels with every string.
+_MARK = "pmod(hash(text), 65536) AS mark"
 REPEATED = "doc_id bigint, mark int, start int, end int"
 
 
@@ -105,7 +107,7 @@ def _messages(batch: pa.RecordBatch, hot: np.ndarray, buckets: int, width: int)
         own = sent[a:b]
         strings = b" ".join([text[s:e].tobytes() for s, e in zip(starts[own], ends[own])])
         place = (begins[own] - first[row[own]]).astype(np.int32)
-        yield int(bucket[a]), pack(ids[row[own]], marks[row[own]], place, (lasts - begins + 1)[own].astype(np.int32), np.frombuffer(strings, np.uint8)), (
+        yield int(bucket[a]), pack(np.diff(ids[row[own]], prepend=0), marks[row[own]].astype(np.uint16), place, (lasts - begins + 1)[own].astype(np.int32), np.frombuffer(strings, np.uint8)), (
             pack(*known) if i == bearer and len(owner) else None
         )
 
@@ -114,20 +116,21 @@ def _repeated_windows(messages: list[tuple[np.ndarray, ...]], width: int) -> tup
     """Of one bucket, the spans of words whose windows also start in an earlier document."""
     hashes, owners, ats, lengths, places = [], [], [], [], []
     texts, held, strings = [], 0, 0
-    for ids, _, _, sizes, text in messages:
+    for steps, _, _, sizes, text in messages:
         text = np.concatenate([np.array([32], np.uint8), text, np.array([32], np.uint8)])
         spaces = np.flatnonzero(text == 32)
         first = np.append(0, np.cumsum(sizes))
         windows = sizes - width + 1
         word = np.repeat(first[:-1], windows) + np.arange(windows.sum()) - np.repeat(np.cumsum(windows) - windows, windows)
         hashes.append(hash_windows(_word_hashes(text, spaces), width)[word])
-        owners.append(np.repeat(np.arange(len(ids)) + strings, windows))
+        owners.append(np.repeat(np.arange(len(steps)) + strings, windows))
         places.append((word - np.repeat(first[:-1], windows)).astype(np.int32))
         ats.append(spaces[word] + held)
         lengths.append((spaces[word + width] - spaces[word]).astype(np.int32))
         texts.append(text)
-        held, strings = held + len(text), strings + len(ids)
-    ids, marks, begins = (np.concatenate([m[i] for m in messages]) for i in (0, 1, 2))
+        held, strings = held + len(text), strings + len(steps)
+    ids = np.concatenate([np.cumsum(m[0]) for m in messages])
+    marks, begins = (np.concatenate([m[i] for m in messages]).astype(np.int32) for i in (1, 2))
     hashes, owners, ats, lengths, places, text = (np.concatenate(x) for x in (hashes, owners, ats, lengths, places, texts))
     order = np.lexsort([ids[owners], hashes])
     leads = np.append(True, hashes[order][1:] != hashes[order][:-1])
@@ -155,7 +158,7 @@ def find_repeated(documents: DataFrame, width: int = WINDOW_WORDS) -> DataFrame:
     spark = documents.sparkSession
     buckets = BUCKETS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = documents.where("doc_id is not null").select(
-        F.col("doc_id").cast("bigint"), F.hash("text").alias("mark"), F.concat(F.coalesce("text", F.lit("")), F.lit(" ")).alias("text")
+        F.col("doc_id").cast("bigint"), F.expr(_MARK), F.concat(F.coalesce("text", F.lit("")), F.lit(" ")).alias("text")
     )
 
     def minimisers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -228,7 +231,7 @@ def remove_repeated(documents: DataFrame, width: int = WINDOW_WORDS) -> DataFram
     null text has no words; texts under 13 words stay whole; repeated rows repeat.
     """
     spans = find_repeated(documents, width).groupBy("doc_id", "mark").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    texts = documents.select("doc_id", F.hash("text").alias("mark"), F.concat(F.coalesce("text", F.lit("")), F.lit(" ")).alias("text"))
+    texts = documents.select("doc_id", F.expr(_MARK), F.concat(F.coalesce("text", F.lit("")), F.lit(" ")).alias("text"))
     joined = texts.join(spans, ["doc_id", "mark"], "left")
     none = F.array().cast("array<struct<start: int, end: int>>")
     return joined.select("doc_id", _without.asNondeterministic()(F.col("text"), F.coalesce("spans", none)).alias("r")).select("doc_id", "r.*")
