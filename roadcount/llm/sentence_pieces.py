@@ -172,16 +172,22 @@ def decode_ids(ids: pa.Array, table: pa.Array, prefix: bool) -> pa.Array:
 
 
 def piece_coder(spark: SparkSession, model_file: str) -> tuple[Callable[[Column], Column], Callable[[Column], Column]]:
-    """Column functions from texts to arrays of ids and back; null counts as empty."""
+    """Column functions from texts to {ids, restored} and from ids to texts. ``restored``
+    tells whether decoding the ids gives the text again; null counts as empty."""
     with open(model_file, "rb") as f:
         data = spark.sparkContext.broadcast(f.read())
 
-    @F.arrow_udf("array<int>")
+    @F.arrow_udf("struct<ids: array<int>, restored: boolean>")
     def encode(texts: pa.Array) -> pa.Array:
-        model, _ = _model(data.value)
-        coded = [model.encode(t) for column in parts(texts) for t in column.fill_null("").to_pylist()]
-        ends = np.cumsum([0, *(len(c) // 4 for c in coded)]).astype(np.int32)
-        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(coded), np.int32)))
+        model, table = _model(data.value)
+        found = [pa.array([], pa.struct([("ids", pa.list_(pa.int32())), ("restored", pa.bool_())]))]
+        for column in parts(texts):
+            column = column.fill_null("")
+            coded = [model.encode(t) for t in column.to_pylist()]
+            ends = np.cumsum([0, *(len(c) // 4 for c in coded)]).astype(np.int32)
+            ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(coded), np.int32)))
+            found.append(pa.StructArray.from_arrays([ids, pc.equal(decode_ids(ids, table, model.prefix), column)], ["ids", "restored"]))
+        return pa.concat_arrays(found)
 
     @F.arrow_udf("string")
     def decode(ids: pa.Array) -> pa.Array:
@@ -197,9 +203,9 @@ def encode_documents(documents: DataFrame, model_file: str) -> DataFrame:
     Only texts with the character that stands for a space in pieces are not restored:
     it comes back as a space. A null or empty text has no ids; repeated rows repeat.
     """
-    encode, decode = piece_coder(documents.sparkSession, model_file)
-    coded = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("ids", encode(F.col("text")))
-    return coded.select("doc_id", "ids", F.size("ids").cast("bigint").alias("n_pieces"), (decode(F.col("ids")) == F.col("text")).alias("restored"))
+    encode, _ = piece_coder(documents.sparkSession, model_file)
+    coded = documents.select("doc_id", encode(F.col("text")).alias("coded"))
+    return coded.select("doc_id", "coded.ids", F.size("coded.ids").cast("bigint").alias("n_pieces"), "coded.restored")
 
 
 def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
