@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, DoubleType, StructField, StructType
 
-from roadcount.llm.texts import LETTERS, LOWER, find_words, hash_spans, hash_windows, mix, parts, read_table, utf8
+from roadcount.llm.texts import hash_windows, mix, parts, read_table, utf8, word_hashes
 from roadcount.session import checkpointed, new_run_folder
 
 SHINGLE_WORDS = 5
@@ -34,14 +34,6 @@ REGISTERS = BANDS * BAND_REGISTERS
 AGREEING = 49
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """A hash of each word, without regard to case and signs, and where each text starts."""
-    data, offsets = utf8(texts)
-    data = LOWER[data]
-    starts, ends, first = find_words(data, offsets, LETTERS)
-    return hash_spans(data, starts, ends), first
-
-
 def fingerprints(words: np.ndarray, first: np.ndarray) -> np.ndarray:
     """128 bits for each text that tell its sequence of words from any other."""
     place = np.arange(len(words), dtype=np.uint64) - np.repeat(first[:-1], np.diff(first)).astype(np.uint64)
