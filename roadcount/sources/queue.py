@@ -3,8 +3,9 @@ rest into one typed work item per distinct frame event.
 
 A delivery is ``(delivery_id, enqueued_at, body)``; the body is meant to be a UTF-8
 JSON object. Validation runs in the JVM on Spark's VARIANT type: the body is parsed
-as the single element of a JSON array (``[`` body ``]``), which rejects trailing
-text as well as empty, truncated, single-quoted and byte-order-marked bodies. The
+as the single element of a JSON array (``[`` body ``]``), which rejects
+empty, truncated, single-quoted and byte-order-marked bodies, and once more as the value
+of an object: the parser ignores text after a closed value, and no text can close both. The
 work is split into a few projections so each expensive step (the JSON parse, the
 field lookups, the time parse) runs once per row.
 """
@@ -48,13 +49,14 @@ def classify_deliveries(frame_events: DataFrame) -> DataFrame:
         "*",
         "is_valid_utf8(body) AS utf8",
         "try_parse_json(concat('[', CASE WHEN is_valid_utf8(body) THEN cast(body AS STRING) END, ']')) AS wrapped",
+        "try_parse_json(concat('{\"event\":', CASE WHEN is_valid_utf8(body) THEN cast(body AS STRING) END, '}')) IS NOT NULL AS closed",
     )
     staged = staged.selectExpr(
         "delivery_id",
         "enqueued_at",
         "body",
         "utf8",
-        "CASE WHEN try_variant_get(wrapped, '$[0]', 'variant') IS NOT NULL "
+        "CASE WHEN try_variant_get(wrapped, '$[0]', 'variant') IS NOT NULL AND closed "
         "AND try_variant_get(wrapped, '$[1]', 'variant') IS NULL "
         "THEN try_variant_get(wrapped, '$[0]', 'variant') END AS event",
     )
@@ -77,8 +79,8 @@ def classify_deliveries(frame_events: DataFrame) -> DataFrame:
     for k in rules.REQUIRED_EVENT_KEYS:
         if k == "file_size_bytes":
             ok = (
-                f"(k_{k} IN ({integer_kinds}) OR k_{k} RLIKE '^DECIMAL[(][0-9]+,0[)]$' "
-                f"OR (k_{k} = 'STRING' AND try_variant_get(f_{k}, '$', 'string') RLIKE '^[0-9]+$'))"
+                f"(k_{k} IN ({integer_kinds}) OR k_{k} RLIKE r'^DECIMAL[(](19|[23][0-9]),0[)]\\z' "
+                f"OR (k_{k} = 'STRING' AND try_variant_get(f_{k}, '$', 'string') RLIKE r'^[0-9]+\\z'))"
             )
         else:
             ok = f"k_{k} = 'STRING'"

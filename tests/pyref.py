@@ -9,7 +9,7 @@ import json
 import re
 
 REQUIRED = ["event_id", "image_id", "filename", "s3_uri", "bucket", "s3_key", "file_size_bytes", "mime_type", "uploaded_at"]
-ISO = re.compile(r"^(\d{4})-(\d{2})-(\d{2})(?:T(\d{2}):(\d{2})(?::(\d{2})(?:\.(\d{1,6}))?)?(Z|[+-]\d{2}:\d{2})?)?$", re.ASCII)
+ISO = re.compile(r"^(\d{4})-(\d{2})-(\d{2})(?:T(\d{2}):(\d{2})(?::(\d{2})(?:\.(\d{1,6}))?)?(Z|[+-](?:[01]\d|2[0-3]):[0-5]\d)?)?\Z", re.ASCII)
 
 
 def parse_time(text):
