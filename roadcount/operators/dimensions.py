@@ -1,16 +1,10 @@
-"""Dimension handling: keep the latest inserted row per key, and joins to small
-dimensions that broadcast only behind a size check."""
+"""Dimension handling: keep the latest inserted row per key."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension broadcast to every task; bigger ones take a shuffle join.
-BROADCAST_MAX_ROWS = 2_000_000
-# Row bound for broadcasting key lists of object/image rows (a few strings each).
-KEY_LIST_MAX_ROWS = 500_000
-
 
 def keep_latest(rows: DataFrame, key: str | list[str], order: str = "load_batch") -> DataFrame:
     """One row per key: the row with the greatest ``order`` value, all columns kept.
@@ -40,37 +34,3 @@ def current_vehicle_types(vehicle_types: DataFrame) -> DataFrame:
 def current_images(image_registry: DataFrame) -> DataFrame:
     """Image dimension with repeated inserts resolved: the latest row per image_id."""
     return keep_latest(image_registry, "image_id")
-
-
-# Largest estimated size (bytes) considered for a broadcast at all.
-BROADCAST_MAX_BYTES = 256 * 1024 * 1024
-
-
-def estimated_bytes(df: DataFrame) -> int:
-    """Catalyst's size estimate of ``df`` (from file sizes; no job runs)."""
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows.
-
-    A side whose estimated size is already too large is refused without running
-    anything; otherwise a bounded count (it stops after ``max_rows + 1`` rows)
-    proves the bound.
-    """
-    if estimated_bytes(df) > BROADCAST_MAX_BYTES:
-        return False
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner", bound: DataFrame | None = None, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Join ``big`` to a dimension, broadcasting the dimension only when its row
-    count is within ``max_rows``; otherwise a regular shuffle join.
-
-    ``bound`` is a frame with at least as many rows as ``small`` - typically the
-    raw table that ``small`` was reduced from (latest row per key, a pivot) - so
-    the check is a bounded scan instead of a job computing ``small``.
-    """
-    check = small if bound is None else bound
-    side = F.broadcast(small) if fits_broadcast(check, max_rows) else small
-    return big.join(side, on, how)

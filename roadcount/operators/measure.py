@@ -2,7 +2,7 @@
 them, congestion grading and the expansion into five fact rows.
 
 Everything is built-in expressions and joins; no Python runs per row. The camera
-rule table is pivoted to one row per camera and joined behind a size check.
+rule table is pivoted to one row per camera.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from roadcount import rules
 from roadcount.functions.grading import capture_hour, congestion_level, day_part
 from roadcount.functions.ids import md5_prefix_number
 from roadcount.functions.timeparse import truncate_to_second, with_parsed_time
-from roadcount.operators.dimensions import join_small, keep_latest
+from roadcount.operators.dimensions import keep_latest
 
 
 def _equals(k: int):
@@ -96,7 +96,7 @@ def estimate_counts(items: DataFrame, camera_rules: DataFrame) -> DataFrame:
     estimated = staged.select(
         "*", *[_raw_estimate(F.col("event_id"), F.col("day_part"), t, n).alias(f"raw_{n}") for t, n in rules.VEHICLE_CLASSES]
     )
-    adjusted = join_small(estimated, _rule_table(camera_rules), "camera_id", "left", bound=camera_rules)
+    adjusted = estimated.join(_rule_table(camera_rules), "camera_id", "left")
     outs = []
     for _, name in rules.VEHICLE_CLASSES:
         raw = F.col(f"raw_{name}").cast("bigint")
@@ -108,20 +108,11 @@ def estimate_counts(items: DataFrame, camera_rules: DataFrame) -> DataFrame:
     return adjusted.select(*keep, *outs)
 
 
-def detector_fallback(items: DataFrame, frame_objects: DataFrame, detector_outputs: DataFrame, small_batch: bool = False) -> DataFrame:
+def detector_fallback(items: DataFrame, frame_objects: DataFrame, detector_outputs: DataFrame) -> DataFrame:
     """Per event: whether its object exists, its latest detector run, and the count
     source: 'failed' (no object, or the latest run failed), 'model' (a run without
     error), else 'profile'.
-
-    ``small_batch`` says the items are proven small (a bounded count passed): the
-    object and detector tables are then probed with the items' keys, broadcast,
-    so a load batch touches only its own objects and runs instead of shuffling
-    every stored key.
     """
-    if small_batch:
-        keys = F.broadcast(items.select("bucket", "s3_key").distinct())
-        frame_objects = frame_objects.select("bucket", "s3_key").join(keys, ["bucket", "s3_key"], "left_semi")
-        detector_outputs = detector_outputs.join(F.broadcast(items.select("image_id").distinct()), "image_id", "left_semi")
     with_object = items.join(stored_object_keys(frame_objects), ["bucket", "s3_key"], "left")
     with_run = with_object.join(latest_runs(detector_outputs), "image_id", "left")
     has_object = F.coalesce(F.col("has_object"), F.lit(False))
@@ -134,9 +125,7 @@ def detector_fallback(items: DataFrame, frame_objects: DataFrame, detector_outpu
     return with_run.withColumn("has_object", has_object).withColumn("count_source", source)
 
 
-def measure_frames(
-    items: DataFrame, frame_objects: DataFrame, detector_outputs: DataFrame, camera_rules: DataFrame, small_batch: bool = False
-) -> DataFrame:
+def measure_frames(items: DataFrame, frame_objects: DataFrame, detector_outputs: DataFrame, camera_rules: DataFrame) -> DataFrame:
     """Measure every work item: five class counts, total, level, source, fact time
     and inference time.
 
@@ -144,7 +133,7 @@ def measure_frames(
     ('profile') or are zero ('failed'). The fact time is the UTC capture time,
     else the upload time, truncated to whole seconds.
     """
-    decided = detector_fallback(items, frame_objects, detector_outputs, small_batch)
+    decided = detector_fallback(items, frame_objects, detector_outputs)
     estimated = estimate_counts(decided, camera_rules)
     src = F.col("count_source")
     counts = {}

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from roadcount import rules
 from roadcount.functions.grading import congestion_level
 from roadcount.functions.timeparse import with_parsed_time
-from roadcount.operators.dimensions import current_cameras, fits_broadcast
+from roadcount.operators.dimensions import current_cameras
 from roadcount.operators.measure import stored_object_keys
 from roadcount.plans.storage import stored_copy
 from roadcount.sources import queue
@@ -43,23 +43,23 @@ def fact_grain_audit_of(flow_facts: DataFrame) -> DataFrame:
     each, one level, one latency, one camera, image and time, and a level that
     agrees with the total. The first failing check is reported."""
     type_ids = [t for t, _ in rules.VEHICLE_CLASSES]
+    # a column has one value if its least equals its greatest: no distinct count, which
+    # would copy every row once per column before the shuffle
+    one_value = ["congestion_level", "inference_time_ms", "camera_id", "image_id", "timestamp"]
+    one = lambda column: F.coalesce(F.col(f"_one_{column}"), F.lit(False))
     g = flow_facts.groupBy("event_id", "load_batch").agg(
         F.count(F.lit(1)).cast("bigint").alias("n_rows"),
         F.sum("count").cast("bigint").alias("total"),
-        F.count_distinct("vehicle_type_id").alias("_type_count"),
+        F.bit_or(F.expr("shiftleft(1L, vehicle_type_id)")).alias("_type_set"),
         F.min("vehicle_type_id").alias("_type_min"),
         F.max("vehicle_type_id").alias("_type_max"),
         F.count_if(F.col("vehicle_type_id").isNull()).alias("_type_nulls"),
-        F.count_distinct("congestion_level").alias("_levels"),
         F.min("congestion_level").alias("_level"),
-        F.count_distinct("inference_time_ms").alias("_latencies"),
-        F.count_distinct("camera_id").alias("_cameras"),
-        F.count_distinct("image_id").alias("_images"),
-        F.count_distinct("timestamp").alias("_times"),
+        *[(F.min(c) == F.max(c)).alias(f"_one_{c}") for c in one_value],
     )
-    # with exactly five rows, five distinct non-null ids spanning 1..5 are 1..5 once each
+    # with exactly five rows, the ids 1..5 are there once each if all five occur
     types_ok = (
-        (F.col("_type_count") == len(type_ids))
+        (F.col("_type_set") == sum(1 << t for t in type_ids))
         & (F.col("_type_nulls") == 0)
         & (F.col("_type_min") == min(type_ids))
         & (F.col("_type_max") == max(type_ids))
@@ -67,9 +67,9 @@ def fact_grain_audit_of(flow_facts: DataFrame) -> DataFrame:
     issue = (
         F.when(F.col("n_rows") != 5, F.lit("row_count"))
         .when(~types_ok, F.lit("type_set"))
-        .when(F.col("_levels") != 1, F.lit("mixed_level"))
-        .when(F.col("_latencies") != 1, F.lit("mixed_latency"))
-        .when((F.col("_cameras") != 1) | (F.col("_images") != 1) | (F.col("_times") != 1), F.lit("mixed_frame"))
+        .when(~one("congestion_level"), F.lit("mixed_level"))
+        .when(~one("inference_time_ms"), F.lit("mixed_latency"))
+        .when(~(one("camera_id") & one("image_id") & one("timestamp")), F.lit("mixed_frame"))
         .when(F.col("_level") != congestion_level(F.col("total")), F.lit("level_mismatch"))
     )
     return g.select(
@@ -77,7 +77,7 @@ def fact_grain_audit_of(flow_facts: DataFrame) -> DataFrame:
         "load_batch",
         "n_rows",
         "total",
-        F.when(F.col("_levels") == 1, F.col("_level")).alias("level"),
+        F.when(one("congestion_level"), F.col("_level")).alias("level"),
         issue.alias("issue"),
     ).where(F.col("issue").isNotNull())
 
@@ -89,9 +89,8 @@ def fact_grain_audit(spark: SparkSession, source: str) -> DataFrame:
 def already_loaded_events_of(work_items: DataFrame, flow_facts: DataFrame) -> DataFrame:
     """Queued events the warehouse already holds: their first delivery, how many
     loads hold them and the latest load."""
-    ids = work_items.select("event_id")
-    probe = F.broadcast(ids) if fits_broadcast(ids) else ids
-    # only facts of queued events are aggregated; the fact table is filtered in place
+    probe = work_items.select("event_id")
+    # only facts of queued events are aggregated
     held = flow_facts.select("event_id", "load_batch").join(probe, "event_id", "left_semi")
     loads = held.groupBy("event_id").agg(
         F.count_distinct("load_batch").cast("bigint").alias("loads"), F.max("load_batch").alias("last_load_batch")

@@ -12,35 +12,39 @@ One batch:
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadcount import schemas
 from roadcount.operators import measure
-from roadcount.operators.dimensions import fits_broadcast
+from roadcount.operators.detect import Detector, detect_objects, frames_to_detect
 from roadcount.plans.storage import stored_copy
 from roadcount.plans.warehouse import Warehouse, id_bucket, seed_vehicle_types, upsert_cameras
 from roadcount.session import new_run_folder
 from roadcount.sources import queue
 from roadcount.sources.tables import SourceTables
 
+DETECTOR_COLUMNS = ["image_id", "run_at", "class_ids", "elapsed_ms", "error"]
 FACT_OUTPUT = [f.name for f in schemas.FACT_ROWS.fields]
 
 
 def held_event_ids(wh: Warehouse, batch_items: DataFrame, below_batch: int) -> DataFrame:
     """Event ids of ``batch_items`` already stored by an earlier batch.
 
-    The batch's ids are the small side: when they fit a broadcast, the event index
-    is probed in place (never shuffled). Only the hash buckets the batch touches
-    are read: their numbers (at most the index's bucket count) are collected and
-    prune the index partitions.
+    Only the index's hash buckets that the batch touches are read: their numbers (at most
+    the index's bucket count) are collected and prune the index partitions. External
+    facts that were never indexed are looked up by their event ids.
     """
     ids = batch_items.select("event_id").distinct().withColumn("id_bucket", id_bucket(F.col("event_id")))
     touched = [r["id_bucket"] for r in ids.select("id_bucket").distinct().collect()]
     stored = wh.event_index(below_batch).where(F.col("id_bucket").isin(touched))
-    side = F.broadcast(ids) if fits_broadcast(ids) else ids
-    return stored.join(side, ["id_bucket", "event_id"], "left_semi").select("event_id").distinct()
+    held = stored.join(ids, ["id_bucket", "event_id"], "left_semi").select("event_id")
+    if not wh.external_is_indexed():
+        held = held.union(wh.external_facts.select("event_id").join(ids.select("event_id"), "event_id", "left_semi"))
+    return held.distinct()
 
 
 def new_work_items(wh: Warehouse, classified: DataFrame, load_batch: int) -> DataFrame:
@@ -51,17 +55,12 @@ def new_work_items(wh: Warehouse, classified: DataFrame, load_batch: int) -> Dat
 
 
 def image_rows(items: DataFrame, stored_images: DataFrame, load_batch: int) -> DataFrame:
-    """One image row per image_id among the items that is not stored in an earlier
-    batch; the lowest delivery gives the values. Failed fetches are included."""
+    """One image row per image_id among the items that is not in ``stored_images``; the lowest delivery gives the values. Failed fetches are included."""
     first = items.groupBy("image_id").agg(
         F.min_by(F.struct("filename", "s3_uri", "file_size_bytes", "mime_type", "uploaded_at"), F.col("delivery_id")).alias("v")
     )
     rows = first.select("image_id", *[F.col(f"v.{c}").alias(c) for c in ("filename", "s3_uri", "file_size_bytes", "mime_type", "uploaded_at")])
-    # probe the (growing) image dimension with this batch's ids, in place when bounded
-    ids = rows.select("image_id")
-    probe = F.broadcast(ids) if fits_broadcast(ids) else ids
-    earlier = stored_images.where(F.col("load_batch") < load_batch).select("image_id").join(probe, "image_id", "left_semi")
-    return rows.join(earlier, "image_id", "left_anti").withColumn("load_batch", F.lit(load_batch).cast("bigint"))
+    return rows.join(stored_images.select("image_id"), "image_id", "left_anti").withColumn("load_batch", F.lit(load_batch).cast("bigint"))
 
 
 def load_deliveries(
@@ -72,16 +71,28 @@ def load_deliveries(
     camera_rules: DataFrame,
     load_batch: int,
     on_images_written=None,
+    detector_factory: Callable[[], Detector] | None = None,
 ) -> None:
-    """Load one batch of deliveries as ``load_batch`` (idempotent per batch)."""
+    """Load one batch of deliveries as ``load_batch`` (idempotent per batch).
+
+    With a detector, stored images that no detector ever ran on are detected first. Their
+    runs are stored like any other, failed ones with their error.
+    """
+    wh.write_attempt(load_batch)
     classified = queue.classify_deliveries(deliveries).persist(StorageLevel.MEMORY_AND_DISK)
     wh.write_rejects(queue.rejected_of(classified), load_batch)
     items = new_work_items(wh, classified, load_batch).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        small = fits_broadcast(items)
-        frames = measure.measure_frames(items, frame_objects, detector_outputs, camera_rules, small_batch=small).persist(
-            StorageLevel.MEMORY_AND_DISK
-        )
+        # keys begin with the upload date, so their range prunes the files of other days
+        keys = items.agg(F.min("s3_key").alias("least"), F.max("s3_key").alias("greatest")).first()
+        own_objects = frame_objects.where(F.col("s3_key").between(F.lit(keys["least"]), F.lit(keys["greatest"])))
+        if detector_factory is not None:
+            known = detector_outputs.select(*DETECTOR_COLUMNS).unionByName(wh.detections().select(*DETECTOR_COLUMNS))
+            pending = items.join(known.select("image_id"), "image_id", "left_anti")
+            runs = detect_objects(frames_to_detect(pending, own_objects), detector_factory)
+            wh.write_detections(runs.withColumn("run_at", F.current_timestamp().cast("timestamp_ntz")), load_batch)
+            detector_outputs = known.unionByName(wh.detections(load_batch).select(*DETECTOR_COLUMNS))
+        frames = measure.measure_frames(items, own_objects, detector_outputs, camera_rules).persist(StorageLevel.MEMORY_AND_DISK)
         wh.write_images(image_rows(items, wh.images(), load_batch), load_batch)
         if on_images_written is not None:
             on_images_written(load_batch)
@@ -101,11 +112,14 @@ def drain_queue(
     detector_outputs: DataFrame,
     camera_rules: DataFrame,
     round_size: int | None = None,
+    detector_factory: Callable[[], Detector] | None = None,
 ) -> list[int]:
     """Drain every pending delivery, in rounds of at most ``round_size`` deliveries
     (one round when None), committing each round before the next. Returns the load
     batches written; an empty queue writes nothing."""
     written = []
+    if round_size is not None:
+        wh.index_external()
     while True:
         _, consumed = wh.last_commit()
         pending = frame_events if consumed is None else frame_events.where(F.col("delivery_id") > F.lit(consumed))
@@ -117,7 +131,7 @@ def drain_queue(
             return written
         batch = wh.next_batch()
         round_rows = pending.where(F.col("delivery_id") <= F.lit(upto))
-        load_deliveries(wh, round_rows, frame_objects, detector_outputs, camera_rules, batch)
+        load_deliveries(wh, round_rows, frame_objects, detector_outputs, camera_rules, batch, detector_factory=detector_factory)
         wh.write_commit(batch, int(upto))
         written.append(batch)
         if round_size is None:
@@ -137,10 +151,10 @@ def prepared_warehouse(spark: SparkSession, t: SourceTables, purpose: str) -> Wa
     return Warehouse(spark, new_run_folder(spark, purpose), external_facts=t.flow_facts, external_images=t.image_registry)
 
 
-def run_drain(spark: SparkSession, source: str, purpose: str, round_size: int | None = None) -> tuple[Warehouse, list[int]]:
+def run_drain(spark: SparkSession, source: str, purpose: str, round_size: int | None = None, detector_factory: Callable[[], Detector] | None = None) -> tuple[Warehouse, list[int]]:
     t = SourceTables(spark, source)
     wh = prepared_warehouse(spark, t, purpose)
-    batches = drain_queue(wh, t.frame_events, t.frame_objects, t.detector_outputs, t.camera_rules, round_size)
+    batches = drain_queue(wh, t.frame_events, t.frame_objects, t.detector_outputs, t.camera_rules, round_size, detector_factory)
     return wh, batches
 
 
@@ -150,6 +164,12 @@ def drain_frame_queue(spark: SparkSession, source: str) -> DataFrame:
     return added_facts(wh, batches)
 
 
+def detect_and_load_frames(spark: SparkSession, source: str, detector_factory: Callable[[], Detector]) -> DataFrame:
+    """The frame job with detection inside: the fact rows the run adds."""
+    wh, batches = run_drain(spark, source, "detect_and_load_frames", detector_factory=detector_factory)
+    return added_facts(wh, batches)
+
+
 def drain_queue_in_batches(spark: SparkSession, source: str, round_size: int = 1000) -> DataFrame:
     """The frame job in committed rounds of ``round_size`` deliveries."""
     wh, batches = run_drain(spark, source, "drain_queue_in_batches", round_size)

@@ -1,18 +1,24 @@
 """Recompute the six dashboard results together and store them for readers.
 
-Readers then scan small stored tables instead of the facts. Run it on demand or
-after each loaded batch (the streaming frame job can call it per micro-batch).
+Readers scan small stored tables instead of the facts. A refresh writes all results to a
+new folder and then publishes a summary that names it, so readers never see old and new
+results mixed, and keep the old ones if a refresh fails. It runs on demand, after a load
+(the streaming frame job can call it per micro-batch), or when a reader finds the results
+too old.
 """
 
 from __future__ import annotations
 
+import time
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadcount.plans import reports
-from roadcount.plans.warehouse import write_table_atomically
+from roadcount.plans.loading import run_drain
+from roadcount.plans.warehouse import last_version, publish_version, version_path
 from roadcount.session import new_run_folder
 from roadcount.sources.tables import SourceTables
 
@@ -29,18 +35,61 @@ def dashboard_results(flow_facts, image_registry, camera_registry, vehicle_types
     }
 
 
-def refresh(results: dict[str, DataFrame], root: str) -> DataFrame:
-    """Write every result under ``root/<name>`` and return (report, rows, path)."""
-    spark = next(iter(results.values())).sparkSession
-    counts = []
-    for name, df in results.items():
-        path = f"{root.rstrip('/')}/{name}"
-        write_table_atomically(df, path)
-        counts.append(spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("report"), "rows", F.lit(path).alias("path")))
-    return reduce(DataFrame.unionByName, counts)
+# The column of each result that adds up to its total; the directory has none.
+TOTALS = {
+    "kpi_overview": "total_vehicles",
+    "vehicle_summary": "total_count",
+    "congestion_by_camera": "frame_count",
+    "traffic_time_series": "total_vehicles",
+    "frame_catalog": "total_vehicles",
+}
+
+
+class StoredReports:
+    """The dashboard results under one folder. ``compute`` gives them from the present
+    state of the tables."""
+
+    def __init__(self, spark: SparkSession, root: str, compute: Callable[[], dict[str, DataFrame]]):
+        self.spark, self.root, self.compute = spark, root.rstrip("/"), compute
+
+    def refresh(self) -> DataFrame:
+        """Recompute and publish all results: (report, rows, total, path, refreshed_at)."""
+        now = time.time()
+        folder = f"{self.root}/results/{int(now * 1000)}"
+        rows = []
+        for name, df in self.compute().items():
+            path = f"{folder}/{name}"
+            df.write.parquet(path)
+            total = F.coalesce(F.sum(TOTALS[name]), F.lit(0)) if name in TOTALS else F.lit(None)
+            stored = self.spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows"), total.cast("bigint").alias("total"))
+            rows.append(stored.select(F.lit(name).alias("report"), "rows", "total", F.lit(path).alias("path"), F.lit(now).alias("refreshed_at")))
+        publish_version(reduce(DataFrame.unionByName, rows).coalesce(1), f"{self.root}/published")
+        return self.summary()
+
+    def summary(self) -> DataFrame | None:
+        """What is published now, or None before the first refresh."""
+        last = last_version(self.spark, f"{self.root}/published")
+        return None if last is None else self.spark.read.parquet(version_path(f"{self.root}/published", last))
+
+    def read(self, max_age_seconds: float = 10) -> dict[str, DataFrame]:
+        """All six results of one refresh, recomputed first if they are older than that."""
+        summary = self.summary()
+        if summary is None or time.time() - summary.first()["refreshed_at"] > max_age_seconds:
+            summary = self.refresh()
+        return {r["report"]: self.spark.read.parquet(r["path"]) for r in summary.collect()}
 
 
 def refresh_reports(spark: SparkSession, source: str) -> DataFrame:
+    """Store the dashboard results of a source folder: (report, rows, path)."""
+    t = SourceTables(spark, source)
+    compute = lambda: dashboard_results(t.flow_facts, t.image_registry, t.camera_registry, t.vehicle_types)
+    return StoredReports(spark, new_run_folder(spark, "dashboard"), compute).refresh().select("report", "rows", "path")
+
+
+def refresh_reports_after_load(spark: SparkSession, source: str) -> DataFrame:
+    """Load the pending frames, then store the dashboard results of the warehouse as it is
+    afterwards: (report, rows, total)."""
     t = SourceTables(spark, source)
-    results = dashboard_results(t.flow_facts, t.image_registry, t.camera_registry, t.vehicle_types)
-    return refresh(results, new_run_folder(spark, "dashboard"))
+    wh, _ = run_drain(spark, source, "refresh_reports_after_load")
+    compute = lambda: dashboard_results(wh.facts(), wh.images(), t.camera_registry, t.vehicle_types)
+    return StoredReports(spark, wh.path("dashboard"), compute).refresh().select("report", "rows", "total")

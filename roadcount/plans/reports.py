@@ -3,7 +3,7 @@
 Facts are read as stored (repeated loads included) unless a report says otherwise;
 dimensions are always resolved to their latest row per key before any join, so
 repeated inserts never multiply sums. Facts are aggregated before they meet a
-dimension, and dimensions join behind a size check.
+dimension, and meet it with as few rows as possible.
 """
 
 from __future__ import annotations
@@ -14,12 +14,9 @@ from pyspark.sql import functions as F
 from roadcount.functions.formatting import display_time, percent_text, round_half_even
 from roadcount.functions.objects import uri_bucket, uri_key
 from roadcount.operators.dimensions import (
-    KEY_LIST_MAX_ROWS,
     current_cameras,
     current_images,
     current_vehicle_types,
-    fits_broadcast,
-    join_small,
 )
 from roadcount.operators.ranking import distributed_rank, small_rank
 from roadcount.sources.tables import SourceTables
@@ -111,8 +108,8 @@ def vehicle_summary_of(flow_facts: DataFrame, camera_registry: DataFrame, vehicl
         F.sum("count").alias("_sum"), F.count(F.lit(1)).alias("_rows")
     )
     cams = current_cameras(camera_registry).select("camera_id", "location")
-    with_cam = join_small(per_type, cams, "camera_id", bound=camera_registry)
-    joined = join_small(with_cam, current_vehicle_types(vehicle_types), "vehicle_type_id", bound=vehicle_types)
+    with_cam = per_type.join(cams, "camera_id")
+    joined = with_cam.join(current_vehicle_types(vehicle_types), "vehicle_type_id")
     return joined.groupBy("camera_id", "location", "vehicle_type_name").agg(
         F.sum("_sum").cast("bigint").alias("total_count"),
         (F.sum("_sum") / F.sum("_rows")).cast("double").alias("avg_count"),
@@ -134,7 +131,7 @@ def vehicle_summary_report_of(flow_facts: DataFrame, camera_registry: DataFrame,
         "total_count",
         round_half_even(F.col("avg_count"), 2).alias("avg_count_per_frame"),
     )
-    return small_rank(s, [F.col("camera_id"), F.col("total_count").desc(), F.col("vehicle_type_name")])
+    return distributed_rank(s, [F.col("camera_id"), F.col("total_count").desc(), F.col("vehicle_type_name")])
 
 
 def vehicle_summary_report(spark: SparkSession, source: str) -> DataFrame:
@@ -182,7 +179,7 @@ def congestion_share_of(flow_facts: DataFrame) -> DataFrame:
     denominator = F.sum("total_frames").over(Window.partitionBy("camera_id"))
     share = round_half_even(F.lit(100.0) * F.col("total_frames") / denominator, 2)
     out = by_level.select("camera_id", "congestion_level", "total_frames", percent_text(share).alias("percentage"))
-    return small_rank(out, [F.col("camera_id"), F.col("total_frames").desc(), F.col("congestion_level")])
+    return distributed_rank(out, [F.col("camera_id"), F.col("total_frames").desc(), F.col("congestion_level")])
 
 
 def congestion_share(spark: SparkSession, source: str) -> DataFrame:
@@ -211,7 +208,7 @@ def traffic_time_series_of(flow_facts: DataFrame, camera_registry: DataFrame, ca
         F.sum("count").alias("_vehicles"), F.sum("inference_time_ms").alias("_ms"), F.count(F.lit(1)).alias("_rows")
     )
     cams = current_cameras(camera_registry).select("camera_id", "location")
-    return join_small(per_second, cams, "camera_id", bound=camera_registry).select(
+    return per_second.join(cams, "camera_id").select(
         "timestamp",
         "camera_id",
         "location",
@@ -235,7 +232,7 @@ def frame_catalog_rows(image_registry: DataFrame, flow_facts: DataFrame, camera_
         F.sum("count").cast("bigint").alias("total_vehicles")
     )
     cams = current_cameras(camera_registry).select("camera_id", "location")
-    with_cam = join_small(per_frame, cams, "camera_id", bound=camera_registry)
+    with_cam = per_frame.join(cams, "camera_id")
     images = current_images(image_registry).select("image_id", "filename", "s3_uri", "file_size_bytes", "uploaded_at")
     return images.join(with_cam, "image_id").select(
         "image_id",
@@ -261,6 +258,11 @@ def frame_catalog(spark: SparkSession, source: str, camera: str | None = None) -
     return frame_catalog_of(t.image_registry, t.flow_facts, t.camera_registry, camera)
 
 
+def frame_catalog_for_camera(spark: SparkSession, source: str, camera: str | None = "CAM-TX-001") -> DataFrame:
+    """The catalog of one camera for the image viewer; null selects all cameras."""
+    return frame_catalog(spark, source, camera)
+
+
 def frame_labels_of(image_registry, flow_facts, camera_registry) -> DataFrame:
     """One display label per catalog row."""
     rows = frame_catalog_rows(image_registry, flow_facts, camera_registry)
@@ -307,7 +309,7 @@ def latest_flow_records_of(flow_facts: DataFrame, vehicle_types: DataFrame, n: i
         F.col("vehicle_type_id"),
         F.col("load_batch").desc(),
     ]
-    joined = join_small(flow_facts, current_vehicle_types(vehicle_types), "vehicle_type_id", bound=vehicle_types)
+    joined = flow_facts.join(current_vehicle_types(vehicle_types), "vehicle_type_id")
     top = joined.orderBy(*order).limit(n)
     return small_rank(top, order).select(
         "rank", "timestamp", "camera_id", "vehicle_type_name", "count", "congestion_level", "inference_time_ms"
@@ -332,7 +334,7 @@ def frame_breakdown_of(flow_facts: DataFrame, vehicle_types: DataFrame, image: s
         selected = flow_facts.join(F.broadcast(newest_fact_image(flow_facts)), "image_id")
     else:
         selected = flow_facts.where(F.col("image_id") == F.lit(image))
-    joined = join_small(selected, current_vehicle_types(vehicle_types), "vehicle_type_id", bound=vehicle_types)
+    joined = selected.join(current_vehicle_types(vehicle_types), "vehicle_type_id")
     ranked = small_rank(joined, [F.col("count").desc(), F.col("vehicle_type_id"), F.col("load_batch").desc()])
     return ranked.select("rank", "vehicle_type_name", "count")
 
@@ -345,8 +347,8 @@ def frame_breakdown(spark: SparkSession, source: str, image: str | None = None)
 def enriched_flow_of(flow_facts: DataFrame, camera_registry: DataFrame, vehicle_types: DataFrame) -> DataFrame:
     """Every fact row of a current camera and type, with location and type name."""
     cams = current_cameras(camera_registry).select("camera_id", "location")
-    with_cam = join_small(flow_facts, cams, "camera_id", bound=camera_registry)
-    joined = join_small(with_cam, current_vehicle_types(vehicle_types), "vehicle_type_id", bound=vehicle_types)
+    with_cam = flow_facts.join(cams, "camera_id")
+    joined = with_cam.join(current_vehicle_types(vehicle_types), "vehicle_type_id")
     return joined.select(
         "event_id",
         "timestamp",
@@ -371,24 +373,11 @@ def enriched_flow(spark: SparkSession, source: str) -> DataFrame:
 
 
 def fetch_frames_by_uri_of(image_registry: DataFrame, frame_objects: DataFrame) -> DataFrame:
-    """Each current image's stored bytes, resolved from its ``s3://bucket/key`` URI.
-
-    When the wanted keys fit a broadcast, the object table is filtered against them
-    in place, so image bytes never cross a shuffle; otherwise a shuffle join.
-    """
+    """Each current image's stored bytes, resolved from its ``s3://bucket/key`` URI."""
     images = current_images(image_registry).select(
         "image_id", uri_bucket(F.col("s3_uri")).alias("bucket"), uri_key(F.col("s3_uri")).alias("s3_key")
     )
-    objects = frame_objects.select("bucket", "s3_key", "content")
-    wanted = images.where(F.col("bucket").isNotNull())
-    if fits_broadcast(wanted, KEY_LIST_MAX_ROWS):
-        found = objects.join(F.broadcast(wanted), ["bucket", "s3_key"]).select("image_id", "bucket", "s3_key", "content")
-        missing = images.join(found.select("image_id"), "image_id", "left_anti").select(
-            "image_id", "bucket", "s3_key", F.lit(None).cast("binary").alias("content")
-        )
-        rows = found.unionByName(missing)
-    else:
-        rows = images.join(objects, ["bucket", "s3_key"], "left").select("image_id", "bucket", "s3_key", "content")
+    rows = images.join(frame_objects.select("bucket", "s3_key", "content"), ["bucket", "s3_key"], "left")
     return rows.select("image_id", "bucket", "s3_key", "content", F.col("content").isNotNull().alias("found"))
 
 

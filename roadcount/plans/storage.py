@@ -15,6 +15,8 @@ def write_table(df: DataFrame, path: str, partition_by: str | None = None, parti
     parts = []
     if partition_date_of:
         writer_df = writer_df.withColumn("event_date", F.to_date(F.col(partition_date_of)))
+        # rows of a date together, so that each date gets few files
+        writer_df = writer_df.repartitionByRange("event_date", partition_date_of)
         parts = ["event_date"]
     elif partition_by:
         parts = [partition_by]

@@ -5,20 +5,23 @@ Layout under a warehouse root:
     facts/event_date=D/batch_id=N/   fact rows (five per frame) with load_batch and
                                      count_source; batch_id is the writing run
     images/batch_id=N/               image dimension rows as inserted
-    cameras/                         camera dimension, latest row per camera
-    vehicles/                        vehicle type dimension, latest row per type
+    cameras/version=V/               camera dimension, latest row per camera
+    vehicles/version=V/              vehicle type dimension, latest row per type;
+                                     readers take the last complete version
+    detections/batch_id=N/           detector runs made while loading
     rejects/batch_id=N/              quarantined queue deliveries with a reason
     event_index/id_bucket=K/         event ids with the batch that stored them,
                                      bucketed by a hash of the id, appended per
                                      batch (batch 0: the external facts)
+    attempts/batch_id=N/             one row per batch that began to write
     commits/batch_id=N/              one row per finished batch: the last delivery
                                      it consumed
 
 A frame batch N writes its rows with load_batch = batch_id = N: images, then facts,
-then its commit. Every write replaces only the partitions of its own batch_id
-(dynamic partition overwrite), so redoing a batch that failed half-way replaces
-its partial output instead of adding to it. A batch number is derived from the
-commits, never from partial output. Fact and image tables that already exist
+then its commit. Readers see the rows of committed batches only. A job that starts again
+after a crash takes a new number, above all that ever began, so partial output stays
+invisible however the work is cut next time. A stream redoes a micro-batch under its own
+number, with the same rows, and each write replaces that batch's partitions. Fact and image tables that already exist
 elsewhere are registered as external parts and read in place (never copied); their
 rows keep their own load_batch values and count as batch 0.
 
@@ -43,7 +46,6 @@ from pyspark.sql import types as T
 
 from roadcount import schemas
 from roadcount.operators.dimensions import keep_latest
-from roadcount.session import checkpointed
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -72,25 +74,43 @@ class Warehouse:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(self.path(table))
 
+    def read_committed(self, table: str, schema) -> DataFrame:
+        """The rows that finished batches wrote, and those indexed from external facts."""
+        done = self.commits().select("batch_id").union(self.spark.range(EXTERNAL_BATCH, EXTERNAL_BATCH + 1))
+        return self.read(table, schema).join(done, "batch_id", "left_semi")
+
+    def dimension(self, table: str, schema) -> DataFrame:
+        """The last complete version of a dimension."""
+        last = last_version(self.spark, self.path(table))
+        if last is None:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(version_path(self.path(table), last))
+
     # --- tables ---------------------------------------------------------------------
 
     def facts(self) -> DataFrame:
         """All stored fact rows with their load_batch and count_source (null for
         rows of the external part)."""
-        own = self.read("facts", FACTS_STORED).drop("event_date", "batch_id")
+        own = self.read_committed("facts", FACTS_STORED).drop("event_date", "batch_id")
         if self.external_facts is None:
             return own
         ext = self.external_facts.select(*schemas.STORED_FACT_COLUMNS).withColumn("count_source", F.lit(None).cast("string"))
         return ext.unionByName(own)
 
     def images(self) -> DataFrame:
-        own = self.read("images", IMAGES_STORED).drop("batch_id")
+        own = self.read_committed("images", IMAGES_STORED).drop("batch_id")
         if self.external_images is None:
             return own
         return self.external_images.select(*[f.name for f in schemas.WAREHOUSE_IMAGES.fields]).unionByName(own)
 
     def rejects(self) -> DataFrame:
-        return self.read("rejects", REJECTS_STORED)
+        return self.read_committed("rejects", REJECTS_STORED)
+
+    def detections(self, batch_id: int | None = None) -> DataFrame:
+        """Detector runs that finished loads stored, or those of one batch."""
+        if batch_id is None:
+            return self.read_committed("detections", DETECTIONS)
+        return self.read("detections", DETECTIONS).where(F.col("batch_id") == batch_id)
 
     def commits(self) -> DataFrame:
         return self.read("commits", COMMITS)
@@ -101,15 +121,13 @@ class Warehouse:
         return (row["b"], row["d"])
 
     def next_batch(self) -> int:
-        """Number of the next frame batch: above every committed batch and every
-        load_batch of the external facts."""
-        committed, _ = self.last_commit()
-        if committed is not None:
-            return int(committed) + 1
-        if self.external_facts is None:
-            return 1
-        row = self.external_facts.agg(F.max("load_batch").alias("b")).first()
-        return (int(row["b"]) if row["b"] is not None else 0) + 1
+        """Number of the next frame batch: above every batch that ever began and every
+        load_batch of the external facts and images."""
+        begun = self.read("attempts", "batch_id long, began_at timestamp_ntz").agg(F.max("batch_id").alias("b")).first()["b"]
+        if begun is not None:
+            return int(begun) + 1
+        external = [t.agg(F.max("load_batch").alias("b")).first()["b"] for t in (self.external_facts, self.external_images) if t is not None]
+        return max([0, *(int(b) for b in external if b is not None)]) + 1
 
     # --- writes ---------------------------------------------------------------------
 
@@ -122,6 +140,11 @@ class Warehouse:
             .parquet(self.path(table))
         )
 
+    def write_attempt(self, batch_id: int) -> None:
+        """Note that ``batch_id`` begins to write, so that no other run takes its number."""
+        row = self.spark.createDataFrame([(batch_id,)], "batch_id long")
+        self.write_partitions(row.withColumn("began_at", F.current_timestamp().cast("timestamp_ntz")), "attempts", ["batch_id"])
+
     def write_facts(self, facts: DataFrame, batch_id: int) -> None:
         rows = facts.withColumns({"event_date": F.to_date(F.col("timestamp")), "batch_id": F.lit(batch_id).cast("bigint")})
         n = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
@@ -134,6 +157,9 @@ class Warehouse:
         rows = images.withColumn("batch_id", F.lit(batch_id).cast("bigint")).select(*IMAGES_STORED.fieldNames())
         self.write_partitions(rows.repartition(max(1, int(self.spark.conf.get("spark.sql.shuffle.partitions")) // 4)), "images", ["batch_id"])
 
+    def write_detections(self, runs: DataFrame, batch_id: int) -> None:
+        self.write_partitions(runs.withColumn("batch_id", F.lit(batch_id).cast("bigint")), "detections", ["batch_id"])
+
     def write_rejects(self, rejects: DataFrame, batch_id: int) -> None:
         rows = rejects.withColumn("batch_id", F.lit(batch_id).cast("bigint")).select(*REJECTS_STORED.fieldNames())
         self.write_partitions(rows, "rejects", ["batch_id"])
@@ -152,15 +178,22 @@ class Warehouse:
             .parquet(self.path("event_index"))
         )
 
-    def event_index(self, before_batch: int) -> DataFrame:
-        """(event_id, id_bucket) of events stored by batches before ``before_batch``,
-        external facts included (indexed on first use)."""
-        if self.external_facts is not None and not path_exists(self.spark, self.path("event_index_external_done")):
+    def external_is_indexed(self) -> bool:
+        return self.external_facts is None or self.exists("event_index_external_done")
+
+    def index_external(self) -> None:
+        """Index the external facts, once. It pays for loads of many small batches; a
+        single one looks its events up in the facts themselves."""
+        if not self.external_is_indexed():
             self.write_index(self.external_facts.select("event_id"), EXTERNAL_BATCH)
             self.spark.createDataFrame([(EXTERNAL_BATCH,)], "batch_id long").write.mode("overwrite").parquet(
                 self.path("event_index_external_done")
             )
-        index = self.read("event_index", INDEX_STORED)
+
+    def event_index(self, before_batch: int) -> DataFrame:
+        """(event_id, id_bucket) of events stored by batches before ``before_batch``;
+        those of the external facts once ``index_external`` ran."""
+        index = self.read_committed("event_index", INDEX_STORED)
         return index.where(F.col("batch_id") < before_batch).select("event_id", "id_bucket")
 
     def write_commit(self, batch_id: int, last_delivery_id: int | None) -> None:
@@ -176,20 +209,20 @@ class Warehouse:
         empties = {
             "facts": (FACTS_STORED, ["event_date", "batch_id"]),
             "images": (IMAGES_STORED, ["batch_id"]),
-            "cameras": (schemas.DIM_CAMERAS, []),
-            "vehicles": (schemas.DIM_VEHICLES, []),
         }
         for table, (schema, parts) in empties.items():
             if not self.exists(table):
-                writer = self.spark.createDataFrame([], schema).write.mode("errorifexists")
-                if parts:
-                    writer = writer.partitionBy(*parts)
-                writer.parquet(self.path(table))
+                self.spark.createDataFrame([], schema).write.mode("errorifexists").partitionBy(*parts).parquet(self.path(table))
+                created.append(table)
+        for table, schema in {"cameras": schemas.DIM_CAMERAS, "vehicles": schemas.DIM_VEHICLES}.items():
+            if last_version(self.spark, self.path(table)) is None:
+                publish_version(self.spark.createDataFrame([], schema), self.path(table))
                 created.append(table)
         return created
 
 
 COMMITS = "batch_id long, last_delivery_id long, committed_at timestamp_ntz"
+DETECTIONS = "image_id string, class_ids array<int>, error string, elapsed_ms bigint, run_at timestamp_ntz, batch_id long"
 EXTERNAL_BATCH = 0
 INDEX_BUCKETS = 64
 INDEX_STORED = T.StructType(
@@ -209,29 +242,39 @@ IMAGES_STORED = T.StructType(list(schemas.WAREHOUSE_IMAGES.fields) + [T.StructFi
 REJECTS_STORED = T.StructType(list(schemas.REJECTS.fields) + [T.StructField("batch_id", T.LongType())])
 
 
-def write_table_atomically(df: DataFrame, path: str) -> None:
-    """Overwrite the table at ``path`` with ``df``; readers see the old or the new
-    files, as Spark commits the output at job end."""
-    df.write.mode("overwrite").parquet(path)
+def version_path(path: str, version: int) -> str:
+    return f"{path}/version={version}"
+
+
+def last_version(spark: SparkSession, path: str) -> int | None:
+    """The newest version under ``path`` whose write came to its end, if any."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [s.getPath().getName() for s in fs.listStatus(root)] if fs.exists(root) else []
+    versions = sorted((int(n.partition("=")[2]) for n in names if n.startswith("version=")), reverse=True)
+    return next((v for v in versions if fs.exists(jvm.org.apache.hadoop.fs.Path(version_path(path, v), "_SUCCESS"))), None)
+
+
+def publish_version(df: DataFrame, path: str) -> None:
+    """Write ``df`` as a new version beside the old ones. Readers switch to it when it is
+    complete; a write that fails leaves them the last one."""
+    df.write.mode("overwrite").parquet(version_path(path, (last_version(df.sparkSession, path) or 0) + 1))
 
 
 def seed_vehicle_types(wh: Warehouse, vehicle_types: DataFrame) -> DataFrame:
     """Merge vehicle type rows into the dimension (latest load_batch per type wins)
-    and rewrite it; seeding the same rows again gives the same dimension."""
-    existing = wh.read("vehicles", schemas.DIM_VEHICLES)
+    and publish it; seeding the same rows again gives the same dimension."""
+    existing = wh.dimension("vehicles", schemas.DIM_VEHICLES)
     merged = keep_latest(existing.unionByName(vehicle_types.select(*[f.name for f in schemas.DIM_VEHICLES.fields])), "vehicle_type_id")
-    # the dimension is read and rewritten: cut the lineage to the old files first
-    rows = checkpointed(merged)
-    rows.write.mode("overwrite").parquet(wh.path("vehicles"))
-    return wh.read("vehicles", schemas.DIM_VEHICLES)
+    publish_version(merged, wh.path("vehicles"))
+    return wh.dimension("vehicles", schemas.DIM_VEHICLES)
 
 
 def upsert_cameras(wh: Warehouse, camera_rows: DataFrame) -> DataFrame:
     """Apply camera rows to the dimension: the row with the greatest load_batch per
     camera_id replaces the whole earlier row, nulls included."""
-    existing = wh.read("cameras", schemas.DIM_CAMERAS)
+    existing = wh.dimension("cameras", schemas.DIM_CAMERAS)
     merged = keep_latest(existing.unionByName(camera_rows.select(*[f.name for f in schemas.DIM_CAMERAS.fields])), "camera_id")
-    # the dimension is read and rewritten: cut the lineage to the old files first
-    rows = checkpointed(merged)
-    rows.write.mode("overwrite").parquet(wh.path("cameras"))
-    return wh.read("cameras", schemas.DIM_CAMERAS)
+    publish_version(merged, wh.path("cameras"))
+    return wh.dimension("cameras", schemas.DIM_CAMERAS)

@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 
 from roadcount.functions.timeparse import truncate_to_hour
 from roadcount.operators import measure
-from roadcount.operators.dimensions import fits_broadcast
 from roadcount.plans.warehouse import id_bucket, path_exists
 from roadcount.session import checkpointed, new_run_folder
 from roadcount.sources import queue
@@ -170,8 +169,7 @@ def start_measured_aggregate(
         # probe the growing seen-events table with this micro-batch's ids, reading
         # only the id buckets they fall in (at most the bucket count)
         touched = [r["b"] for r in ids.select(id_bucket(F.col("event_id")).alias("b")).distinct().collect()]
-        probe = F.broadcast(ids) if fits_broadcast(ids) else ids
-        seen = table.seen(epoch_id, touched).join(probe, "event_id", "left_semi")
+        seen = table.seen(epoch_id, touched).join(ids, "event_id", "left_semi")
         fresh = items.join(seen, "event_id", "left_anti").persist(StorageLevel.MEMORY_AND_DISK)
         frames = measure.measure_frames(fresh, frame_objects, detector_outputs, camera_rules)
         table.record(epoch_id, fresh, aggregate(frames), schema)

@@ -90,7 +90,14 @@ def test_time_series_catalog_and_levels(tables):
         ("23:30", 0, 5.0),
     ]
     catalog = reports.frame_catalog_of(images, facts, cameras).collect()
-    assert len(catalog) == 5 and "img-e6" not in {r["image_id"] for r in catalog}
+    columns = ("rank", "image_id", "filename", "file_size_bytes", "camera_id", "location", "congestion_level", "total_vehicles")
+    assert sorted(tuple(r[c] for c in columns) for r in catalog) == [
+        (1, "img-e5", "e5.jpg", 100, "CAM-HN-002", "Lang Ha", "Low", 0),
+        (2, "img-e4", "e4.jpg", 100, "CAM-HN-002", "Lang Ha", "Low", 14),
+        (3, "img-e2", "e2.jpg", 100, "CAM-HN-001", "Kim Ma", "Medium", 44),
+        (4, "img-e3", "e3.jpg", 100, "CAM-HN-001", "Kim Ma", "Medium", 15),
+        (5, "img-e1", "e1.jpg", 100, "CAM-HN-001", "Kim Ma", "High", 45),
+    ]
     overall = {r["congestion_level"]: r["frame_count"] for r in reports.congestion_overall_of(facts).collect()}
     assert overall == {"High": 1, "Medium": 3, "Low": 2}
     mix = {r["vehicle_type_name"]: r["total_count"] for r in reports.vehicle_mix_of(facts, cameras, types).collect()}
@@ -108,6 +115,29 @@ def test_share_and_latest_rows(tables):
         ("CAM-UNKNOWN", "Medium"): "100%",
     }
     latest = reports.latest_flow_records_of(facts, types).orderBy("rank").collect()
-    assert [r["timestamp"].strftime("%H:%M") for r in latest] == ["23:30"] * 5 + ["23:00"] * 5
+    names = ["Car", "Motorcycle", "Bus", "Truck", "Pedestrian"]
+    assert [(r["timestamp"].strftime("%H:%M"), r["vehicle_type_name"], r["count"], r["inference_time_ms"]) for r in latest] == [
+        *(("23:30", name, 0, 5) for name in names),
+        *(("23:00", name, n, 60) for name, n in zip(names, (4, 9, 0, 1, 0))),
+    ]
     one_camera = {r["congestion_level"]: r["frame_count"] for r in reports.congestion_overall_of(facts, "CAM-HN-001").collect()}
     assert one_camera == {"High": 1, "Medium": 2}
+
+
+def test_camera_filter_of_each_report(tables):
+    facts, cameras, types, images = tables
+    one = "CAM-HN-002"
+    for made in (
+        reports.vehicle_summary_of(facts, cameras, types, one),
+        reports.congestion_by_camera_of(facts, one),
+        reports.traffic_time_series_of(facts, cameras, one),
+        reports.frame_catalog_of(images, facts, cameras, one),
+    ):
+        assert {r["camera_id"] for r in made.collect()} == {one}
+    assert {r["vehicle_type_name"]: r["total_count"] for r in reports.vehicle_mix_of(facts, cameras, types, one).collect()}["Motorcycle"] == 9
+    assert reports.frame_catalog_of(images, facts, cameras, "cam-hn-002").count() == 0
+
+
+def test_display_headings(tables):
+    directory = reports.with_display_labels(reports.camera_directory_of(tables[1]), reports.CAMERA_TABLE_LABELS)
+    assert directory.columns == list(reports.CAMERA_TABLE_LABELS.values())

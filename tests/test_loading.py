@@ -90,7 +90,7 @@ def test_stream_survives_a_crash_between_writes(spark, tmp_path, small_dir):
     crashed = []
 
     def crash_once(batch):
-        if batch == wh.next_batch() and not crashed and batch > 0:
+        if not crashed:
             crashed.append(batch)
             raise RuntimeError("made-up crash after the image write")
 
