@@ -2,15 +2,14 @@
 
 The fact table holds five rows per frame and load; a frame loaded again by a later
 run has rows under a greater load_batch. These operators keep only each event's
-latest load: the latest batch per event is a partial aggregate joined back on
-event_id, so the facts cross one shuffle (and a skewed event can be split by
-adaptive execution, which a window over event_id could not); the duplicate
-removal and the per-frame aggregation reuse that partitioning.
+latest load, found by a window over the event's few rows: the facts are read once and
+cross one shuffle, and the duplicate removal and the per-frame aggregation reuse its
+partitioning.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadcount.functions.grading import congestion_level
@@ -20,18 +19,8 @@ from roadcount.schemas import STORED_FACT_COLUMNS
 def current_facts(flow_facts: DataFrame) -> DataFrame:
     """Each event's rows from its greatest load_batch, identical rows collapsed."""
     facts = flow_facts.select(*STORED_FACT_COLUMNS)
-    latest = facts.groupBy("event_id").agg(F.max("load_batch").alias("_latest"))
-    # a merge join keeps the facts partitioned by event_id for the steps after it;
-    # broadcasting the (one row per event) side would save nothing here
-    # ">=" (equal to "==" against the maximum) keeps load_batch out of the join
-    # keys, so the join, the duplicate removal and later per-event aggregations
-    # all share one hash partitioning by event_id
-    return (
-        facts.join(latest.hint("shuffle_merge"), "event_id")
-        .where(F.col("load_batch") >= F.col("_latest"))
-        .drop("_latest")
-        .dropDuplicates()
-    )
+    latest = F.max("load_batch").over(Window.partitionBy("event_id"))
+    return facts.withColumn("_latest", latest).where(F.col("load_batch") == F.col("_latest")).drop("_latest").dropDuplicates()
 
 
 def current_frames(flow_facts: DataFrame) -> DataFrame:

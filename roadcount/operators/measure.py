@@ -61,6 +61,13 @@ def stored_object_keys(frame_objects: DataFrame) -> DataFrame:
     return frame_objects.select("bucket", "s3_key").distinct().withColumn("has_object", F.lit(True))
 
 
+def objects_of_batch(items: DataFrame, frame_objects: DataFrame) -> DataFrame:
+    """Stored objects within the range of the batch's keys. Keys begin with the upload
+    date, so files of other days are not read."""
+    keys = items.agg(F.min("s3_key").alias("least"), F.max("s3_key").alias("greatest")).first()
+    return frame_objects.where(F.col("s3_key").between(F.lit(keys["least"]), F.lit(keys["greatest"])))
+
+
 def with_day_part(items: DataFrame) -> DataFrame:
     """Adds the parsed capture time (``capture_local``, ``capture_utc``), ``hour``
     (wall clock of capture, noon when unparsed) and ``day_part``."""

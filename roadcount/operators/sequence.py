@@ -57,14 +57,12 @@ def with_last_marker(df: DataFrame, key: str, order: list[str], marker: Column,
     return joined.select(*df.columns, F.coalesce(F.col("_in"), F.col("_carry")).alias(name))
 
 
-def runs(df: DataFrame, key: str, order: list[str], flag: Column, bucket: Column, name: str = "run_start") -> DataFrame:
-    """Rows where ``flag`` holds, each tagged with ``name``: the order values of the
-    first row of its maximal run of consecutive flagged rows of the key."""
-    flagged = df.withColumn("_flag", flag)
-    prev = with_previous(flagged, key, order, ["_flag"], bucket)
-    start = F.col("_flag") & ~F.coalesce(F.col("prev__flag"), F.lit(False))
-    marked = with_last_marker(prev, key, order, F.when(start, F.struct(*order)), bucket, name)
-    return marked.where(F.col("_flag")).drop("_flag", "prev__flag")
+def runs(df: DataFrame, key: str, order: list[str], flag: Column, bucket: Column, name: str = "run") -> DataFrame:
+    """Rows where ``flag`` holds, each tagged with ``name``, which is the same within a
+    maximal run of consecutive flagged rows of the key and differs between its runs: the
+    order values of the last row before the run, null if there is none."""
+    broken_by = F.when(~F.coalesce(flag, F.lit(False)), F.struct(*order))
+    return with_last_marker(df, key, order, broken_by, bucket, name).where(flag)
 
 
 def sessions(df: DataFrame, key: str, ts: str, tiebreak: str, gap_seconds: int, bucket: Column, name: str = "session_start") -> DataFrame:

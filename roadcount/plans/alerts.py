@@ -37,14 +37,10 @@ def silent_cameras(spark: SparkSession, source: str, threshold_hours: float = 6.
 
 def _run_report(frames: DataFrame, flag, min_frames: int, with_vehicles: bool) -> DataFrame:
     members = runs(frames, "camera_id", ORDER, flag, hour_bucket())
-    aggs = [F.max("timestamp").alias("run_end"), F.count(F.lit(1)).cast("bigint").alias("frames")]
+    aggs = [F.min("timestamp").alias("run_start"), F.max("timestamp").alias("run_end"), F.count(F.lit(1)).cast("bigint").alias("frames")]
     if with_vehicles:
         aggs.append(F.sum("total").cast("bigint").alias("vehicles"))
-    grouped = members.groupBy("camera_id", "run_start").agg(*aggs)
-    # run_start holds the order values of the run's first frame; report its time
-    rest = [c for c in grouped.columns if c not in ("camera_id", "run_start")]
-    out = grouped.select("camera_id", F.col("run_start.timestamp").alias("run_start"), *rest)
-    return out.where(F.col("frames") >= min_frames)
+    return members.groupBy("camera_id", "run").agg(*aggs).drop("run").where(F.col("frames") >= min_frames)
 
 
 def stuck_zero_cameras_of(flow_facts: DataFrame, min_frames: int = 3) -> DataFrame:

@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from roadcount import schemas
 from roadcount.operators import measure
 from roadcount.operators.detect import Detector, detect_objects, frames_to_detect
-from roadcount.plans.storage import stored_copy
 from roadcount.plans.warehouse import Warehouse, id_bucket, seed_vehicle_types, upsert_cameras
 from roadcount.session import new_run_folder
 from roadcount.sources import queue
@@ -83,9 +82,7 @@ def load_deliveries(
     wh.write_rejects(queue.rejected_of(classified), load_batch)
     items = new_work_items(wh, classified, load_batch).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        # keys begin with the upload date, so their range prunes the files of other days
-        keys = items.agg(F.min("s3_key").alias("least"), F.max("s3_key").alias("greatest")).first()
-        own_objects = frame_objects.where(F.col("s3_key").between(F.lit(keys["least"]), F.lit(keys["greatest"])))
+        own_objects = measure.objects_of_batch(items, frame_objects)
         if detector_factory is not None:
             known = detector_outputs.select(*DETECTOR_COLUMNS).unionByName(wh.detections().select(*DETECTOR_COLUMNS))
             pending = items.join(known.select("image_id"), "image_id", "left_anti")
@@ -187,11 +184,10 @@ def load_image_dimension(spark: SparkSession, source: str) -> DataFrame:
 
 
 def load_fact_flow(spark: SparkSession, source: str) -> DataFrame:
-    """The fact table after merging one run: stored rows unchanged plus the run's
-    rows, written as one table partitioned by date and read back."""
+    """The fact table after one run: the stored rows, read where they are, and the
+    partitions that the run added."""
     wh, _ = run_drain(spark, source, "load_fact_flow")
-    merged = wh.facts().select(*schemas.STORED_FACT_COLUMNS, "count_source")
-    return stored_copy(merged, "merged_facts", partition_date_of="timestamp")
+    return wh.facts().select(*schemas.STORED_FACT_COLUMNS, "count_source")
 
 
 def init_warehouse(spark: SparkSession, source: str) -> DataFrame:

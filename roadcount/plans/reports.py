@@ -226,7 +226,7 @@ def frame_catalog_rows(image_registry: DataFrame, flow_facts: DataFrame, camera_
     """Catalog rows without rank: images joined to their facts' totals and camera.
 
     Facts are summed per (image, camera, level) before the joins; the image
-    dimension grows with the facts, so it is never broadcast unchecked.
+    dimension grows with the facts.
     """
     per_frame = _camera_filter(flow_facts, camera).groupBy("image_id", "camera_id", "congestion_level").agg(
         F.sum("count").cast("bigint").alias("total_vehicles")

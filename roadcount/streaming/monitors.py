@@ -171,7 +171,8 @@ def start_measured_aggregate(
         touched = [r["b"] for r in ids.select(id_bucket(F.col("event_id")).alias("b")).distinct().collect()]
         seen = table.seen(epoch_id, touched).join(ids, "event_id", "left_semi")
         fresh = items.join(seen, "event_id", "left_anti").persist(StorageLevel.MEMORY_AND_DISK)
-        frames = measure.measure_frames(fresh, frame_objects, detector_outputs, camera_rules)
+        own_objects = measure.objects_of_batch(fresh, frame_objects)
+        frames = measure.measure_frames(fresh, own_objects, detector_outputs, camera_rules)
         table.record(epoch_id, fresh, aggregate(frames), schema)
         fresh.unpersist()
         items.unpersist()

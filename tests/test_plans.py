@@ -2,7 +2,9 @@
 
 import re
 
+from roadcount.operators import measure
 from roadcount.plans import alerts, frames, reports
+from roadcount.sources.tables import SourceTables
 
 
 def _plan(df) -> str:
@@ -38,3 +40,10 @@ def test_camera_sequences_are_not_windowed_per_camera_alone(spark, small_dir):
 def test_queue_parse_is_not_repeated_in_filters(spark, small_dir):
     plan = _plan(frames.event_work_items(spark, small_dir))
     assert plan.count("try_parse_json") <= 1 or plan.count("parse_json") <= 2
+
+
+def test_a_batch_reads_only_objects_in_its_key_range(spark, small_dir):
+    t = SourceTables(spark, small_dir)
+    items = spark.createDataFrame([("uploads/2026/03/29/a",), ("uploads/2026/03/29/b",)], "s3_key string")
+    plan = measure.objects_of_batch(items, t.frame_objects)._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(s3_key,uploads/2026/03/29/a)" in plan and "LessThanOrEqual(s3_key,uploads/2026/03/29/b)" in plan

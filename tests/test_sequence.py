@@ -42,7 +42,10 @@ def test_previous_row(spark):
 def test_runs_cross_buckets(spark):
     rows, df = _frames(spark)
     members = runs(df, "camera_id", ORDER, F.col("total") == 0, hour_bucket()).collect()
-    got = {(r["camera_id"], r["event_id"]): r["run_start"]["event_id"] for r in members}
+    first = {}
+    for r in sorted(members, key=lambda r: (r["timestamp"], r["event_id"])):
+        first.setdefault((r["camera_id"], r["run"]), r["event_id"])
+    got = {(r["camera_id"], r["event_id"]): first[r["camera_id"], r["run"]] for r in members}
     expected = {}
     for cam, seq in _by_camera(rows).items():
         start = None
