@@ -31,7 +31,7 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document of smallest doc_id of each class of near duplicates. Of rows that
     repeat an id one stays; rows without an id all stay."""
-    copies = near_duplicate_classes(docs).where("doc_id != class_id").select("doc_id").distinct()
+    copies = near_duplicate_classes(docs).where("doc_id != class_id").select("doc_id").distinct().hint("merge")
     named = docs.where("doc_id is not null").join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id"])
     return named.unionByName(docs.where("doc_id is null")).select(*docs.columns)
 

@@ -167,12 +167,13 @@ def _candidates(sketches: DataFrame, folder: str) -> DataFrame:
 
 def _similar(pairs: DataFrame, documents: DataFrame, least: float, folder: str) -> DataFrame:
     """Those ``pairs`` whose exact similarity is ``least`` or more, with it."""
-    named = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    # merge joins throughout: the pairs grow with the corpus, so none of these sides is small
+    named = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct().hint("merge")
     found = documents.select("doc_id", "text").join(named, "doc_id", "left_semi")
     found.select("doc_id", _weighted_sets.asNondeterministic()(F.col("text")).alias("shingles")).write.parquet(f"{folder}/shingles")
     sets = documents.sparkSession.read.parquet(f"{folder}/shingles")
     a, b = (sets.select(F.col("doc_id").alias(name), F.col("shingles").alias(f"{name}_set")) for name in "ab")
-    scored = pairs.join(b, "b").join(a, "a").select("a", "b", _similarity.asNondeterministic()(F.col("a_set"), F.col("b_set")).alias("similarity"))
+    scored = pairs.join(b.hint("merge"), "b").join(a.hint("merge"), "a").select("a", "b", _similarity.asNondeterministic()(F.col("a_set"), F.col("b_set")).alias("similarity"))
     return scored.where(F.col("similarity") >= least)
 
 
@@ -210,6 +211,9 @@ def near_duplicate_classes(documents: DataFrame, least: float = SIMILAR) -> Data
     documents.mapInArrow(_sketches, "doc_id bigint, content binary, bands array<bigint>, sketch binary").write.parquet(f"{folder}/sketches")
     sketches = spark.read.parquet(f"{folder}/sketches")
     firsts = sketches.where("content is not null and doc_id is not null").groupBy("content").agg(F.min("doc_id").alias("first_id"))
+    # written, so that the joins below can split the many copies of one text over tasks
+    firsts.write.parquet(f"{folder}/firsts")
+    firsts = spark.read.parquet(f"{folder}/firsts").hint("merge")
     candidates = _candidates(sketches.join(firsts, "content").where("doc_id = first_id"), folder)
     classes = connected_classes(_similar(candidates, documents, least, folder)).withColumnRenamed("id", "first_id")
     members = sketches.select("doc_id", "content").join(firsts, "content", "left").withColumn("first_id", F.when(F.col("doc_id").isNotNull(), F.coalesce("first_id", "doc_id")))
