@@ -13,6 +13,7 @@ import random
 import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import takewhile
 
 import numpy as np
 import pyarrow as pa
@@ -65,7 +66,8 @@ def rule_spans(text: str) -> list[tuple[int, int, str]]:
 
 
 LONGEST_SPAN = 5  # tokens
-_TOKEN = re.compile(r"[A-Za-z0-9@._%+/-]*[0-9@][A-Za-z0-9@._%+/-]*")
+_TOKEN = re.compile(r"[A-Za-z0-9@._%+/-]+")
+_SIGN = re.compile("[0-9@]")
 _BETWEEN = re.compile(r"[ ()-]{1,2}")
 _NAMED = re.compile(r"(?i)(pass|pwd|secret|token|key|auth|credential)\w*\W*$")
 
@@ -74,6 +76,8 @@ def candidate_runs(text: str) -> Iterator[list[tuple[int, int]]]:
     """Runs of tokens with digits or an @ that stand close to each other."""
     run: list[tuple[int, int]] = []
     for m in _TOKEN.finditer(text):
+        if not _SIGN.search(m[0]):
+            continue
         start, end = m.start(), m.start() + len(m[0].rstrip("."))
         if run and not _BETWEEN.fullmatch(text, run[-1][1], start):
             yield run
@@ -231,7 +235,8 @@ def find_spans(text: str, model: SpanModel) -> list[dict]:
         for start, end, kind in model.best(text, run):
             while at < len(rules) and rules[at][1] <= start:
                 at += 1
-            if all(s[0] >= end or s[1] <= start for s in rules[at : at + 8]):
+            near = takewhile(lambda s: s[0] < end, (rules[i] for i in range(at, len(rules))))
+            if all(s[1] <= start for s in near):
                 found.append((start, end, kind, False))
     found.sort(key=lambda s: (s[0], KINDS.index(s[2])))
     return [{"kind": kind, "start": start, "end": end, "by_rule": by_rule} for start, end, kind, by_rule in found]

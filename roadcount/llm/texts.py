@@ -5,7 +5,6 @@ from __future__ import annotations
 
 import pickle
 from collections.abc import Callable, Iterator
-from functools import lru_cache
 from typing import Any
 
 import numpy as np
@@ -134,22 +133,31 @@ _BASE = 0x9E3779B97F4A7C15
 _BYTE_CODES = mix(np.arange(1, 257, dtype=np.uint64))
 
 
-@lru_cache(maxsize=1)
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    """The first ``size`` powers of an odd number modulo 2**64, and their inverses."""
-    with np.errstate(over="ignore"):
-        up, down = np.full(size, _BASE, np.uint64), np.full(size, pow(_BASE, -1, 1 << 64), np.uint64)
-        up[0] = down[0] = 1
-        return np.cumprod(up), np.cumprod(down)
+HASH_BYTES = 4 << 20
+_powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]  # of _BASE modulo 2**64, and their inverses
 
 
 def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each span ``data[start:end]``; equal bytes get equal hashes."""
-    size = 1 << max(16, int(len(data)).bit_length())
-    up, down = _powers(size)
+    if len(data) > HASH_BYTES and len(starts) > 1:  # long texts in parts, to bound the memory
+        found = np.empty(len(starts), np.uint64)
+        for low in range(0, len(data), HASH_BYTES):
+            own = np.flatnonzero((starts >= low) & (starts < low + HASH_BYTES))
+            if len(own):
+                found[own] = _hash_spans(data[low : ends[own].max()], starts[own] - low, ends[own] - low)
+        return found
+    return _hash_spans(data, starts, ends)
+
+
+def _hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    if len(_powers[0]) <= len(data):
+        for i, base in enumerate((_BASE, pow(_BASE, -1, 1 << 64))):
+            _powers[i] = np.full(1 << int(len(data)).bit_length(), base, np.uint64)
+            _powers[i][0] = 1
+            np.cumprod(_powers[i], out=_powers[i])
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_CODES[data] * up[: len(data)], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * down[starts])
+    np.cumsum(_BYTE_CODES[data] * _powers[0][: len(data)], out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * _powers[1][starts])
 
 
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -7,7 +7,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from roadcount.llm import near_duplicates
+from roadcount.llm import near_duplicates, texts
 from roadcount.llm.benchmark_overlap import find_overlap
 from roadcount.llm.repeated_passages import remove_repeated
 from tests.llm.conftest import invented_text, odd_rows
@@ -131,3 +131,12 @@ def test_classes_of_a_chain(spark):
     chain = spark.createDataFrame([(i, i + 1) for i in range(1, 40)] + [(100, 90), (90, 100), (7, 7)], "a bigint, b bigint")
     found = {r.id: r.class_id for r in near_duplicates.connected_classes(chain).collect()}
     assert found == {i: 1 for i in range(1, 41)} | {90: 90, 100: 90}
+
+
+def test_hashes_of_long_texts_equal_those_of_short_ones(monkeypatch):
+    data = np.frombuffer(b"some words and some more words " * 50, np.uint8)
+    starts = np.flatnonzero(np.append(True, data[:-1] == 32))
+    ends = np.flatnonzero(data == 32)
+    whole = texts.hash_spans(data, starts, ends)
+    monkeypatch.setattr(texts, "HASH_BYTES", 100)
+    assert (texts.hash_spans(data, starts, ends) == whole).all() and len(set(whole.tolist())) == 4

@@ -115,7 +115,7 @@ def test_span_model_on_new_examples(span_model):
 def test_personal_data_is_masked(spark, documents, span_model):
     # all values are made up
     text = "é write to jo.doe@mail.example.com or +1 (555) 010-9999, password=9f8e7d6c5b4a39281706 from 10.0.0.7 in 2024"
-    rows = [*odd_rows(), (70, text), (71, "1" * 50_000), (72, "@" * 20_000)]
+    rows = [*odd_rows(), (70, text), (71, "1" * 50_000), (72, "@" * 20_000), (73, "x" * 70_000 + " 1")]
     found = documents(rows).select("doc_id", "text", personal_data.span_finder(spark, span_model)(F.col("text")).alias("found"))
     masked = found.select("doc_id", "text", "found", personal_data.masked(F.col("text"), F.col("found")).alias("masked")).collect()
     assert len(masked) == len(rows)

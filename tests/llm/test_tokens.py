@@ -109,7 +109,7 @@ def test_coded_ids_come_back(size):
 
 
 def test_damage_is_noticed():
-    coded = range_coder.encode(np.arange(5000) % 700)
+    coded = range_coder.encode(np.arange(50_000) % 700)
     block = coded["blocks"][0]
     # deliberately corrupted for the test
     block["stream"] = block["stream"][:100] + bytes([block["stream"][100] ^ 1]) + block["stream"][101:]
