@@ -44,6 +44,6 @@ def test_queue_parse_is_not_repeated_in_filters(spark, small_dir):
 
 def test_a_batch_reads_only_objects_in_its_key_range(spark, small_dir):
     t = SourceTables(spark, small_dir)
-    items = spark.createDataFrame([("uploads/2026/03/29/a",), ("uploads/2026/03/29/b",)], "s3_key string")
-    plan = measure.objects_of_batch(items, t.frame_objects)._jdf.queryExecution().executedPlan().toString()
-    assert "GreaterThanOrEqual(s3_key,uploads/2026/03/29/a)" in plan and "LessThanOrEqual(s3_key,uploads/2026/03/29/b)" in plan
+    items = spark.createDataFrame([("a",), ("b",)], "s3_key string")
+    plan = _plan(measure.objects_of_batch(items, t.frame_objects))
+    assert "GreaterThanOrEqual(s3_key,a)" in plan and "LessThanOrEqual(s3_key,b)" in plan
