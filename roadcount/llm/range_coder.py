@@ -1,7 +1,7 @@
 """Range asymmetric numeral systems for arrays of token ids.
 
 One frequency table is shared by many blocks. Within a block, neighbouring ids go to
-different coders (lanes) that write to one stream, so numpy codes a thousand ids at a
+different coders (lanes) that write to one stream, so numpy codes thousands of ids at a
 time. Blocks do not depend on each other: each starts from its own checkpoint, which
 holds the lanes' states, and carries a checksum of its ids.
 
@@ -16,8 +16,8 @@ import zlib
 
 import numpy as np
 
-LANES = 1024
-BLOCK_IDS = 1 << 17
+LANES = 4096
+BLOCK_IDS = 1 << 19
 BITS = 20
 _TOTAL = 1 << BITS
 _LOWEST = np.uint64(1 << 31)
@@ -26,7 +26,9 @@ _U = np.uint64
 
 def frequency_table(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct ids in order and their frequencies, at least 1 each, with sum 2**20."""
-    symbols, counts = np.unique(ids, return_counts=True)
+    counts = np.bincount(ids)  # ids come from a vocabulary, so the greatest is small enough
+    symbols = np.flatnonzero(counts)
+    counts = counts[symbols]
     if len(symbols) > _TOTAL // 2:
         raise ValueError(f"more than {_TOTAL // 2} different ids in one table")
     shares = 1 + counts * (_TOTAL - len(symbols)) // max(1, len(ids))
@@ -76,10 +78,12 @@ def decode_block(count: int, checkpoint: bytes, stream: bytes, freqs: np.ndarray
 def encode(ids: np.ndarray) -> dict:
     """``ids`` as a frequency table and blocks, ready for a row of a file."""
     symbols, freqs = frequency_table(ids)
+    places = np.zeros(int(symbols.max(initial=0)) + 1, np.int64)
+    places[symbols] = np.arange(len(symbols))
     blocks = []
     for start in range(0, len(ids), BLOCK_IDS):
         own = ids[start : start + BLOCK_IDS].astype("<u4")
-        checkpoint, stream = encode_block(np.searchsorted(symbols, own), freqs)
+        checkpoint, stream = encode_block(places[own], freqs)
         blocks.append({"n_ids": len(own), "checkpoint": checkpoint, "stream": stream, "crc32": zlib.crc32(own.tobytes())})
     return {"symbols": symbols.astype("<u4").tobytes(), "freqs": freqs.astype("<u4").tobytes(), "blocks": blocks}
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -43,16 +44,17 @@ _SEGMENT_TYPE = pa.schema(
     ]
 )
 
-_PLAIN = re.compile("[!-~À-ÖØ-öø-ÿ]+")
-_WORDS = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-zà-öø-ÿß]+|[0-9]|[^a-z0-9à-öø-ÿß]+")
+_PLAIN = re.compile("[ \t\n\r\x0b\x0c!-~À-ÖØ-öø-ÿ]*")
+_PIECES = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-zà-öø-ÿß]+|[0-9]|[^ \t\n\r\x0b\x0ca-z0-9à-öø-ÿß]+")
 
 
 class WordEncoder:
     """Token ids of texts, word by word, as little-endian 32-bit integers.
 
     It fits vocabularies that drop white space and lower the case, so that the words of
-    a text are encoded one by one. Words of common Latin letters are cut here and go
-    straight to the library's merge step; all others take the library's whole way.
+    a text are encoded one by one, and each only once for a while. Texts of common Latin
+    letters are cut here and their words go straight to the library's merge step; of
+    other texts, words with other characters take the library's whole way.
     """
 
     def __init__(self, vocabulary: str):
@@ -64,19 +66,26 @@ class WordEncoder:
         self.tokenizer.no_padding()
         self.merge = self.tokenizer.model.tokenize
         self.letters = {b: c for c, b in printable_bytes().items()}
-        self.words = Recent(self.word)
+        self.pieces, self.words = Recent(self.piece, 200_000), Recent(self.word, 50_000)
 
-    def word(self, word: bytes) -> bytes:
-        text = word.decode()
+    def piece(self, piece: str) -> bytes:
+        if not piece.isascii():
+            piece = piece.encode().decode("latin-1").translate(self.letters)
+        ids = [t.id for t in self.merge(piece)]
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    def plain(self, text: str) -> bytes | None:
         if _PLAIN.fullmatch(text) and "<|" not in text:
-            cut = (w.encode().decode("latin-1").translate(self.letters) for w in _WORDS.findall(text.lower()))
-            ids = [t.id for w in cut for t in self.merge(w)]
-        else:
-            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-        return np.array(ids, "<u4").tobytes()
+            return b"".join(map(self.pieces.__getitem__, _PIECES.findall(text.lower())))
+        return None
+
+    def word(self, word: bytes) -> bytes:
+        found = self.plain(word.decode())
+        return found if found is not None else np.array(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids, "<u4").tobytes()
 
     def text(self, text: bytes) -> bytes:
-        return b"".join(map(self.words.__getitem__, text.split()))
+        found = self.plain(text.decode())
+        return found if found is not None else b"".join(map(self.words.__getitem__, text.split()))
 
 
 @lru_cache(maxsize=1)
