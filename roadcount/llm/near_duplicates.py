@@ -8,9 +8,11 @@ every register's best. Equal stretches of registers (bands) bring candidates tog
 comparison of whole signatures thins them out, and the exact index decides. Links
 between documents then form classes.
 
-A large class costs little: equal texts are reduced to one beforehand, and in a band each
-document is compared with the first and the previous one only, not with all others. Two
-similar documents share about eight bands, with other neighbours each.
+Every two documents of a band are compared unless exact links connect them already. Most
+large classes are found cheaply: equal texts are reduced to one beforehand, and each
+document first meets the first and the previous one of its bands. Only bands that then
+still hold several classes are compared in full, block against block, the pairs whose
+signatures agree best first.
 """
 
 from __future__ import annotations
@@ -32,6 +34,11 @@ BANDS, BAND_REGISTERS = 20, 4
 REGISTERS = BANDS * BAND_REGISTERS
 #: Signatures that agree in fewer registers belong to a pair of 0.8 once in 30,000 times.
 AGREEING = 49
+#: Full comparisons verify pairs from these agreements on, one after the other: links found
+#: early connect documents, whose other pairs then need no verification.
+AGREEMENTS = (62, 55, AGREEING)
+BLOCK = 1_024
+PAIRS_AT_ONCE = 1_000_000
 
 
 def fingerprints(words: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -113,6 +120,12 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             start += rows
 
 
+def _agreement(sketch: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """In how many registers the sketches of rows ``a`` and ``b`` agree."""
+    step = 50_000
+    return np.concatenate([np.zeros(0, np.int64), *(np.count_nonzero(sketch[a[i : i + step]] == sketch[b[i : i + step]], axis=1) for i in range(0, len(a), step))])
+
+
 def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pairs of the first and of the previous document of a band with each other one, if
     their sketches agree enough. Rows come sorted by band and id."""
@@ -129,14 +142,36 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         here = np.arange(len(key))
         a = np.concatenate([first[first < here], here[:-1][first[1:] < here[:-1]]])
         b = np.concatenate([here[first < here], here[1:][first[1:] < here[:-1]]])
-        close = np.concatenate([np.zeros(0, bool), *((sketch[a[i : i + 50_000]] == sketch[b[i : i + 50_000]]).sum(axis=1) >= AGREEING for i in range(0, len(a), 50_000))])
-        close &= ids[a] != ids[b]
+        close = (_agreement(sketch, a, b) >= AGREEING) & (ids[a] != ids[b])
         pairs = np.unique(np.stack([ids[a[close]], ids[b[close]]], axis=1), axis=0)
         yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
         keep = np.unique([first[-1], len(key) - 1])
         last = key[keep], ids[keep], sketch[keep]
 
 
+def _pairs_across(table: pa.Table, least: int) -> Iterator[pa.RecordBatch]:
+    """Pairs of all documents that meet, are of different classes and agree in ``least``
+    registers. Rows come sorted by band and blocks, and no meeting is cut."""
+    band, low, high, block, ids, classes = (table.column(i).to_numpy() for i in range(6))
+    sketch = np.frombuffer(utf8(table.column(6).combine_chunks())[0], np.uint8).reshape(-1, REGISTERS)
+    begins = np.flatnonzero(np.append(True, (band[1:] != band[:-1]) | (low[1:] != low[:-1]) | (high[1:] != high[:-1])))
+    ends = np.append(begins[1:], len(band))
+    after = np.repeat(ends, ends - begins) - np.arange(len(band)) - 1  # rows of the meeting that follow
+    total = np.append(0, np.cumsum(after))
+    start = 0
+    while start < len(band):
+        end = max(start + 1, int(np.searchsorted(total, total[start] + PAIRS_AT_ONCE, side="right")) - 1)
+        a = np.repeat(np.arange(start, end), after[start:end])
+        b = a + 1 + np.arange(len(a)) - (total[a] - total[start])
+        # two documents of one block meet where the block meets itself
+        new = (classes[a] != classes[b]) & ((block[a] != block[b]) | (low[a] == high[a]))
+        a, b = a[new], b[new]
+        close = _agreement(sketch, a, b) >= least
+        a, b = ids[a[close]], ids[b[close]]
+        yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
+        start = end
+
+
 _SETS = StructType([StructField("hashes", BinaryType()), StructField("weights", BinaryType())])
 
 
@@ -156,8 +191,9 @@ def _similarity(a: pa.Array, b: pa.Array) -> pa.Array:
     return pa.array([probability_jaccard(read(x.as_py()), read(y.as_py())) for x, y in zip(a, b)], pa.float64())
 
 
-def _candidates(sketches: DataFrame, folder: str) -> DataFrame:
-    """Pairs a < b of doc_id that share a band and agree in most of their signatures."""
+def _first_candidates(sketches: DataFrame, folder: str) -> DataFrame:
+    """Pairs a < b of doc_id that are neighbours in a band and agree in most of their
+    signatures: few, but enough to connect most documents of large classes."""
     bands = sketches.select(F.explode("bands").alias("band"), "doc_id", "sketch")
     # by range, so that a band shared by very many documents takes several tasks
     in_order = bands.repartitionByRange("band", "doc_id").sortWithinPartitions("band", "doc_id")
@@ -165,6 +201,44 @@ def _candidates(sketches: DataFrame, folder: str) -> DataFrame:
     return sketches.sparkSession.read.parquet(f"{folder}/pairs")
 
 
+def _unsettled(sketches: DataFrame, classes: DataFrame) -> DataFrame:
+    """The documents of each band that holds several classes: band, blocks (how many the
+    band is cut into), doc_id, sketch."""
+    named = sketches.join(classes.toDF("doc_id", "class_id").hint("merge"), "doc_id", "left")
+    members = named.select(F.explode("bands").alias("band"), "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"))
+    several = members.groupBy("band").agg(F.min("class_id").alias("low"), F.max("class_id").alias("high"), F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks")).where("low < high")
+    return members.join(several.select("band", "blocks"), "band").select("band", "blocks", "doc_id").join(sketches.select("doc_id", "sketch").hint("merge"), "doc_id")
+
+
+def _candidates(unsettled: DataFrame, classes: DataFrame, least: int, folder: str) -> DataFrame:
+    """All pairs a < b of doc_id that share a band, are of different classes and agree in
+    ``least`` registers. Each two blocks of a band meet in a place of their own."""
+    named = unsettled.join(classes.toDF("doc_id", "class_id").hint("merge"), "doc_id", "left")
+    cut = named.withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int")).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    meeting = ["band", "low", "high"]
+    rows = cut.select("band", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), "sketch")
+
+    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rest: list[pa.RecordBatch] = []  # of the meeting that may go on
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            key = [batch.column(i).to_numpy() for i in range(3)]
+            same = np.logical_and.reduce([k == k[-1] for k in key])
+            cut = batch.num_rows - int(same.sum())
+            if rest and (cut or any(rest[-1].column(i)[-1].as_py() != key[i][0] for i in range(3))):
+                yield from _pairs_across(pa.Table.from_batches([*rest, batch.slice(0, cut)]), least)
+                rest = []
+            elif cut:
+                yield from _pairs_across(pa.Table.from_batches([batch.slice(0, cut)]), least)
+            rest.append(batch.slice(cut))
+        if rest:
+            yield from _pairs_across(pa.Table.from_batches(rest), least)
+
+    rows.repartition(*meeting).sortWithinPartitions(*meeting).mapInArrow(pairs, "a bigint, b bigint").distinct().write.parquet(f"{folder}/pairs")
+    return unsettled.sparkSession.read.parquet(f"{folder}/pairs")
+
+
 def _similar(pairs: DataFrame, documents: DataFrame, least: float, folder: str) -> DataFrame:
     """Those ``pairs`` whose exact similarity is ``least`` or more, with it."""
     # merge joins throughout: the pairs grow with the corpus, so none of these sides is small
@@ -214,8 +288,17 @@ def near_duplicate_classes(documents: DataFrame, least: float = SIMILAR) -> Data
     # written, so that the joins below can split the many copies of one text over tasks
     firsts.write.parquet(f"{folder}/firsts")
     firsts = spark.read.parquet(f"{folder}/firsts").hint("merge")
-    candidates = _candidates(sketches.join(firsts, "content").where("doc_id = first_id"), folder)
-    classes = connected_classes(_similar(candidates, documents, least, folder)).withColumnRenamed("id", "first_id")
+    different = sketches.join(firsts, "content").where("doc_id = first_id").dropDuplicates(["content"])
+    classes = connected_classes(_similar(_first_candidates(different, folder), documents, least, folder))
+    _unsettled(different, classes).write.parquet(f"{folder}/unsettled")
+    unsettled = spark.read.parquet(f"{folder}/unsettled")
+    for agreeing in AGREEMENTS:
+        place = f"{folder}/{agreeing}"
+        candidates = _candidates(unsettled, classes, agreeing, place)
+        if not candidates.isEmpty():
+            links = _similar(candidates, documents, least, place).select("a", "b")
+            classes = connected_classes(links.union(classes.select("id", "class_id")))
+    classes = classes.withColumnRenamed("id", "first_id")
     members = sketches.select("doc_id", "content").join(firsts, "content", "left").withColumn("first_id", F.when(F.col("doc_id").isNotNull(), F.coalesce("first_id", "doc_id")))
     return members.join(classes, "first_id", "left").select("doc_id", F.coalesce("class_id", "first_id").alias("class_id"))
 

@@ -118,6 +118,22 @@ def test_classes_equal_all_pairs(documents):
     assert near_duplicates.near_duplicate_classes(documents([])).count() == 0
 
 
+@pytest.mark.parametrize("block", [1_024, 16])
+def test_copies_that_only_resemble_their_original(spark, documents, monkeypatch, block):
+    monkeypatch.setattr(near_duplicates, "BLOCK", block)  # the small one cuts each band into several blocks
+    original, rows = invented_text(4242, 200, vocabulary=10**9).split(), []
+    for n in range(150):
+        copy = list(original)
+        for place in range(4):  # far apart, so that each changes five runs of words
+            copy[10 + 48 * place + (7 * n + 11 * place * (n % 5)) % 36] = f"other{n}x{place}"
+        rows.append((n, " ".join(copy)))
+    rows.append((1000, " ".join(original)))
+    sets = [shingles(t) for _, t in rows]
+    assert min(similarity(sets[-1], s) for s in sets[:-1]) >= 0.8 > similarity(sets[0], sets[1])
+    found = near_duplicates.near_duplicate_classes(documents(rows)).collect()
+    assert {r.doc_id: r.class_id for r in found} == {i: 0 for i, _ in rows}
+
+
 def test_signatures_estimate_the_similarity():
     a, b = shingles(invented_text(1, 300, 10**9)), shingles(changed(invented_text(1, 300, 10**9), 0.05, 2))
     hashed = [{hash(k) & (2**64 - 1): n for k, n in x.items()} for x in (a, b)]
