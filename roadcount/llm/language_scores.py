@@ -1,21 +1,20 @@
 """Scoring documents by how much they read like a target corpus.
 
 Two bigram models are counted, one on the target texts and one on the documents
-themselves. They share vocabulary and smoothing, and the second one's counts are scaled to
-the first one's size. A document's score is its cross-entropy difference: how much better
-the target model predicts each of its words, on average.
-
-The bigram tables grow with the corpus, so they are never gathered in one place. All
-occurrences of a bigram meet in its bucket, which counts them for both models, works out
-the difference of the losses and returns one sum per document. Only the word counts are
-shared with every task: words fall into 2**20 classes by their hash, so these have a fixed
-size. Very frequent bigrams are counted beforehand and looked up like words.
+themselves. They share smoothing, and the second one's counts are scaled to the first
+one's size. A document's score is its cross-entropy difference: how much better the
+target model predicts each of its words, on average.
+
+Words and bigrams are counted exactly, under 64-bit hashes. Both tables grow with the
+corpus, so they are never gathered in one place. Texts are worked on in parts of a few
+megabytes. Each part sends its different words and bigrams to their buckets, one entry
+each however frequent they are; a bucket sums them over all parts and answers each part,
+which then scores its texts.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -25,79 +24,65 @@ from pyspark.sql import functions as F
 
 from roadcount.llm.texts import mix, pack, parts, read_table, unpack, word_hashes
 
+#: How many different words the smoothing allows for; not a limit to those counted.
 CLASSES = 1 << 20
-_BITS = 20
 PRIOR = 5.0
 BUCKETS_PER_PARTITION = 4
-BALANCE_SHARE = 0.01
-_CHUNKS = 64
+_ANY = np.array([0x9E3779B97F4A7C15], np.uint64)  # stands for every token, to count them all
 
 
-def bigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The different bigrams of each text: row, bigram, count; and the number of tokens per
-    row. Class 0 stands before the first word and, as a token of its own, after the last."""
+def numbered_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hashes of the different words in order, the number of each token's word among
+    them, and how many tokens each text has. Each text with words ends in a token 0."""
     hashes, first = word_hashes(texts)
     count = np.diff(first)
     filled = count > 0
-    # every text with words gets one more place, for its end
-    ends = (first[1:] + np.cumsum(filled) - 1)[filled]
     words = np.zeros(len(hashes) + int(filled.sum()), np.uint64)
     inside = np.ones(len(words), bool)
-    inside[ends] = False
-    words[inside] = 1 + hashes % np.uint64(CLASSES - 1)
-    before = np.append(np.zeros(1, np.uint64), words[:-1])[: len(words)]
-    tokens = count + filled
-    row = np.repeat(np.arange(len(count), dtype=np.uint64), tokens)
-    found, times = np.unique(row << np.uint64(2 * _BITS) | before << np.uint64(_BITS) | words, return_counts=True)
-    return (found >> np.uint64(2 * _BITS)).astype(np.int64), found & np.uint64((1 << 2 * _BITS) - 1), times, tokens
-
-
-@dataclass
-class WordCounts:
-    """How often each word class occurs in the target and in the documents, and the same
-    for the frequent bigrams."""
-
-    words: np.ndarray
-    frequent: np.ndarray
-    frequent_counts: np.ndarray
-
-    def differences(self, pairs: np.ndarray, target: np.ndarray, documents: np.ndarray, own: np.ndarray) -> np.ndarray:
-        """By how much the target model's loss is smaller, for bigrams that occur so often
-        in the target and in all documents, ``own`` times of these in the scored one, which
-        are no evidence."""
-        before, word = (pairs >> np.uint64(_BITS)).astype(np.int64), (pairs & np.uint64(CLASSES - 1)).astype(np.int64)
-        totals = self.words.sum(axis=1) + CLASSES
+    inside[(first[1:] + np.cumsum(filled) - 1)[filled]] = False
+    words[inside] = hashes
+    names, places = np.unique(words, return_inverse=True)
+    return names, places.astype(np.uint32), count + filled
+
+
+class Terms:
+    """The different words and bigrams of a part, in the order of their hashes."""
+
+    def __init__(self, names: np.ndarray, places: np.ndarray):
+        self.places = places.astype(np.uint64)
+        before = np.append(np.zeros(1, np.uint64), self.places[:-1])[: len(places)]  # a text begins after an end
+        self.bigrams = before << np.uint64(32) | self.places
+        pairs, times = np.unique(self.bigrams, return_counts=True)
+        self.pairs, self.before, self.word = pairs, (pairs >> np.uint64(32)).astype(np.int64), (pairs & np.uint64(2**32 - 1)).astype(np.int64)
+        hashes = np.concatenate([_ANY, names, mix(mix(names[self.before] + _ANY) + names[self.word])])
+        counts = np.concatenate([[len(places)], np.bincount(places, minlength=len(names)), times])
+        self.order = np.argsort(hashes, kind="stable")
+        self.hashes, self.counts = hashes[self.order], counts[self.order]
+
+    def gains(self, tokens: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """Per text, the sum of the differences of losses. ``counts`` has two rows, target
+        and documents, in the order of the hashes. A text's own bigrams are no evidence."""
+        in_order = np.empty(counts.shape)
+        in_order[:, self.order] = counts
+        words, pairs = in_order[:, 1 : counts.shape[1] - len(self.pairs)], in_order[:, counts.shape[1] - len(self.pairs) :]
+        totals = in_order[:, 0] + CLASSES
         scale = totals[0] / totals[1]
-        in_target, in_documents = self.words
-        by_target = (target + PRIOR * (in_target[word] + 1) / totals[0]) / (in_target[before] + PRIOR)
-        by_documents = ((documents - own) * scale + PRIOR * (in_documents[word] - own + 1) / totals[1]) / ((in_documents[before] - own) * scale + PRIOR)
-        return np.log(by_target) - np.log(by_documents)
+        row = np.repeat(np.arange(len(tokens), dtype=np.uint64), tokens)
+        found, own = np.unique(row << np.uint64(32) | np.searchsorted(self.pairs, self.bigrams).astype(np.uint64), return_counts=True)
+        row, pair = (found >> np.uint64(32)).astype(np.int64), (found & np.uint64(2**32 - 1)).astype(np.int64)
+        before, word = self.before[pair], self.word[pair]
+        by_target = (pairs[0, pair] + PRIOR * (words[0, word] + 1) / totals[0]) / (words[0, before] + PRIOR)
+        by_documents = ((pairs[1, pair] - own) * scale + PRIOR * (words[1, word] - own + 1) / totals[1]) / ((words[1, before] - own) * scale + PRIOR)
+        return np.bincount(row, own * (np.log(by_target) - np.log(by_documents)), len(tokens))
 
 
-def _count_words(rows: DataFrame, frequent: np.ndarray) -> WordCounts:
-    size = CLASSES // _CHUNKS
+def _planes(numbers: np.ndarray) -> np.ndarray:
+    """Bytes of one rank together: the upper ones hardly differ and compress well."""
+    return np.ascontiguousarray(numbers).view(np.uint8).reshape(-1, 8).T.copy()
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, pairs = np.zeros((2, CLASSES), np.int64), np.zeros((2, len(frequent)), np.int64)
-        for batch in batches:
-            model = 0 if batch.num_rows and batch.column(0)[0].as_py() else 1
-            for texts in parts(batch.column(2)):
-                _, found, times, _ = bigrams(texts)
-                words[model] += np.bincount((found & np.uint64(CLASSES - 1)).astype(np.int64), times, CLASSES).astype(np.int64)
-                if len(frequent):
-                    at = np.minimum(np.searchsorted(frequent, found), len(frequent) - 1)
-                    known = frequent[at] == found
-                    pairs[model] += np.bincount(at[known], times[known], len(frequent)).astype(np.int64)
-        chunks = [pack(words[:, i * size : (i + 1) * size]) for i in range(_CHUNKS)]
-        yield pa.RecordBatch.from_arrays([pa.array(range(_CHUNKS + 1), pa.int32()), pa.array([*chunks, pack(pairs)], pa.binary())], ["chunk", "counts"])
 
-    def add(table: pa.Table) -> pa.Table:
-        total = sum(unpack(x.as_py())[0] for x in table.column("counts"))
-        return pa.table({"chunk": table.column("chunk")[:1], "counts": pa.array([pack(total)], pa.binary())})
-
-    summed = {r["chunk"]: unpack(r["counts"])[0] for r in rows.mapInArrow(count, "chunk int, counts binary").groupBy("chunk").applyInArrow(add, "chunk int, counts binary").collect()}
-    words = np.concatenate([summed.get(i, np.zeros((2, size), np.int64)) for i in range(_CHUNKS)], axis=1)
-    return WordCounts(words, frequent, summed.get(_CHUNKS, np.zeros((2, len(frequent)), np.int64)))
+def _numbers(planes: np.ndarray, kind: type) -> np.ndarray:
+    return planes.T.copy().view(kind).ravel()
 
 
 def language_scores(documents: DataFrame, target: DataFrame) -> DataFrame:
@@ -107,92 +92,55 @@ def language_scores(documents: DataFrame, target: DataFrame) -> DataFrame:
     A document's own bigrams are no evidence for the documents' model. A null
     text or one without words has no tokens and the score 0; repeated rows repeat.
     """
-    spark = documents.sparkSession
-    buckets = BUCKETS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = BUCKETS_PER_PARTITION * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     own = documents.select(F.lit(False).alias("is_target"), F.col("doc_id").cast("bigint"), "text")
     rows = own.union(target.select(F.lit(True), F.lit(None).cast("bigint"), "text"))
 
-    def seen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for texts in parts(batch.column(2)):
-                pairs, counts = np.unique(bigrams(texts)[1], return_counts=True)
-                often = counts > 1
-                yield pa.RecordBatch.from_arrays([pa.array(pairs[often].view(np.int64)), pa.array(counts[often])], ["pair", "n"])
-
-    # Only to spread the work: bigrams that would fill a good part of a bucket alone, of
-    # which there are few per bucket, whatever the size of the corpus.
-    counted = rows.sample(BALANCE_SHARE, seed=1).mapInArrow(seen, "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n"))
-    often = [r["pair"] for r in counted.where("n > 3").orderBy(F.desc("n"), "pair").limit(4 * buckets).collect()]
-    counts = spark.sparkContext.broadcast(_count_words(rows, np.sort(np.array(often, np.int64)).view(np.uint64)))
-
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, part = counts.value, TaskContext.get().partitionId() << 32
+        part = TaskContext.get().partitionId() << 32
         for batch in batches:
             start, is_target = 0, bool(batch.num_rows and batch.column(0)[0].as_py())
             for texts in parts(batch.column(2)):
                 ids = batch.column(1).slice(start, len(texts)).to_pylist()
                 start, part = start + len(texts), part + 1
-                row, pairs, times, tokens = bigrams(texts)
-                sums = np.zeros(len(ids))
-                if len(known.frequent):
-                    at = np.minimum(np.searchsorted(known.frequent, pairs), len(known.frequent) - 1)
-                    found = known.frequent[at] == pairs
-                    if not is_target:
-                        a, b = known.frequent_counts[:, at[found]]
-                        sums = np.bincount(row[found], times[found] * known.differences(pairs[found], a, b, times[found]), len(ids))
-                    row, pairs, times = row[~found], pairs[~found], times[~found]
-                bucket = (mix(pairs) % np.uint64(buckets)).astype(np.int32)
-                order = np.argsort(bucket, kind="stable")
-                row, pairs, times, bucket = row[order], pairs[order], times[order], bucket[order]
-                cuts = np.append(np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1])[: len(bucket)]), len(bucket))
-                # bytes of one rank together: the upper ones hardly differ and compress well
-                messages = [
-                    pack(np.diff(row[a:b], prepend=0).astype(np.int32), pairs[a:b].view(np.uint8).reshape(-1, 8)[:, :5].T.copy(), times[a:b].astype(np.int32))
-                    for a, b in zip(cuts, cuts[1:])
-                ]
-                names = bucket[cuts[:-1]].tolist()
-                if not is_target:  # the ids travel along, to meet the sums again
-                    messages.append(pack(np.array(ids, object), tokens, sums))
-                    names.append(-1 - part % buckets)
-                if names:
-                    size = len(names)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(names, pa.int32()), pa.array([part] * size, pa.int64()), pa.array([len(ids)] * size, pa.int32()), pa.array([is_target] * size), pa.array(messages, pa.binary())],
-                        ["bucket", "part", "n", "is_target", "message"],
-                    )
+                names, places, tokens = numbered_words(texts)
+                terms = Terms(names, places)
+                bucket = ((terms.hashes >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int32)
+                cuts = np.append(np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1])), len(bucket))
+                messages = [pack(_planes(np.diff(terms.hashes[a:b], prepend=np.uint64(0))), terms.counts[a:b].astype(np.int32)) for a, b in zip(cuts, cuts[1:])]
+                to = bucket[cuts[:-1]].tolist()
+                if not is_target:  # the words travel along, to meet the answers
+                    messages.append(pack(np.array(ids, object), tokens, names, places))
+                    to.append(-1 - part % buckets)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(to, pa.int32()), pa.array([part] * len(to), pa.int64()), pa.array([is_target] * len(to)), pa.array(messages, pa.binary())],
+                    ["bucket", "part", "is_target", "message"],
+                )
 
     def meet(table: pa.Table) -> pa.Table:
         if table.column("bucket")[0].as_py() < 0:
-            return table.select(["part", "message"])
-        known, messages = counts.value, table.to_pylist()
-        pairs, times, size = [], [], []
-        for m in messages:
-            m["row"], planes, n = unpack(m.pop("message"))
-            wide = np.zeros((planes.shape[1], 8), np.uint8)
-            wide[:, :5] = planes.T
-            pairs.append(wide.view(np.uint64).ravel())
-            times.append(n)
-            size.append(len(n))
-        pairs, times = np.concatenate(pairs), np.concatenate(times)
-        targets = np.repeat([m["is_target"] for m in messages], size)
-        different, which = np.unique(pairs, return_inverse=True)
-        a, b = (np.bincount(which, times * chosen, len(different)) for chosen in (targets, ~targets))
-        ends, found = np.cumsum(size), []
-        for m, start, end in zip(messages, ends - size, ends):
-            if not m["is_target"]:
-                own = slice(start, end)
-                gains = times[own] * known.differences(pairs[own], a[which[own]], b[which[own]], times[own])
-                found.append((m["part"], pack(np.bincount(np.cumsum(m["row"]), gains, m["n"]).astype(np.float32))))
-        return pa.table({"part": pa.array([p for p, _ in found], pa.int64()), "message": pa.array([m for _, m in found], pa.binary())})
-
-    def add(table: pa.Table) -> pa.Table:
+            return table.select(["part", "bucket", "message"])
         messages = [unpack(x.as_py()) for x in table.column("message")]
-        (ids, tokens, sums), *_ = [m for m in messages if len(m) == 3]
-        total = sums + sum((m[0].astype(np.float64) for m in messages if len(m) == 1), np.zeros(len(ids)))
+        hashes = [np.cumsum(_numbers(planes, np.uint64), dtype=np.uint64) for planes, _ in messages]
+        size = [len(h) for h in hashes]
+        is_target = table.column("is_target").to_pylist()
+        different, which = np.unique(np.concatenate(hashes), return_inverse=True)
+        times, targets = np.concatenate([n for _, n in messages]), np.repeat(is_target, size)
+        sums = [np.bincount(which, times * chosen, len(different)).astype(np.int64) for chosen in (targets, ~targets)]
+        ends = np.cumsum(size)
+        answers = [None if t else pack(*(_planes(s[which[end - n : end]]) for s in sums)) for t, n, end in zip(is_target, size, ends)]
+        found = table.select(["part", "bucket"]).append_column("message", pa.array(answers, pa.binary()))
+        return found.filter(pa.array([not t for t in is_target]))
+
+    def score(table: pa.Table) -> pa.Table:
+        messages = [unpack(x.as_py()) for x in table.sort_by("bucket").column("message")]
+        (ids, tokens, names, places), *answers = messages  # its bucket is below 0
+        counts = np.stack([np.concatenate([_numbers(x[i], np.int64) for x in answers]) for i in (0, 1)])
+        total = Terms(names, places).gains(tokens, counts)
         return pa.table({"doc_id": pa.array(list(ids), pa.int64()), "n_tokens": pa.array(tokens, pa.int64()), "score": pa.array(total / np.maximum(tokens, 1))})
 
-    sums = rows.mapInArrow(send, "bucket int, part bigint, n int, is_target boolean, message binary").groupBy("bucket").applyInArrow(meet, "part bigint, message binary")
-    return sums.groupBy("part").applyInArrow(add, "doc_id bigint, n_tokens bigint, score double")
+    answers = rows.mapInArrow(send, "bucket int, part bigint, is_target boolean, message binary").groupBy("bucket").applyInArrow(meet, "part bigint, bucket int, message binary")
+    return answers.groupBy("part").applyInArrow(score, "doc_id bigint, n_tokens bigint, score double")
 
 
 def conversation_likeness(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,12 +6,13 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from roadcount.llm import language_scores, nearest_vectors, personal_data, quality
+from roadcount.llm import language_scores, nearest_vectors, personal_data, quality, texts
 from tests.llm.conftest import invented_text, odd_rows
 from tests.llm.test_passages import words
 
@@ -82,6 +83,17 @@ def test_language_scores_equal_counted_models(spark, documents):
     assert language_scores.language_scores(documents([]), spark.createDataFrame([], "text string")).count() == 0
 
 
+def test_words_are_counted_apart(spark, documents):
+    names = [f"word{i}" for i in range(6000)]
+    hashes, _ = texts.word_hashes(pa.array([" ".join(names)]))
+    seen = {}
+    # two words that fall together when hashes are reduced to 2**20 - 1 classes
+    one, other = next((seen[c], w) for c, w in zip((hashes % np.uint64((1 << 20) - 1)).tolist(), names) if seen.setdefault(c, w) != w)
+    target = spark.createDataFrame([(f"{one} {one}",)] * 50, "text string")
+    found = {r.doc_id: r.score for r in language_scores.language_scores(documents([(1, f"{other} {other}"), (2, "else else")]), target).collect()}
+    assert found[1] == pytest.approx(found[2])
+
+
 def plain_rules(text):
     """The rules as ordinary patterns, searched from the left."""
     found = [(*m.span(), "email") for m in re.finditer(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", text)]
