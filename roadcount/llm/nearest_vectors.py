@@ -38,8 +38,8 @@ def products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def best_matches(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
-    """The ``k`` best of ``vectors`` for each query, without the query itself: query ids,
-    vector ids, scores. Of equal scores the smaller id is better."""
+    """The ``k`` best of ``vectors`` for each query, without the query itself: places in
+    ``queries``, vector ids, scores. Of equal scores the smaller id is better."""
     order = np.argsort(ids, kind="stable")
     ids, vectors = ids[order], vectors[order]
     found = []
@@ -55,7 +55,7 @@ def best_matches(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, ve
         by_score = np.lexsort([col, -value, row])
         row, col, value = row[by_score], col[by_score], value[by_score]
         rank = np.arange(len(row)) - np.searchsorted(row, row)
-        found.append((own[row[rank < k]], ids[col[rank < k]], value[rank < k]))
+        found.append((start + row[rank < k], ids[col[rank < k]], value[rank < k]))
     return tuple(np.concatenate(x) for x in zip(*found))
 
 
@@ -70,7 +70,8 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 5, pivots: in
 
     ``vectors`` has vec_id and x, an array of whole numbers as doubles. Rows without an
     id take no part, nor do those whose length is not the commonest. Repeated rows are
-    vectors of their own, but never match the id of their query.
+    vectors of their own, but never match the id of their query. Equal query rows are
+    answered once, different ones of one id each on their own.
     """
     vectors = vectors.where("vec_id is not null and size(x) > 0").select(F.col("vec_id").cast("bigint"), "x", F.coalesce(is_query, F.lit(False)).alias("is_query"))
     lengths = vectors.groupBy(F.size("x").alias("n")).count().orderBy(F.desc("count"), "n").first()
@@ -122,7 +123,7 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 5, pivots: in
         return pa.ListArray.from_arrays(pa.array(np.searchsorted(row, np.arange(len(q) + 1)).astype(np.int32)), pa.array(cell.astype(np.int32)))
 
     some = lambda parts: F.pmod(F.xxhash64("vec_id"), parts).cast("int")
-    queries = placed.where("is_query").select(
+    queries = placed.where("is_query").dropDuplicates(["vec_id", "x"]).select(
         (_of_cell(group_of, F.col("cell")) + some(_of_cell(splits, F.col("cell")))).alias("group"),
         "vec_id",
         "x",
@@ -130,19 +131,20 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 5, pivots: in
     )
     pairs = queries.select("group", "cell").distinct()
     asked = queries.withColumn("block", F.explode(F.sequence(F.lit(0), _of_cell(blocks, F.col("cell")) - 1)))
-    asked = asked.toDF("group", "query_id", "q", "cell", "block")  # columns of its own, unlike those offered
+    asked = asked.toDF("group", "query_id", "q", "cell", "block").withColumn("query", F.xxhash64("q"))  # columns of its own, unlike those offered
     offered = placed.select("cell", "vec_id", "x").withColumn("block", some(_of_cell(blocks, F.col("cell")))).join(pairs, "cell")
 
     def meet(queries: pa.Table, vectors: pa.Table) -> pa.Table:
-        found: tuple = ([], [], [])
+        found: tuple = ([], [], [], [])
         if queries.num_rows and vectors.num_rows:
             (a, x), (b, y) = ((t.column(name).to_numpy(), matrix(t.column(x).combine_chunks())) for t, name, x in ((queries, "query_id", "q"), (vectors, "vec_id", "x")))
-            found = best_matches(a, x, b, y, k)
-        return pa.table({name: pa.array(x, pa.int64()) for name, x in zip(("query_id", "vec_id", "score"), found)})
+            row, *matches = best_matches(a, x, b, y, k)
+            found = (a[row], queries.column("query").to_numpy()[row], *matches)
+        return pa.table({name: pa.array(x, pa.int64()) for name, x in zip(("query_id", "query", "vec_id", "score"), found)})
 
     key = ["group", "cell", "block"]
-    best = asked.groupBy(*key).cogroup(offered.groupBy(*key)).applyInArrow(meet, "query_id bigint, vec_id bigint, score bigint")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    best = asked.groupBy(*key).cogroup(offered.groupBy(*key)).applyInArrow(meet, "query_id bigint, query bigint, vec_id bigint, score bigint")
+    rank = F.row_number().over(Window.partitionBy("query_id", "query").orderBy(F.desc("score"), "vec_id"))
     return best.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 

@@ -169,6 +169,15 @@ def test_nearest_vectors_of_small_tables(spark):
     assert sorted(nearest(spark, [(0, [1.0, 0.0]), (1, [0.5, 0.0])])) == [(0, 1, 1, 256 * 128)]
 
 
+def test_repeated_queries_keep_all_matches(spark):
+    rows = [(i, [float(i), 1.0]) for i in range(1, 9)]
+    whole = [(i, [256 * int(v) for v in x]) for i, x in [(0, [1.0, 0.0]), *rows]]
+    assert sorted(nearest(spark, [(0, [1.0, 0.0])] * 2 + rows)) == sorted(brute_nearest(whole))
+    other = [(0, [-1.0, 0.0])]  # the same id with another vector has matches of its own
+    found = nearest(spark, [(0, [1.0, 0.0]), *other, *rows])
+    assert sorted(found) == sorted([*brute_nearest(whole), *brute_nearest([(0, [-256, 0]), *whole[1:]])])
+
+
 def test_products_beyond_double_precision():
     a, b = np.array([[2.0**30, 1.0]]), np.array([[2.0**30, 1.0], [2.0**40, 0.0], [-(2.0**40), 0.0]])
     assert nearest_vectors.products(a, b).tolist() == [[2**60 + 1, 2**63 - 1, -(2**63) + 1]]
