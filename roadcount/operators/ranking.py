@@ -20,8 +20,9 @@ def small_rank(df: DataFrame, order: list[Column], name: str = "rank") -> DataFr
     return df.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
-def distributed_rank(df: DataFrame, order: list[Column], name: str = "rank", partitions: int | None = None) -> DataFrame:
-    """1-based row number over ``order`` for inputs of any size.
+def distributed_rank(df: DataFrame, order: list[Column], name: str = "rank", partitions: int | None = None, kind: str = "int") -> DataFrame:
+    """1-based row number over ``order`` for inputs of any size; ``kind`` bigint allows
+    for more than two billion rows.
 
     The range-partitioned, sorted data is checkpointed (to the session's checkpoint
     folder) so the per-partition counts and the numbering see the same rows.
@@ -43,6 +44,6 @@ def distributed_rank(df: DataFrame, order: list[Column], name: str = "rank", par
     )
     # one row per partition of this job: a bounded broadcast
     ranked = placed.join(F.broadcast(offsets), "_part")
-    return ranked.withColumn(name, (F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_local") + 1).cast("int")).drop(
+    return ranked.withColumn(name, (F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_local") + 1).cast(kind)).drop(
         "_part", "_local", "_offset"
     )
