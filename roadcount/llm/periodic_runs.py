@@ -175,7 +175,7 @@ def find_periodic_runs(documents: DataFrame) -> DataFrame:
     A null text has no words. Repeated rows each get their result. An existing column
     ``periodic`` is replaced.
     """
-    return documents.withColumn("periodic", _periodic(F.col("text")))
+    return documents.withColumn("periodic", _periodic.asNondeterministic()(F.col("text")))
 
 
 def longest_run(column: str = "periodic.runs") -> Column:

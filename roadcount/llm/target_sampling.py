@@ -138,7 +138,7 @@ def feature_weigher(spark: SparkSession, gains: np.ndarray, width: int = FEATURE
             rows.append(np.stack([np.diff(first), features, gain // np.maximum(features, 1)]))
         return pa.StructArray.from_arrays([pa.array(x) for x in np.concatenate(rows, axis=1)], ["n_words", "n_features", "weight"])
 
-    return weigh
+    return weigh.asNondeterministic()  # so that its three fields take one call
 
 
 def _noise(seed: int) -> Column:
