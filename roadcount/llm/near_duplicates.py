@@ -8,11 +8,12 @@ every register's best. Equal stretches of registers (bands) bring candidates tog
 comparison of whole signatures thins them out, and the exact index decides. Links
 between documents then form classes.
 
-Every two documents of a band are compared unless exact links connect them already. Most
+Every two documents of a band are compared unless they are of one class already. Most
 large classes are found cheaply: equal texts are reduced to one beforehand, and each
 document first meets the first and the previous one of its bands. Only bands that then
-still hold several classes are compared in full, block against block, the pairs whose
-signatures agree best first.
+still hold several classes are compared in full, some bands at a time. There the
+documents travel with their shingles and meet in blocks; a meeting verifies its pairs
+itself and tells no more than which classes it joins.
 """
 
 from __future__ import annotations
@@ -34,11 +35,11 @@ BANDS, BAND_REGISTERS = 20, 4
 REGISTERS = BANDS * BAND_REGISTERS
 #: Signatures that agree in fewer registers belong to a pair of 0.8 once in 30,000 times.
 AGREEING = 49
-#: Full comparisons verify pairs from these agreements on, one after the other: links found
-#: early connect documents, whose other pairs then need no verification.
-AGREEMENTS = (62, 55, AGREEING)
-BLOCK = 1_024
+#: Full comparisons take these bands in turn: few bring most classes together.
+BAND_GROUPS = ((0, 3), (3, 9), (9, BANDS))
+BLOCK, BLOCK_SHINGLES = 1_024, 1 << 20
 PAIRS_AT_ONCE = 1_000_000
+MATRIX_CELLS = 1 << 23
 
 
 def fingerprints(words: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -102,7 +103,8 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for texts in parts(batch.column(1)):
             rows = len(texts)
             words, first = word_hashes(texts)
-            registers = signatures(*weighted_shingles(words, first))
+            shingles = weighted_shingles(words, first)
+            registers = signatures(*shingles)
             bands = mix(registers).reshape(rows, BANDS, BAND_REGISTERS)
             keys = np.arange(BANDS, dtype=np.uint64) + np.zeros((rows, 1), np.uint64)
             for i in range(BAND_REGISTERS):
@@ -114,8 +116,9 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     pa.array([None if e else x.tobytes() for e, x in zip(empty, fingerprints(words, first))], pa.binary()),
                     pa.array(list(keys.view(np.int64)), pa.list_(pa.int64())),
                     pa.array([x.tobytes() for x in (mix(registers) >> np.uint64(56)).astype(np.uint8)], pa.binary()),
+                    pa.array(np.diff(shingles[2])),
                 ],
-                ["doc_id", "content", "bands", "sketch"],
+                ["doc_id", "content", "bands", "sketch", "size"],
             )
             start += rows
 
@@ -149,27 +152,109 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last = key[keep], ids[keep], sketch[keep]
 
 
-def _pairs_across(table: pa.Table, least: int) -> Iterator[pa.RecordBatch]:
-    """Pairs of all documents that meet, are of different classes and agree in ``least``
-    registers. Rows come sorted by band and blocks, and no meeting is cut."""
-    band, low, high, block, ids, classes = (table.column(i).to_numpy() for i in range(6))
-    sketch = np.frombuffer(utf8(table.column(6).combine_chunks())[0], np.uint8).reshape(-1, REGISTERS)
-    begins = np.flatnonzero(np.append(True, (band[1:] != band[:-1]) | (low[1:] != low[:-1]) | (high[1:] != high[:-1])))
-    ends = np.append(begins[1:], len(band))
-    after = np.repeat(ends, ends - begins) - np.arange(len(band)) - 1  # rows of the meeting that follow
-    total = np.append(0, np.cumsum(after))
-    start = 0
-    while start < len(band):
-        end = max(start + 1, int(np.searchsorted(total, total[start] + PAIRS_AT_ONCE, side="right")) - 1)
-        a = np.repeat(np.arange(start, end), after[start:end])
-        b = a + 1 + np.arange(len(a)) - (total[a] - total[start])
-        # two documents of one block meet where the block meets itself
-        new = (classes[a] != classes[b]) & ((block[a] != block[b]) | (low[a] == high[a]))
-        a, b = a[new], b[new]
-        close = _agreement(sketch, a, b) >= least
-        a, b = ids[a[close]], ids[b[close]]
-        yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
-        start = end
+def _whole_meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows in tables that cut no meeting (the first three columns) in two. Rows come
+    sorted by them."""
+    rest: list[pa.RecordBatch] = []  # of the meeting that may go on
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        key = [batch.column(i).to_numpy() for i in range(3)]
+        cut = batch.num_rows - int(np.logical_and.reduce([k == k[-1] for k in key]).sum())
+        if rest and (cut or any(rest[-1].column(i)[-1].as_py() != key[i][0] for i in range(3))):
+            yield pa.Table.from_batches([*rest, batch.slice(0, cut)]).combine_chunks()
+            rest = []
+        elif cut:
+            yield pa.Table.from_batches([batch.slice(0, cut)])
+        rest.append(batch.slice(cut))
+    if rest:
+        yield pa.Table.from_batches(rest).combine_chunks()
+
+
+def _meeting_places(table: pa.Table) -> np.ndarray:
+    """Where each meeting begins, with the number of rows at the end."""
+    band, low, high = (table.column(i).to_numpy() for i in range(3))
+    return np.flatnonzero(np.concatenate([[True], (band[1:] != band[:-1]) | (low[1:] != low[:-1]) | (high[1:] != high[:-1]), [True]]))
+
+
+def _resembling(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The documents of each meeting whose sketch agrees enough with one of another class."""
+    for table in _whole_meetings(batches):
+        places = _meeting_places(table)
+        ids, classes = (table.column(i).to_numpy() for i in (3, 4))
+        sketch = np.frombuffer(utf8(table.column(5).combine_chunks())[0], np.uint8).reshape(-1, REGISTERS)
+        close = np.zeros(len(ids), bool)
+        after = np.repeat(places[1:], np.diff(places)) - np.arange(len(ids)) - 1  # rows of the meeting that follow
+        total, start = np.append(0, np.cumsum(after)), 0
+        while start < len(ids):
+            end = max(start + 1, int(np.searchsorted(total, total[start] + PAIRS_AT_ONCE, side="right")) - 1)
+            a = np.repeat(np.arange(start, end), after[start:end])
+            b = a + 1 + np.arange(len(a)) - (total[a] - total[start])
+            new = classes[a] != classes[b]
+            a, b = a[new], b[new]
+            agree = _agreement(sketch, a, b) >= AGREEING
+            close[a[agree]] = close[b[agree]] = True
+            start = end
+        yield pa.RecordBatch.from_arrays([table.column(0).combine_chunks().filter(pa.array(close)), pa.array(ids[close])], ["band", "doc_id"])
+
+
+def _common(keys: np.ndarray, rows: np.ndarray, values: np.ndarray, count: int) -> np.ndarray:
+    """For each two of ``count`` rows the sum of the first one's values at keys of both."""
+    _, column, times = np.unique(keys, return_inverse=True, return_counts=True)
+    shared = times > 1
+    column, rows, values = (np.cumsum(shared) - 1)[column[shared[column]]], rows[shared[column]], values[shared[column]]
+    order = np.argsort(column, kind="stable")
+    column, rows, values = column[order], rows[order], values[order]
+    found, width = np.zeros((count, count), np.float32), max(1, MATRIX_CELLS // count)
+    for low in range(0, int(shared.sum()), width):
+        own = slice(*np.searchsorted(column, [low, low + width]))
+        size = min(width, int(shared.sum()) - low)
+        has, much = np.zeros((2, count, size), np.float32)
+        has[rows[own], column[own] - low] = 1
+        much[rows[own], column[own] - low] = values[own]
+        found += much @ has.T
+    return found
+
+
+def joined_classes(sets: list[tuple[np.ndarray, np.ndarray]], classes: np.ndarray, least: float) -> list[tuple[int, int]]:
+    """Pairs of ``classes`` that exact similarities of ``least`` or more join, one fewer
+    than the classes that come together.
+
+    With the greater and the smaller weights of two sets summed up over their common
+    elements, and the greater ones over all, the ratios bound the index from above and below.
+    They are equal if the weights are, so few pairs need the index itself.
+    """
+    count = len(sets)
+    hashes, weights = (np.concatenate([s[i] for s in sets]) for i in (0, 1))
+    rows = np.repeat(np.arange(count), [len(s[0]) for s in sets])
+    total = np.bincount(rows, weights, count)
+    if (weights == 1).all():
+        smaller = _common(hashes, rows, weights, count).astype(np.float64)
+        both = 2 * smaller
+    else:
+        place = np.arange(int(weights.sum())) - np.repeat(np.cumsum(weights) - weights, weights)
+        each = mix(np.repeat(hashes, weights) + mix(place) * (place > 0))
+        smaller = _common(each, np.repeat(rows, weights), np.ones(len(each)), count).astype(np.float64)
+        both = _common(hashes, rows, weights, count).astype(np.float64)
+        both += both.T
+    greater = total[:, None] + total - smaller
+    names, label = np.unique(classes, return_inverse=True)
+    group = np.arange(len(names))  # by class, the least class it is joined with
+    similar = smaller >= least * greater
+    while True:
+        near = np.where(similar, group[label], len(names)).min(axis=1, initial=len(names))
+        best = group.copy()
+        np.minimum.at(best, group[label], near)
+        best = np.minimum(group, best[group])
+        if (best == group).all():
+            break
+        group = best[best]
+    open_pairs = np.argwhere(np.triu(~similar & (both - smaller >= least * greater) & (group[label][:, None] != group[label]), 1))
+    for a, b in open_pairs[np.argsort(-(smaller / greater)[tuple(open_pairs.T)], kind="stable")]:
+        low, high = sorted((group[label[a]], group[label[b]]))
+        if low != high and probability_jaccard(sets[a], sets[b]) >= least:
+            group[group == high] = low
+    return [(int(names[i]), int(names[g])) for i, g in enumerate(group) if i != g]
 
 
 _SETS = StructType([StructField("hashes", BinaryType()), StructField("weights", BinaryType())])
@@ -201,50 +286,72 @@ def _first_candidates(sketches: DataFrame, folder: str) -> DataFrame:
     return sketches.sparkSession.read.parquet(f"{folder}/pairs")
 
 
-def _unsettled(sketches: DataFrame, classes: DataFrame) -> DataFrame:
-    """The documents of each band that holds several classes: band, blocks (how many the
-    band is cut into), doc_id, sketch."""
-    named = sketches.join(classes.toDF("doc_id", "class_id").hint("merge"), "doc_id", "left")
-    members = named.select(F.explode("bands").alias("band"), "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"))
-    several = members.groupBy("band").agg(F.min("class_id").alias("low"), F.max("class_id").alias("high"), F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks")).where("low < high")
-    return members.join(several.select("band", "blocks"), "band").select("band", "blocks", "doc_id").join(sketches.select("doc_id", "sketch").hint("merge"), "doc_id")
-
+def _meetings(members: DataFrame, payload: DataFrame) -> DataFrame:
+    """Rows of ``members`` (band, doc_id, class_id, size) whose band holds several classes,
+    once for each meeting they take part in, with the ``payload`` of their doc_id: band,
+    low, high, doc_id, class_id and the payload's columns.
 
-def _candidates(unsettled: DataFrame, classes: DataFrame, least: int, folder: str) -> DataFrame:
-    """All pairs a < b of doc_id that share a band, are of different classes and agree in
-    ``least`` registers. Each two blocks of a band meet in a place of their own."""
-    named = unsettled.join(classes.toDF("doc_id", "class_id").hint("merge"), "doc_id", "left")
-    cut = named.withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int")).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    A band's documents are cut into blocks, and two blocks meet in a place of their own. Those
+    of the commonest class have blocks apart, which need not meet each other.
+    """
+    by_class = members.groupBy("band", "class_id").agg(F.count("*").alias("n"), F.sum("size").alias("size"))
+    bands = by_class.groupBy("band").agg(F.count("*").alias("classes"), F.max(F.struct("n", "size", "class_id")).alias("main"), F.sum("n").alias("n"), F.sum("size").alias("size")).where("classes > 1")
+    blocks = lambda n, size: F.ceil(F.greatest(n / BLOCK, size / BLOCK_SHINGLES, F.lit(1))).cast("int")
+    bands = bands.select(
+        "band",
+        F.col("main.class_id").alias("main"),
+        blocks(F.col("n") - F.col("main.n"), F.col("size") - F.col("main.size")).alias("others"),
+        blocks(F.col("main.n"), F.col("main.size")).alias("mains"),
+    )
+    placed = members.join(bands.hint("merge"), "band").withColumn("block", F.expr("if(class_id = main, others + pmod(xxhash64(doc_id), mains), pmod(xxhash64(doc_id), others))").cast("int"))
+    met = placed.withColumn("other", F.explode(F.expr("filter(sequence(0, if(block < others, others + mains, others) - 1), x -> x != block)")))
+    rows = met.select("band", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "doc_id", "class_id").join(payload.hint("merge"), "doc_id")
     meeting = ["band", "low", "high"]
-    rows = cut.select("band", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), "sketch")
-
-    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rest: list[pa.RecordBatch] = []  # of the meeting that may go on
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            key = [batch.column(i).to_numpy() for i in range(3)]
-            same = np.logical_and.reduce([k == k[-1] for k in key])
-            cut = batch.num_rows - int(same.sum())
-            if rest and (cut or any(rest[-1].column(i)[-1].as_py() != key[i][0] for i in range(3))):
-                yield from _pairs_across(pa.Table.from_batches([*rest, batch.slice(0, cut)]), least)
-                rest = []
-            elif cut:
-                yield from _pairs_across(pa.Table.from_batches([batch.slice(0, cut)]), least)
-            rest.append(batch.slice(cut))
-        if rest:
-            yield from _pairs_across(pa.Table.from_batches(rest), least)
-
-    rows.repartition(*meeting).sortWithinPartitions(*meeting).mapInArrow(pairs, "a bigint, b bigint").distinct().write.parquet(f"{folder}/pairs")
-    return unsettled.sparkSession.read.parquet(f"{folder}/pairs")
+    return rows.select(*meeting, "doc_id", "class_id", *(c for c in payload.columns if c != "doc_id")).repartition(*meeting).sortWithinPartitions(*meeting)
+
+
+def _with_classes(rows: DataFrame, classes: DataFrame) -> DataFrame:
+    """``rows`` with their class_id, that of their own doc_id if they have no other."""
+    return rows.join(classes.toDF("doc_id", "class_id").hint("merge"), "doc_id", "left").withColumn("class_id", F.coalesce("class_id", "doc_id"))
+
+
+def _join_all(sketches: DataFrame, documents: DataFrame, classes: DataFrame, least: float, folder: str) -> DataFrame:
+    """``classes`` (id, class_id), joined by every pair of documents that share a band."""
+    spark = sketches.sparkSession
+    members = _with_classes(sketches, classes).select(F.posexplode("bands").alias("number", "band"), "doc_id", "class_id", "size")
+    close = _meetings(members.drop("number"), sketches.select("doc_id", "sketch")).mapInArrow(_resembling, "band bigint, doc_id bigint").distinct()
+    members.drop("class_id").join(close.hint("merge"), ["band", "doc_id"]).write.parquet(f"{folder}/close")
+    close = spark.read.parquet(f"{folder}/close")
+    _shingles(documents, close).write.parquet(f"{folder}/close_shingles")
+    sets = spark.read.parquet(f"{folder}/close_shingles").select("doc_id", "shingles.*")
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in _whole_meetings(batches):
+            places, links = _meeting_places(table), []
+            for a, b in zip(places, places[1:]):
+                own = table.slice(a, b - a)
+                read = [(np.frombuffer(h, np.uint64), np.frombuffer(w, np.int32)) for h, w in zip(own.column(5).to_pylist(), own.column(6).to_pylist())]
+                links += joined_classes(read, own.column(4).to_numpy(), least)
+            yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in links], pa.int64()) for i in (0, 1)], ["a", "b"])
+
+    for low, high in BAND_GROUPS:
+        own = _with_classes(close.where(F.col("number").between(low, high - 1)).drop("number"), classes)
+        links = checkpointed(_meetings(own, sets).mapInArrow(join, "a bigint, b bigint").distinct())
+        if not links.isEmpty():
+            classes = connected_classes(links.union(classes.select("id", "class_id")))
+    return classes
+
+
+def _shingles(documents: DataFrame, named: DataFrame) -> DataFrame:
+    """doc_id and weighted shingles of the documents whose doc_id ``named`` holds."""
+    # merge joins throughout: the pairs grow with the corpus, so none of these sides is small
+    found = documents.select("doc_id", "text").join(named.select("doc_id").distinct().hint("merge"), "doc_id", "left_semi")
+    return found.select("doc_id", _weighted_sets.asNondeterministic()(F.col("text")).alias("shingles"))
 
 
 def _similar(pairs: DataFrame, documents: DataFrame, least: float, folder: str) -> DataFrame:
     """Those ``pairs`` whose exact similarity is ``least`` or more, with it."""
-    # merge joins throughout: the pairs grow with the corpus, so none of these sides is small
-    named = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct().hint("merge")
-    found = documents.select("doc_id", "text").join(named, "doc_id", "left_semi")
-    found.select("doc_id", _weighted_sets.asNondeterministic()(F.col("text")).alias("shingles")).write.parquet(f"{folder}/shingles")
+    _shingles(documents, pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))).write.parquet(f"{folder}/shingles")
     sets = documents.sparkSession.read.parquet(f"{folder}/shingles")
     a, b = (sets.select(F.col("doc_id").alias(name), F.col("shingles").alias(f"{name}_set")) for name in "ab")
     scored = pairs.join(b.hint("merge"), "b").join(a.hint("merge"), "a").select("a", "b", _similarity.asNondeterministic()(F.col("a_set"), F.col("b_set")).alias("similarity"))
@@ -282,7 +389,7 @@ def near_duplicate_classes(documents: DataFrame, least: float = SIMILAR) -> Data
     """
     spark, folder = documents.sparkSession, new_run_folder(documents.sparkSession, "near_duplicates")
     documents = documents.select(F.col("doc_id").cast("bigint"), "text")
-    documents.mapInArrow(_sketches, "doc_id bigint, content binary, bands array<bigint>, sketch binary").write.parquet(f"{folder}/sketches")
+    documents.mapInArrow(_sketches, "doc_id bigint, content binary, bands array<bigint>, sketch binary, size bigint").write.parquet(f"{folder}/sketches")
     sketches = spark.read.parquet(f"{folder}/sketches")
     firsts = sketches.where("content is not null and doc_id is not null").groupBy("content").agg(F.min("doc_id").alias("first_id"))
     # written, so that the joins below can split the many copies of one text over tasks
@@ -290,14 +397,7 @@ def near_duplicate_classes(documents: DataFrame, least: float = SIMILAR) -> Data
     firsts = spark.read.parquet(f"{folder}/firsts").hint("merge")
     different = sketches.join(firsts, "content").where("doc_id = first_id").dropDuplicates(["content"])
     classes = connected_classes(_similar(_first_candidates(different, folder), documents, least, folder))
-    _unsettled(different, classes).write.parquet(f"{folder}/unsettled")
-    unsettled = spark.read.parquet(f"{folder}/unsettled")
-    for agreeing in AGREEMENTS:
-        place = f"{folder}/{agreeing}"
-        candidates = _candidates(unsettled, classes, agreeing, place)
-        if not candidates.isEmpty():
-            links = _similar(candidates, documents, least, place).select("a", "b")
-            classes = connected_classes(links.union(classes.select("id", "class_id")))
+    classes = _join_all(different, documents, classes, least, folder)
     classes = classes.withColumnRenamed("id", "first_id")
     members = sketches.select("doc_id", "content").join(firsts, "content", "left").withColumn("first_id", F.when(F.col("doc_id").isNotNull(), F.coalesce("first_id", "doc_id")))
     return members.join(classes, "first_id", "left").select("doc_id", F.coalesce("class_id", "first_id").alias("class_id"))
