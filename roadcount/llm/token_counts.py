@@ -55,18 +55,23 @@ def length_counter(vocabulary: str) -> tuple[Callable[[list[str]], list[int]], b
     """A function from texts to numbers of tokens for a ``tokenizers`` file, and whether
     texts may be cut. Special tokens written out in a text count as one token."""
     spec = json.loads(vocabulary)
-    model, words = spec["model"], spec.get("pre_tokenizer") or {}
-    plain = not any(spec.get(k) for k in ("normalizer", "truncation", "padding")) and not any(
-        model.get(k) for k in ("dropout", "unk_token", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
-    )
-    if not (plain and model["type"] == "BPE" and words.get("type") == "ByteLevel" and words.get("use_regex") and not words.get("add_prefix_space")):
+
+    @lru_cache(maxsize=1)
+    def library():
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         tokenizer = Tokenizer.from_str(vocabulary)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        return lambda texts: [len(x) for x in tokenizer.encode_batch_fast(texts, add_special_tokens=False)], False
+        return tokenizer
+
+    model, words = spec["model"], spec.get("pre_tokenizer") or {}
+    plain = not any(spec.get(k) for k in ("normalizer", "truncation", "padding")) and not any(
+        model.get(k) for k in ("dropout", "unk_token", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
+    )
+    if not (plain and model["type"] == "BPE" and words.get("type") == "ByteLevel" and words.get("use_regex") and not words.get("add_prefix_space")):
+        return lambda texts: [len(x) for x in library().encode_batch_fast(texts, add_special_tokens=False)], False
 
     import tiktoken
 
@@ -78,7 +83,14 @@ def length_counter(vocabulary: str) -> tuple[Callable[[list[str]], list[int]], b
         mergeable_ranks={bytes(map(codes.__getitem__, t)): i for t, i in model["vocab"].items() if t not in special},
         special_tokens=special,
     )
-    return lambda texts: [len(encoder.encode_to_numpy(t, allowed_special="all")) for t in texts], True
+
+    def length(text: str) -> int:
+        try:
+            return len(encoder.encode_to_numpy(text, allowed_special="all"))
+        except ValueError:  # more white space in a row than its pattern can take
+            return len(library().encode(text, add_special_tokens=False))
+
+    return lambda texts: [length(t) for t in texts], True
 
 
 def text_lengths(texts: list[str], vocabulary: str) -> np.ndarray:

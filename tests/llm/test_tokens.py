@@ -30,6 +30,13 @@ def test_counts_equal_the_library(documents, tokenizer_dir):
     assert count_tokens(documents([]), file).count() == 0
 
 
+def test_very_long_white_space(tokenizer_dir):
+    with open(f"{tokenizer_dir}/byte_bpe_50k.json", encoding="utf-8") as f:
+        vocabulary = f.read()
+    text = f"a{' ' * 1_000_000}b"
+    assert text_lengths([text, "a b"], vocabulary).tolist() == [len(Tokenizer.from_str(vocabulary).encode(text, add_special_tokens=False)), 2]
+
+
 def test_counts_by_other_vocabularies(tokenizer_dir):
     with open(f"{tokenizer_dir}/word_bpe_49k.json", encoding="utf-8") as f:
         vocabulary = f.read()
@@ -90,6 +97,7 @@ def test_documents_are_restored(spark, documents, piece_file, piece_model):
             assert r.ids == library.encode(texts[r.doc_id] or "")
     _, decode = piece_coder(spark, piece_file)
     ids = library.encode("some text")
+    assert encode_documents(documents([]), piece_file).count() == 0
     assert spark.createDataFrame([(ids,), ([],)], "ids array<int>").select(decode("ids")).collect() == [("some text",), ("",)]
 
 
