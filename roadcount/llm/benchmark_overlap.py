@@ -23,6 +23,7 @@ from roadcount.session import checkpointed
 WINDOW_WORDS = 13
 GROUP_BYTES = 32 << 20
 CURSOR_BYTES = 1024
+COMPARED_BYTES = 4 << 20
 OVERLAP = f"n_words: bigint, hits: {SPANS}, items: array<string>"
 
 
@@ -72,7 +73,10 @@ class Strings:
         places = np.repeat(places, high - low)
         fits = places + self.lengths[which] <= len(text)
         places, which = places[fits], which[fits]
-        same = same_spans(text, places, self.text, self.starts[which], self.lengths[which])
+        # a text full of matches has many times its own length to compare: in slices
+        slices = np.flatnonzero(np.diff(np.cumsum(self.lengths[which]) // COMPARED_BYTES)) + 1
+        same = [same_spans(text, p, self.text, self.starts[w], self.lengths[w]) for p, w in zip(np.split(places, slices), np.split(which, slices))]
+        same = np.concatenate(same)
         return places[same], which[same]
 
 

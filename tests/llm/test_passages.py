@@ -2,13 +2,14 @@
 
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
 import pytest
 
 from roadcount.llm import near_duplicates, texts
-from roadcount.llm.benchmark_overlap import find_overlap
+from roadcount.llm.benchmark_overlap import find_overlap, search_strings
 from roadcount.llm.repeated_passages import remove_repeated
 from tests.llm.conftest import invented_text, odd_rows
 
@@ -156,3 +157,15 @@ def test_hashes_of_long_texts_equal_those_of_short_ones(monkeypatch):
     whole = texts.hash_spans(data, starts, ends)
     monkeypatch.setattr(texts, "HASH_BYTES", 100)
     assert (texts.hash_spans(data, starts, ends) == whole).all() and len(set(whole.tolist())) == 4
+
+
+def test_a_long_text_full_of_matches_needs_little_memory():
+    item = invented_text(5, 400)
+    groups, _ = search_strings([("a", item)])
+    line = " " + " ".join(words(item)) + " "
+    text = np.frombuffer((line * (3_000_000 // len(line))).encode(), np.uint8)
+    tracemalloc.start()
+    found = sum(len(group.search(text)[0]) for group in groups)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found > 300_000 and peak < 250e6
