@@ -18,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +29,7 @@ from roadcount.llm.texts import mix, pack, parts, read_table, unpack, word_hashe
 CLASSES = 1 << 20
 PRIOR = 5.0
 BUCKETS_PER_PARTITION = 4
+BUCKET_BYTES = 32 << 20  # of text, at most, for each bucket
 _ANY = np.array([0x9E3779B97F4A7C15], np.uint64)  # stands for every token, to count them all
 
 
@@ -92,14 +94,17 @@ def language_scores(documents: DataFrame, target: DataFrame) -> DataFrame:
     A document's own bigrams are no evidence for the documents' model. A null
     text or one without words has no tokens and the score 0; repeated rows repeat.
     """
-    buckets = BUCKETS_PER_PARTITION * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     own = documents.select(F.lit(False).alias("is_target"), F.col("doc_id").cast("bigint"), "text")
     rows = own.union(target.select(F.lit(True), F.lit(None).cast("bigint"), "text"))
+    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    tasks = max(int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // (BUCKETS_PER_PARTITION * BUCKET_BYTES))
+    buckets = BUCKETS_PER_PARTITION * tasks
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part = TaskContext.get().partitionId() << 32
-        for batch in batches:
-            start, is_target = 0, bool(batch.num_rows and batch.column(0)[0].as_py())
+        # a batch may hold rows of both tables
+        for batch, is_target in ((b.filter(pc.equal(b.column(0), t)), t) for b in batches for t in (False, True)):
+            start = 0
             for texts in parts(batch.column(2)):
                 ids = batch.column(1).slice(start, len(texts)).to_pylist()
                 start, part = start + len(texts), part + 1
@@ -139,8 +144,9 @@ def language_scores(documents: DataFrame, target: DataFrame) -> DataFrame:
         total = Terms(names, places).gains(tokens, counts)
         return pa.table({"doc_id": pa.array(list(ids), pa.int64()), "n_tokens": pa.array(tokens, pa.int64()), "score": pa.array(total / np.maximum(tokens, 1))})
 
-    answers = rows.mapInArrow(send, "bucket int, part bigint, is_target boolean, message binary").groupBy("bucket").applyInArrow(meet, "part bigint, bucket int, message binary")
-    return answers.groupBy("part").applyInArrow(score, "doc_id bigint, n_tokens bigint, score double")
+    sent = rows.mapInArrow(send, "bucket int, part bigint, is_target boolean, message binary")
+    answers = sent.repartition(tasks, "bucket").groupBy("bucket").applyInArrow(meet, "part bigint, bucket int, message binary")
+    return answers.repartition(tasks, "part").groupBy("part").applyInArrow(score, "doc_id bigint, n_tokens bigint, score double")
 
 
 def conversation_likeness(spark: SparkSession, folder: str) -> DataFrame:
