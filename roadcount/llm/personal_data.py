@@ -4,7 +4,8 @@ Fixed rules find e-mail addresses, IP addresses, payment cards and phone numbers
 semi-Markov conditional random field adds what they miss: passwords and keys, and
 numbers written in other ways. It scores whole spans, a few neighbouring tokens each,
 by how they look and what stands before them, and dynamic programming picks boundaries
-and kinds together. Only runs of tokens with digits or an @ are candidates.
+and kinds together. Candidates are runs of tokens with digits or an @, and whatever is
+assigned to a password, a key or the like (``password=...``).
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from itertools import takewhile
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -66,17 +68,23 @@ def rule_spans(text: str) -> list[tuple[int, int, str]]:
 
 
 LONGEST_SPAN = 5  # tokens
+STRETCH = 2000  # tokens of a run scored at once
 _TOKEN = re.compile(r"[A-Za-z0-9@._%+/-]+")
 _SIGN = re.compile("[0-9@]")
 _BETWEEN = re.compile(r"[ ()-]{1,2}")
-_NAMED = re.compile(r"(?i)(pass|pwd|secret|token|key|auth|credential)\w*\W*$")
+_NAMES = r"(?i)(?:pass|pwd|secret|token|key|auth|credential)"
+_NAMED = re.compile(_NAMES + r"\w*\W*$")
+_ASSIGNED = _NAMES + r'[A-Za-z0-9_]{0,20}"? ?[=:] ?"?'
+_ASSIGNMENT = re.compile(_ASSIGNED)
 
 
 def candidate_runs(text: str) -> Iterator[list[tuple[int, int]]]:
-    """Runs of tokens with digits or an @ that stand close to each other."""
+    """Runs of tokens with digits or an @, or that follow an assignment to a secret's name,
+    and stand close to each other."""
     run: list[tuple[int, int]] = []
+    assigned = {m.end() for m in _ASSIGNMENT.finditer(text)}
     for m in _TOKEN.finditer(text):
-        if not _SIGN.search(m[0]):
+        if not _SIGN.search(m[0]) and m.start() not in assigned:
             continue
         start, end = m.start(), m.start() + len(m[0].rstrip("."))
         if run and not _BETWEEN.fullmatch(text, run[-1][1], start):
@@ -93,6 +101,7 @@ def span_features(text: str, start: int, end: int, tokens: int) -> list[float]:
     digits = _NOT_DIGIT.sub("", span)
     letters = sum(c.isalpha() for c in span)
     changes = sum(a.isdigit() != b.isdigit() for a, b in zip(span, span[1:]) if a.isalnum() and b.isalnum())
+    capitals = sum(a.islower() and b.isupper() for a, b in zip(span, span[1:]))
     groups = span.split(".")
     return [
         1.0,
@@ -112,6 +121,8 @@ def span_features(text: str, start: int, end: int, tokens: int) -> list[float]:
         float(tokens == 1 and letters > 0 and len(span) >= 16),
         float(bool(_NAMED.search(before))),
         float(before[-1:] in ("=", '"', ":") or before[-2:] in ("= ", ": ")),
+        float(tokens == 1 and letters == len(span) and capitals < 2 and len(span) < 14),
+        float(tokens == 1 and letters == len(span) and capitals >= 2),
     ]
 
 
@@ -121,10 +132,11 @@ class SpanModel:
 
     weights: np.ndarray
 
-    def scored(self, text: str, run: list[tuple[int, int]]) -> tuple[list[tuple[int, int]], np.ndarray, np.ndarray]:
+    def scored(self, text: str, run: list[tuple[int, int]], ends: range | None = None) -> tuple[list[tuple[int, int]], np.ndarray, np.ndarray]:
         """All candidate spans of a run, as (first token, end token), their features, and
-        their score for each kind. Only single tokens can be outside."""
-        spans = [(i, j) for j in range(1, len(run) + 1) for i in range(max(0, j - LONGEST_SPAN), j)]
+        their score for each kind. Only single tokens can be outside. ``ends`` picks the spans
+        by their end tokens."""
+        spans = [(i, j) for j in ends or range(1, len(run) + 1) for i in range(max(0, j - LONGEST_SPAN), j)]
         x = np.array([span_features(text, run[i][0], run[j - 1][1], j - i) for i, j in spans])
         scores = x @ self.weights
         scores[[j - i > 1 for i, j in spans], -1] = -np.inf
@@ -132,11 +144,12 @@ class SpanModel:
 
     def best(self, text: str, run: list[tuple[int, int]]) -> list[tuple[int, int, str]]:
         """The most likely spans of a run."""
-        spans, _, scores = self.scored(text, run)
         total, last = [0.0] + [-np.inf] * len(run), [(0, 0)] * (len(run) + 1)
-        for (i, j), kind, score in zip(spans, scores.argmax(axis=1), scores.max(axis=1)):
-            if total[i] + score > total[j]:
-                total[j], last[j] = total[i] + score, (i, int(kind))
+        for start in range(1, len(run) + 1, STRETCH):
+            spans, _, scores = self.scored(text, run, range(start, min(start + STRETCH, len(run) + 1)))
+            for (i, j), kind, score in zip(spans, scores.argmax(axis=1).tolist(), scores.max(axis=1).tolist()):
+                if total[i] + score > total[j]:
+                    total[j], last[j] = total[i] + score, (i, kind)
         found, j = [], len(run)
         while j:
             i, kind = last[j]
@@ -184,6 +197,9 @@ def composed_examples(count: int, seed: int = 7) -> Iterator[tuple[str, int, int
         ("secret", lambda: some("0123456789abcdef", 16, 40)),
         ("secret", lambda: "AKIA" + some(low.upper() + "234567", 16, 16)),
         ("secret", lambda: some(low + low.upper() + digit, 20, 40)),
+        ("letters", lambda: some(low + low.upper(), 14, 30)),
+        ("letters", lambda: "".join(some(low, 4, 8).capitalize() for _ in range(r.randint(3, 4)))),
+        ("word", lambda: r.choice([some(low, 2, 12), some(low, 2, 12).capitalize()])),
         (None, lambda: str(r.randint(1, 2100))),
         (None, lambda: f"{r.randint(0, 30)}.{r.randint(0, 20)}"),
         (None, lambda: f"{r.randint(1900, 2100)}-{r.randint(10, 12)}-{r.randint(10, 28)}"),
@@ -196,8 +212,12 @@ def composed_examples(count: int, seed: int = 7) -> Iterator[tuple[str, int, int
     for n in range(count):
         kind, make = makers[n % len(makers)]
         lead = some(low, 2, 8) + " "
+        names = ['token = "', "password=", "api_key: ", "secret="]
         if kind == "secret":
-            lead += r.choice(["", 'token = "', "password=", "api_key: ", "secret="])
+            lead += r.choice(["", *names])
+        elif kind in ("letters", "word"):  # only what is assigned is looked at
+            lead += r.choice(names)
+            kind = "secret" if kind == "letters" else None
         span = make()
         start = len(lead) + (span[0] == "(")
         number = some(digit, 1, 2) + " " if r.random() < 0.2 else ""
@@ -245,9 +265,10 @@ def find_spans(text: str, model: SpanModel) -> list[dict]:
 _SIGNS = byte_class(b"0123456789@", beyond_ascii=False)
 
 
-def _rows_with_signs(texts: pa.Array) -> np.ndarray:
+def _rows_to_search(texts: pa.Array) -> np.ndarray:
     data, offsets = utf8(texts)
-    return np.flatnonzero(np.diff(np.searchsorted(np.flatnonzero(_SIGNS[data]), offsets)))
+    signs = np.diff(np.searchsorted(np.flatnonzero(_SIGNS[data]), offsets)) > 0
+    return np.flatnonzero(signs | pc.match_substring_regex(texts, _ASSIGNED).fill_null(False).to_numpy(zero_copy_only=False))
 
 
 def span_finder(spark: SparkSession, model: SpanModel) -> Callable[[Column], Column]:
@@ -260,7 +281,7 @@ def span_finder(spark: SparkSession, model: SpanModel) -> Callable[[Column], Col
         found: list[list[dict]] = []
         for column in parts(texts):
             rows: list[list[dict]] = [[] for _ in range(len(column))]
-            for row in _rows_with_signs(column):
+            for row in _rows_to_search(column):
                 rows[row] = find_spans(column[int(row)].as_py(), known.value)
             found += rows
         kind = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("by_rule", pa.bool_())])

@@ -3,6 +3,7 @@
 import math
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -181,3 +182,58 @@ def test_repeated_queries_keep_all_matches(spark):
 def test_products_beyond_double_precision():
     a, b = np.array([[2.0**30, 1.0]]), np.array([[2.0**30, 1.0], [2.0**40, 0.0], [-(2.0**40), 0.0]])
     assert nearest_vectors.products(a, b).tolist() == [[2**60 + 1, 2**63 - 1, -(2**63) + 1]]
+
+
+def test_scores_do_not_depend_on_partitions(spark, documents):
+    docs = documents([(i, invented_text(i, 50)) for i in range(8)])
+    target = spark.createDataFrame([(invented_text(i, 60),) for i in range(900, 905)], "text string")
+    one, many = (
+        {r.doc_id: r.score for r in language_scores.language_scores(docs.repartition(n), target.repartition(n)).coalesce(1).collect()} for n in (1, 8)
+    )
+    whole = {r.doc_id: r.score for r in language_scores.language_scores(docs.coalesce(1).sort("doc_id"), target.coalesce(1)).collect()}
+    assert one == pytest.approx(many) and one == pytest.approx(whole) and one.keys() == set(range(8))
+
+
+def test_best_spans_equal_all_segmentations(monkeypatch):
+    monkeypatch.setattr(personal_data, "STRETCH", 3)
+    r = np.random.default_rng(4)
+    text = "12 ab3 4.5.6.7 a@b.c 555 (0199)"
+    (run,) = personal_data.candidate_runs(text)
+
+    def segmentations(tokens):
+        if tokens == 0:
+            yield []
+        for i in range(max(0, tokens - personal_data.LONGEST_SPAN), tokens):
+            yield from ([*s, (i, tokens)] for s in segmentations(i))
+
+    for _ in range(30):
+        model = personal_data.SpanModel(r.normal(size=(len(personal_data.span_features("0", 0, 1, 1)), len(personal_data.KINDS) + 1)))
+        spans, _, scores = model.scored(text, run)
+        score, kind = dict(zip(spans, scores.max(axis=1))), dict(zip(spans, scores.argmax(axis=1)))
+        best = max(segmentations(len(run)), key=lambda s: sum(score[x] for x in s))
+        expected = [(run[i][0], run[j - 1][1], personal_data.KINDS[kind[i, j]]) for i, j in best if kind[i, j] < len(personal_data.KINDS)]
+        assert model.best(text, run) == expected
+
+
+def test_secrets_of_letters_alone(spark, documents, span_model):
+    # the secrets are made up
+    texts = {1: "use password=CorrectHorseBattery here", 2: "the key: value pairs and Token: Ring", 3: "Passwords: they matter"}
+    find = personal_data.span_finder(spark, span_model)
+    found = {r.doc_id: r.m for r in documents([*texts.items()]).select("doc_id", personal_data.masked(F.col("text"), find(F.col("text"))).alias("m")).collect()}
+    assert found == texts | {1: "use password=<secret> here"}
+
+
+def test_long_lists_of_numbers_need_little_memory(span_model):
+    text = " ".join(map(str, range(1000, 60_000)))
+    tracemalloc.start()
+    found = personal_data.find_spans(text, span_model)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 60e6 and [(s["start"], s["end"], s["kind"]) for s in found if s["by_rule"]] == personal_data.rule_spans(text)
+
+
+def test_empty_tables(spark, documents, span_model):
+    empty = documents([])
+    assert empty.select(personal_data.span_finder(spark, span_model)(F.col("text"))).count() == 0
+    model = quality.fit_quality_model(empty, spark.createDataFrame([], "doc_id bigint, quality int"))
+    assert empty.select(quality.quality_scorer(spark, model)("text")).count() == 0
