@@ -39,16 +39,16 @@ def count_detections(detector_outputs: DataFrame) -> DataFrame:
     )
 
 
-def latest_runs(detector_outputs: DataFrame) -> DataFrame:
-    """The latest run (greatest run_at) per image_id, with its class counts.
+def latest_runs(detector_outputs: DataFrame, key: str = "image_id") -> DataFrame:
+    """The latest run (greatest run_at) per ``key``, with its class counts.
 
     ``run_failed`` is true when that run reported an error.
     """
-    runs = detector_outputs.select("image_id", "run_at", "class_ids", "elapsed_ms", "error")
-    latest = keep_latest(runs, "image_id", order="run_at")
+    runs = detector_outputs.select(key, "run_at", "class_ids", "elapsed_ms", "error")
+    latest = keep_latest(runs, key, order="run_at")
     counts = class_counts(F.col("class_ids"))
     return latest.select(
-        "image_id",
+        key,
         "run_at",
         "elapsed_ms",
         F.col("error").isNotNull().alias("run_failed"),
@@ -68,6 +68,11 @@ def objects_of_batch(items: DataFrame, frame_objects: DataFrame) -> DataFrame:
     return frame_objects.where(F.col("s3_key").between(F.lit(keys["least"]), F.lit(keys["greatest"])))
 
 
+def runs_of_batch(items: DataFrame, detector_outputs: DataFrame) -> DataFrame:
+    """The detector runs of the batch's images, so that only these are aggregated."""
+    return detector_outputs.join(items.select("image_id").distinct(), "image_id", "left_semi")
+
+
 def with_day_part(items: DataFrame) -> DataFrame:
     """Adds the parsed capture time (``capture_local``, ``capture_utc``), ``hour``
     (wall clock of capture, noon when unparsed) and ``day_part``."""
@@ -115,13 +120,13 @@ def estimate_counts(items: DataFrame, camera_rules: DataFrame) -> DataFrame:
     return adjusted.select(*keep, *outs)
 
 
-def detector_fallback(items: DataFrame, frame_objects: DataFrame, detector_outputs: DataFrame) -> DataFrame:
+def detector_fallback(items: DataFrame, frame_objects: DataFrame, detector_outputs: DataFrame, run_key: str = "image_id") -> DataFrame:
     """Per event: whether its object exists, its latest detector run, and the count
     source: 'failed' (no object, or the latest run failed), 'model' (a run without
-    error), else 'profile'.
+    error), else 'profile'. Runs belong to images, or to events by ``run_key``.
     """
     with_object = items.join(stored_object_keys(frame_objects), ["bucket", "s3_key"], "left")
-    with_run = with_object.join(latest_runs(detector_outputs), "image_id", "left")
+    with_run = with_object.join(latest_runs(detector_outputs, run_key), run_key, "left")
     has_object = F.coalesce(F.col("has_object"), F.lit(False))
     run_failed = F.col("run_failed")
     source = (
@@ -132,7 +137,9 @@ def detector_fallback(items: DataFrame, frame_objects: DataFrame, detector_outpu
     return with_run.withColumn("has_object", has_object).withColumn("count_source", source)
 
 
-def measure_frames(items: DataFrame, frame_objects: DataFrame, detector_outputs: DataFrame, camera_rules: DataFrame) -> DataFrame:
+def measure_frames(
+    items: DataFrame, frame_objects: DataFrame, detector_outputs: DataFrame, camera_rules: DataFrame, run_key: str = "image_id"
+) -> DataFrame:
     """Measure every work item: five class counts, total, level, source, fact time
     and inference time.
 
@@ -140,7 +147,7 @@ def measure_frames(items: DataFrame, frame_objects: DataFrame, detector_outputs:
     ('profile') or are zero ('failed'). The fact time is the UTC capture time,
     else the upload time, truncated to whole seconds.
     """
-    decided = detector_fallback(items, frame_objects, detector_outputs)
+    decided = detector_fallback(items, frame_objects, detector_outputs, run_key)
     estimated = estimate_counts(decided, camera_rules)
     src = F.col("count_source")
     counts = {}

@@ -26,12 +26,12 @@ from roadcount.session import new_run_folder
 from roadcount.sources import queue
 from roadcount.sources.tables import SourceTables
 
-DETECTOR_COLUMNS = ["image_id", "run_at", "class_ids", "elapsed_ms", "error"]
+RUN_COLUMNS = ["run_at", "class_ids", "elapsed_ms", "error"]
 FACT_OUTPUT = [f.name for f in schemas.FACT_ROWS.fields]
 
 
-def held_event_ids(wh: Warehouse, batch_items: DataFrame, below_batch: int) -> DataFrame:
-    """Event ids of ``batch_items`` already stored by an earlier batch.
+def held_event_ids(wh: Warehouse, batch_items: DataFrame) -> DataFrame:
+    """Event ids of ``batch_items`` that a finished batch stored already.
 
     Only the index's hash buckets that the batch touches are read: their numbers (at most
     the index's bucket count) are collected and prune the index partitions. External
@@ -39,18 +39,18 @@ def held_event_ids(wh: Warehouse, batch_items: DataFrame, below_batch: int) -> D
     """
     ids = batch_items.select("event_id").distinct().withColumn("id_bucket", id_bucket(F.col("event_id")))
     touched = [r["id_bucket"] for r in ids.select("id_bucket").distinct().collect()]
-    stored = wh.event_index(below_batch).where(F.col("id_bucket").isin(touched))
+    stored = wh.event_index().where(F.col("id_bucket").isin(touched))
     held = stored.join(ids, ["id_bucket", "event_id"], "left_semi").select("event_id")
     if not wh.external_is_indexed():
         held = held.union(wh.external_facts.select("event_id").join(ids.select("event_id"), "event_id", "left_semi"))
     return held.distinct()
 
 
-def new_work_items(wh: Warehouse, classified: DataFrame, load_batch: int) -> DataFrame:
+def new_work_items(wh: Warehouse, classified: DataFrame) -> DataFrame:
     """First valid delivery per event among classified deliveries, minus events
     already loaded."""
     items = queue.first_deliveries(queue.typed_of(classified, keep_body=False))
-    return items.join(held_event_ids(wh, items, load_batch), "event_id", "left_anti")
+    return items.join(held_event_ids(wh, items), "event_id", "left_anti")
 
 
 def image_rows(items: DataFrame, stored_images: DataFrame, load_batch: int) -> DataFrame:
@@ -72,24 +72,26 @@ def load_deliveries(
     on_images_written=None,
     detector_factory: Callable[[], Detector] | None = None,
 ) -> None:
-    """Load one batch of deliveries as ``load_batch`` (idempotent per batch).
+    """Load one batch of deliveries as ``load_batch``, a number that no job used before.
 
-    With a detector, stored images that no detector ever ran on are detected first. Their
-    runs are stored like any other, failed ones with their error.
+    With a detector, events whose image no detector ever ran on are detected first, each
+    from its own object. Their runs are stored, failed ones with their error.
     """
-    wh.write_attempt(load_batch)
     classified = queue.classify_deliveries(deliveries).persist(StorageLevel.MEMORY_AND_DISK)
-    wh.write_rejects(queue.rejected_of(classified), load_batch)
-    items = new_work_items(wh, classified, load_batch).persist(StorageLevel.MEMORY_AND_DISK)
+    rejected = queue.rejected_of(classified).join(wh.rejects().select("delivery_id"), "delivery_id", "left_anti")
+    wh.write_rejects(rejected, load_batch)
+    items = new_work_items(wh, classified).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         own_objects = measure.objects_of_batch(items, frame_objects)
+        runs, run_key = measure.runs_of_batch(items, detector_outputs), "image_id"
         if detector_factory is not None:
-            known = detector_outputs.select(*DETECTOR_COLUMNS).unionByName(wh.detections().select(*DETECTOR_COLUMNS))
-            pending = items.join(known.select("image_id"), "image_id", "left_anti")
-            runs = detect_objects(frames_to_detect(pending, own_objects), detector_factory)
-            wh.write_detections(runs.withColumn("run_at", F.current_timestamp().cast("timestamp_ntz")), load_batch)
-            detector_outputs = known.unionByName(wh.detections(load_batch).select(*DETECTOR_COLUMNS))
-        frames = measure.measure_frames(items, own_objects, detector_outputs, camera_rules).persist(StorageLevel.MEMORY_AND_DISK)
+            images = items.select("event_id", "image_id")
+            pending = items.join(runs.select("image_id"), "image_id", "left_anti")
+            found = detect_objects(frames_to_detect(pending, own_objects), detector_factory, key="event_id").join(images, "event_id")
+            wh.write_detections(found.withColumn("run_at", F.current_timestamp().cast("timestamp_ntz")), load_batch)
+            known = runs.join(images, "image_id").select("event_id", *RUN_COLUMNS)
+            runs, run_key = known.unionByName(wh.detections(load_batch).select("event_id", *RUN_COLUMNS)), "event_id"
+        frames = measure.measure_frames(items, own_objects, runs, camera_rules, run_key).persist(StorageLevel.MEMORY_AND_DISK)
         wh.write_images(image_rows(items, wh.images(), load_batch), load_batch)
         if on_images_written is not None:
             on_images_written(load_batch)
@@ -126,7 +128,7 @@ def drain_queue(
         upto = ids.agg(F.max("delivery_id").alias("d")).first()["d"]
         if upto is None:
             return written
-        batch = wh.next_batch()
+        batch = wh.begin_batch()
         round_rows = pending.where(F.col("delivery_id") <= F.lit(upto))
         load_deliveries(wh, round_rows, frame_objects, detector_outputs, camera_rules, batch, detector_factory=detector_factory)
         wh.write_commit(batch, int(upto))

@@ -15,23 +15,25 @@ Layout under a warehouse root:
                                      batch (batch 0: the external facts)
     attempts/batch_id=N/             one row per batch that began to write
     commits/batch_id=N/              one row per finished batch: the last delivery
-                                     it consumed
+                                     it consumed, and its micro-batch if a stream
+                                     wrote it
+    corrections/batch_id=N/          detector runs that replaced counts loaded earlier
 
 A frame batch N writes its rows with load_batch = batch_id = N: images, then facts,
 then its commit. Readers see the rows of committed batches only. A job that starts again
 after a crash takes a new number, above all that ever began, so partial output stays
-invisible however the work is cut next time. A stream redoes a micro-batch under its own
-number, with the same rows, and each write replaces that batch's partitions. Fact and image tables that already exist
-elsewhere are registered as external parts and read in place (never copied); their
-rows keep their own load_batch values and count as batch 0.
+invisible however the work is cut next time. Streams do the same: a micro-batch that was
+committed is never loaded again, any other is loaded under a new number. Streams, drains
+and corrections may therefore take turns on one warehouse. Fact and image tables that
+already exist elsewhere are registered as external parts and read in place (never
+copied); their rows keep their own load_batch values and count as batch 0.
 
 The event index answers "is this event stored already?" without reading the
 fact table: one narrow row per event instead of five fact rows, sorted by id
 within each bucket. A batch's ids are joined on (id_bucket, event_id) after the index
 partitions are pruned to the buckets the batch touches - a small share of the
 index for frequent small micro-batches. External facts are indexed once, on first
-use. Rows are appended; a replayed batch appends its ids again, which a
-semi-join ignores, and the batch filter keeps a batch from matching its own ids.
+use. Rows are appended; those of batches without a commit are ignored.
 
 Fact files are range-partitioned on (event_date, camera_id, timestamp) before the
 write: tasks stay balanced even when one camera dominates, each date gets few
@@ -120,6 +122,16 @@ class Warehouse:
         row = self.commits().agg(F.max("batch_id").alias("b"), F.max("last_delivery_id").alias("d")).first()
         return (row["b"], row["d"])
 
+    def begin_batch(self) -> int:
+        """Take the next batch number for a job that is about to write."""
+        batch = self.next_batch()
+        self.write_attempt(batch)
+        return batch
+
+    def micro_batch_is_done(self, epoch: int) -> bool:
+        """Whether the stream's micro-batch ``epoch`` was committed."""
+        return not self.commits().where(F.col("stream_epoch") == epoch).isEmpty()
+
     def next_batch(self) -> int:
         """Number of the next frame batch: above every batch that ever began and every
         load_batch of the external facts and images."""
@@ -190,14 +202,13 @@ class Warehouse:
                 self.path("event_index_external_done")
             )
 
-    def event_index(self, before_batch: int) -> DataFrame:
-        """(event_id, id_bucket) of events stored by batches before ``before_batch``;
-        those of the external facts once ``index_external`` ran."""
-        index = self.read_committed("event_index", INDEX_STORED)
-        return index.where(F.col("batch_id") < before_batch).select("event_id", "id_bucket")
+    def event_index(self) -> DataFrame:
+        """(event_id, id_bucket) of the events that finished batches stored, and those of
+        the external facts once ``index_external`` ran."""
+        return self.read_committed("event_index", INDEX_STORED).select("event_id", "id_bucket")
 
-    def write_commit(self, batch_id: int, last_delivery_id: int | None) -> None:
-        row = self.spark.createDataFrame([(batch_id, last_delivery_id)], "batch_id long, last_delivery_id long")
+    def write_commit(self, batch_id: int, last_delivery_id: int | None, stream_epoch: int | None = None) -> None:
+        row = self.spark.createDataFrame([(batch_id, last_delivery_id, stream_epoch)], "batch_id long, last_delivery_id long, stream_epoch long")
         self.write_partitions(row.withColumn("committed_at", F.current_timestamp().cast("timestamp_ntz")), "commits", ["batch_id"])
 
     # --- set-up ---------------------------------------------------------------------
@@ -221,8 +232,8 @@ class Warehouse:
         return created
 
 
-COMMITS = "batch_id long, last_delivery_id long, committed_at timestamp_ntz"
-DETECTIONS = "image_id string, class_ids array<int>, error string, elapsed_ms bigint, run_at timestamp_ntz, batch_id long"
+COMMITS = "batch_id long, last_delivery_id long, stream_epoch long, committed_at timestamp_ntz"
+DETECTIONS = "event_id string, image_id string, class_ids array<int>, error string, elapsed_ms bigint, run_at timestamp_ntz, batch_id long"
 EXTERNAL_BATCH = 0
 INDEX_BUCKETS = 64
 INDEX_STORED = T.StructType(

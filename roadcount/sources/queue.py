@@ -7,7 +7,8 @@ as the single element of a JSON array (``[`` body ``]``), which rejects
 empty, truncated, single-quoted and byte-order-marked bodies, and once more as the value
 of an object: the parser ignores text after a closed value, and no text can close both. The
 work is split into a few projections so each expensive step (the JSON parse, the
-field lookups, the time parse) runs once per row.
+field lookups, the time parse) runs once per row. Bodies that repeat a key are accepted,
+the last value counting; Spark allows this by a session setting, which is switched on here.
 """
 
 from __future__ import annotations
@@ -44,6 +45,7 @@ def classify_deliveries(frame_events: DataFrame) -> DataFrame:
     never cause a rejection. Field columns are ``f_<key>`` (VARIANT) and
     ``k_<key>`` (the VARIANT type name).
     """
+    frame_events.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     keys = list(rules.REQUIRED_EVENT_KEYS) + list(OPTIONAL_KEYS)
     staged = frame_events.select("delivery_id", "enqueued_at", "body").selectExpr(
         "*",

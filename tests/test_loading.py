@@ -5,6 +5,7 @@ import uuid
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from roadcount.plans import frames, loading
@@ -98,8 +99,8 @@ def test_stream_survives_a_crash_between_writes(spark, tmp_path, small_dir):
         q = start_frame_stream(wh, queue_dir, t.frame_objects, t.detector_outputs, t.camera_rules, max_files_per_trigger=1, on_images_written=hook)
         try:
             q.awaitTermination()
-        except Exception:
-            pass
+        except StreamingQueryException as failure:
+            assert hook is not None and "made-up crash" in str(failure)
 
     run(crash_once)
     assert crashed
@@ -107,9 +108,7 @@ def test_stream_survives_a_crash_between_writes(spark, tmp_path, small_dir):
     run()
     added = stream_added_facts(wh).collect()
     assert _key(added) == _expected_added(spark, small_dir)
-    from roadcount.streaming.frames import stream_base
-
-    new_images = wh.images().where(F.col("load_batch") > stream_base(wh))
+    new_images = wh.images().where(F.col("load_batch") > t.flow_facts.agg(F.max("load_batch")).first()[0])
     assert new_images.groupBy("image_id").count().where("count > 1").count() == 0
     assert new_images.join(t.image_registry, "image_id", "left_semi").count() == 0
     expected = {r["image_id"] for r in loading.load_image_dimension(spark, small_dir).collect()}

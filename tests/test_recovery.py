@@ -4,6 +4,7 @@ import datetime as dt
 import json
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from roadcount import schemas
@@ -11,6 +12,7 @@ from roadcount.plans import ingest, loading, refresh
 from roadcount.plans.warehouse import Warehouse
 from roadcount.sources import queue
 from roadcount.sources.tables import SourceTables
+from roadcount.streaming.frames import start_frame_stream
 
 NIGHT = dt.datetime(2026, 3, 29, 23, 59)
 
@@ -49,13 +51,14 @@ def test_bad_bodies_are_rejected_and_the_rest_is_loaded(spark, tmp_path, small_d
         json.dumps(event(5)).replace("12,", "12.0,"): "bad_type:file_size_bytes",
         json.dumps(event(6, file_size_bytes="12\n")): "bad_type:file_size_bytes",
         json.dumps(event(7, file_size_bytes="12")): None,
+        json.dumps(event(8))[:-1] + ', "note": 1, "note": 2}': None,
     }
     table = deliveries(spark, bodies)
     reasons = {r["delivery_id"]: r["reason"] for r in queue.classify_deliveries(table).select("delivery_id", "reason").collect()}
     assert [reasons[n] for n in range(len(bodies))] == list(bodies.values())
     wh = Warehouse(spark, str(tmp_path / "wh"))
     loading.drain_queue(wh, table, *empty_tables(spark, small_dir))
-    assert {r["event_id"] for r in wh.facts().collect()} == {"event-0", "event-4", "event-7"}
+    assert {r["event_id"] for r in wh.facts().collect()} == {"event-0", "event-4", "event-7", "event-8"}
     assert wh.rejects().count() == sum(r is not None for r in bodies.values())
 
 
@@ -82,6 +85,34 @@ def test_a_crash_after_any_write_repeats_nothing(spark, tmp_path, small_dir, mon
     assert wh.images().count() == 9
 
 
+def test_stream_and_batch_loads_take_turns(spark, tmp_path, small_dir):
+    bodies = [json.dumps(event(n)) for n in range(10)] + ["not an event"] * 3
+    table = deliveries(spark, bodies).cache()
+    others = empty_tables(spark, small_dir)
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+
+    def stream(until, crash=False):
+        def fail(batch):
+            raise RuntimeError("a made-up crash")
+
+        table.where(F.col("delivery_id") < until).coalesce(1).write.mode("append").parquet(str(tmp_path / "queue"))
+        run = start_frame_stream(wh, str(tmp_path / "queue"), *others, on_images_written=fail if crash else None)
+        if crash:
+            with pytest.raises(StreamingQueryException, match="made-up crash"):
+                run.awaitTermination()
+        else:
+            run.awaitTermination()
+
+    stream(3)
+    assert len(loading.drain_queue(wh, table.where("delivery_id < 5"), *others)) == 1
+    stream(7, crash=True)
+    assert len(loading.drain_queue(wh, table.where("delivery_id < 6"), *others)) == 1
+    stream(13)
+    rows = wh.facts().groupBy("event_id", "vehicle_type_id").count().collect()
+    assert len(rows) == 50 and all(r["count"] == 1 for r in rows)
+    assert wh.images().count() == 10 and wh.rejects().count() == 3
+
+
 def test_images_registered_ahead_of_the_facts_stay_single(spark, tmp_path, small_dir):
     t = SourceTables(spark, small_dir)
     known = spark.createDataFrame([("image-0", "a.jpg", "s3://b/k", 12, "image/jpeg", NIGHT, 900)], t.image_registry.schema)
@@ -101,10 +132,11 @@ def test_an_upload_retried_after_midnight_is_stored_once(spark, tmp_path, small_
 
 
 def test_detection_inside_a_load(spark, tmp_path, small_dir):
-    events = [event(n) for n in range(4)]
-    contents = [b"\x02\x02\x03", b"", b"\x07"]  # the fourth image is missing
+    events = [event(n) for n in range(5)]
+    events[4]["image_id"] = "image-2"  # but an object of its own
+    contents = [b"\x02\x02\x03", b"", b"\x07", None, b"\x05\x05"]  # the fourth image is missing
     objects = spark.createDataFrame(
-        [(e["s3_uri"], "b", e["s3_key"], "image/jpeg", c, NIGHT) for e, c in zip(events, contents)],
+        [(e["s3_uri"], "b", e["s3_key"], "image/jpeg", c, NIGHT) for e, c in zip(events, contents) if c is not None],
         "s3_uri string, bucket string, s3_key string, mime_type string, content binary, stored_at timestamp_ntz",
     )
     _, runs, rules = empty_tables(spark, small_dir)
@@ -121,10 +153,10 @@ def test_detection_inside_a_load(spark, tmp_path, small_dir):
     table = deliveries(spark, map(json.dumps, events))
     loading.drain_queue(wh, table, objects, runs, rules, detector_factory=detector)
     counts = {(r["event_id"], r["vehicle_type_id"]): r["count"] for r in wh.facts().collect()}
-    assert len(counts) == 20 and {k: n for k, n in counts.items() if n} == {("event-0", 1): 2, ("event-0", 2): 1, ("event-2", 4): 1}
+    assert len(counts) == 25 and {k: n for k, n in counts.items() if n} == {("event-0", 1): 2, ("event-0", 2): 1, ("event-2", 4): 1, ("event-4", 3): 2}
     sources = {r["event_id"]: r["count_source"] for r in wh.facts().collect()}
-    assert sources == {"event-0": "model", "event-1": "failed", "event-2": "model", "event-3": "failed"}
-    assert {r["image_id"]: r["error"] for r in wh.detections().collect()} == {"image-0": None, "image-1": "ValueError: an empty image", "image-2": None}
+    assert sources == {"event-0": "model", "event-1": "failed", "event-2": "model", "event-3": "failed", "event-4": "model"}
+    assert {r["event_id"]: r["error"] for r in wh.detections().collect()} == {"event-0": None, "event-1": "ValueError: an empty image", "event-2": None, "event-4": None}
     assert loading.drain_queue(wh, table, objects, runs, rules, detector_factory=detector) == []
 
 
