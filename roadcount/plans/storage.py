@@ -32,3 +32,10 @@ def stored_copy(df: DataFrame, name: str, partition_by: str | None = None, parti
     with the same columns in the same order."""
     path = write_table(df, new_run_folder(df.sparkSession, name), partition_by, partition_date_of)
     return df.sparkSession.read.parquet(path).select(*df.columns)
+
+
+def replace_partition(df: DataFrame, path: str, column: str, value: int) -> None:
+    """Write ``df`` as the partition ``column=value`` of the table at ``path``, in place of
+    what it held; no other partition is touched."""
+    rows = df.withColumn(column, F.lit(value).cast("bigint"))
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path)

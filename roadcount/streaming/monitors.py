@@ -15,13 +15,16 @@ of the deltas.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadcount.functions.timeparse import truncate_to_hour
 from roadcount.operators import measure
-from roadcount.plans.warehouse import id_bucket, path_exists
+from roadcount.plans.storage import replace_partition
+from roadcount.plans.warehouse import id_bucket, last_version, path_exists, publish_version, version_path
 from roadcount.session import checkpointed, new_run_folder
 from roadcount.sources import queue
 from roadcount.sources.tables import SourceTables
@@ -29,14 +32,14 @@ from roadcount.streaming.frames import queue_stream
 
 
 def reject_counts_stream(spark: SparkSession, queue_path: str, out_path: str, checkpoint: str, max_files_per_trigger: int | None = None):
-    """Start the reject monitor; each micro-batch rewrites the running table."""
+    """Start the reject monitor; each micro-batch publishes a new version of the table."""
     rejects = queue.malformed_deliveries(queue_stream(spark, queue_path, max_files_per_trigger))
     counts = rejects.groupBy(truncate_to_hour(F.col("enqueued_at")).alias("hour_start"), "reason").agg(
         F.count(F.lit(1)).cast("bigint").alias("rejects")
     )
 
     def publish(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(out_path)
+        publish_version(batch, out_path)
 
     return (
         counts.writeStream.outputMode("complete")
@@ -51,9 +54,10 @@ def streaming_reject_monitor(spark: SparkSession, source: str) -> DataFrame:
     root = new_run_folder(spark, "reject_monitor")
     query = reject_counts_stream(spark, f"{source.rstrip('/')}/frame_events.parquet", f"{root}/table", f"{root}/_checkpoint")
     query.awaitTermination()
-    if not path_exists(spark, f"{root}/table"):
+    last = last_version(spark, f"{root}/table")
+    if last is None:
         return spark.createDataFrame([], "hour_start timestamp_ntz, reason string, rejects bigint")
-    return spark.read.parquet(f"{root}/table")
+    return spark.read.parquet(version_path(f"{root}/table", last))
 
 
 class DeltaTable:
@@ -77,14 +81,8 @@ class DeltaTable:
     def _path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def _write_partition(self, df: DataFrame, name: str, column: str, value: int) -> None:
-        (
-            df.withColumn(column, F.lit(value).cast("bigint"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(column)
-            .parquet(self._path(name))
-        )
+    def write_partition(self, df: DataFrame, name: str, column: str, value: int) -> None:
+        replace_partition(df, self._path(name), column, value)
 
     def seen(self, before: int, buckets: list[int] | None = None) -> DataFrame:
         """Events counted by micro-batches before ``before``, read only from the
@@ -97,7 +95,7 @@ class DeltaTable:
             rows = rows.where(F.col("id_bucket").isin(buckets))
         return rows.select("event_id")
 
-    def _append_seen(self, events: DataFrame, batch_id: int) -> None:
+    def append_seen(self, events: DataFrame, batch_id: int) -> None:
         # appended, bucketed by id: a replayed micro-batch only adds duplicates,
         # which the anti-join ignores, and the batch filter hides them from itself
         rows = events.select("event_id").withColumns(
@@ -132,36 +130,42 @@ class DeltaTable:
         return rows.groupBy(*self.keys).agg(*[F.sum(c).cast("bigint").alias(c) for c in self.sums])
 
     def record(self, batch_id: int, events: DataFrame, deltas: DataFrame, schema: str) -> None:
-        self._append_seen(events, batch_id)
-        self._write_partition(deltas, "deltas", "batch", batch_id)
+        self.append_seen(events, batch_id)
+        self.add(batch_id, deltas, schema)
+
+    def add(self, batch_id: int, deltas: DataFrame, schema: str) -> None:
+        """Store the changes of one micro-batch, in place of those it stored before."""
+        self.write_partition(deltas, "deltas", "batch", batch_id)
         if self.snapshot_every and (batch_id + 1) % self.snapshot_every == 0:
             folded = checkpointed(self._folded(batch_id, schema))
-            self._write_partition(folded, "snapshots", "upto", batch_id)
+            self.write_partition(folded, "snapshots", "upto", batch_id)
             log = self.spark.createDataFrame([(batch_id,)], "upto long")
             log.write.mode("append").parquet(self._path("snapshot_log"))
 
-    def table(self, schema: str) -> DataFrame:
-        """The current aggregate."""
+    def table(self, schema: str, upto: int | None = None) -> DataFrame:
+        """The current aggregate, or that as of micro-batch ``upto``."""
+        if upto is not None:
+            return self._folded(upto, schema)
         if not path_exists(self.spark, self._path("deltas")):
             return self.spark.createDataFrame([], schema)
         last = self.spark.read.parquet(self._path("deltas")).agg(F.max("batch").alias("b")).first()["b"]
         return self._folded(int(last), schema)
 
 
-def start_measured_aggregate(
+def start_measured_stream(
     spark: SparkSession,
     queue_path: str,
     table: DeltaTable,
     frame_objects: DataFrame,
     detector_outputs: DataFrame,
     camera_rules: DataFrame,
-    aggregate,
+    record: Callable[[int, DataFrame, DataFrame], None],
     checkpoint: str,
-    schema: str,
     max_files_per_trigger: int | None = None,
 ):
-    """Start a stream that measures each event once and adds ``aggregate(frames)``
-    per micro-batch to ``table``."""
+    """Start a stream that measures each event once, at its first valid delivery.
+    ``record`` gets each micro-batch's number, new work items and measured frames; it must
+    note the items in ``table`` and bear being called again with the same ones."""
 
     def load(batch: DataFrame, epoch_id: int) -> None:
         items = queue.event_work_items_of(batch).persist(StorageLevel.MEMORY_AND_DISK)
@@ -172,8 +176,8 @@ def start_measured_aggregate(
         seen = table.seen(epoch_id, touched).join(ids, "event_id", "left_semi")
         fresh = items.join(seen, "event_id", "left_anti").persist(StorageLevel.MEMORY_AND_DISK)
         own_objects = measure.objects_of_batch(fresh, frame_objects)
-        frames = measure.measure_frames(fresh, own_objects, detector_outputs, camera_rules)
-        table.record(epoch_id, fresh, aggregate(frames), schema)
+        own_runs = measure.runs_of_batch(fresh, detector_outputs)
+        record(epoch_id, fresh, measure.measure_frames(fresh, own_objects, own_runs, camera_rules))
         fresh.unpersist()
         items.unpersist()
 
@@ -202,9 +206,9 @@ def _run(spark: SparkSession, source: str, name: str, keys, sums, aggregate, sch
     t = SourceTables(spark, source)
     root = new_run_folder(spark, name)
     table = DeltaTable(spark, root, keys, sums)
-    query = start_measured_aggregate(
+    query = start_measured_stream(
         spark, f"{t.folder}/frame_events.parquet", table, t.frame_objects, t.detector_outputs, t.camera_rules,
-        aggregate, f"{root}/_checkpoint", schema,
+        lambda number, items, frames: table.record(number, items, aggregate(frames), schema), f"{root}/_checkpoint",
     )
     query.awaitTermination()
     return table.table(schema)
