@@ -225,3 +225,31 @@ def upload_retries_of(uploads: DataFrame) -> DataFrame:
 
 def upload_retries(spark: SparkSession, source: str) -> DataFrame:
     return upload_retries_of(SourceTables(spark, source).uploads)
+
+
+def trace_frame_stages_of(
+    frame_objects: DataFrame, work_items: DataFrame, detector_outputs: DataFrame, image_registry: DataFrame, flow_facts: DataFrame
+) -> DataFrame:
+    """Per image: whether its object is stored, its events, detector runs and loads, and
+    whether it is catalogued. Every stage adds rows with its own count, and one aggregation
+    sums them, so no stage multiplies another's."""
+    one = F.lit(1).cast("bigint")
+    uris = work_items.select("image_id", "s3_uri").union(image_registry.select("image_id", "s3_uri")).distinct()
+    stages = {
+        "has_object": uris.join(frame_objects.select("s3_uri"), "s3_uri", "left_semi").select("image_id"),
+        "queued_events": work_items.select("image_id"),
+        "detector_runs": detector_outputs.select("image_id"),
+        "catalogued": image_registry.select("image_id"),
+        "loads": flow_facts.select("image_id", "event_id", "load_batch").distinct().select("image_id"),
+    }
+    rows = None
+    for name, found in stages.items():
+        own = found.select("image_id", *[(one if c == name else F.lit(0).cast("bigint")).alias(c) for c in stages])
+        rows = own if rows is None else rows.unionByName(own)
+    sums = rows.groupBy("image_id").agg(*[F.sum(c).alias(c) for c in stages])
+    return sums.withColumns({c: F.col(c) > 0 for c in ("has_object", "catalogued")})
+
+
+def trace_frame_stages(spark: SparkSession, source: str) -> DataFrame:
+    t = SourceTables(spark, source)
+    return trace_frame_stages_of(t.frame_objects, queue.event_work_items_of(t.frame_events), t.detector_outputs, t.image_registry, t.flow_facts)

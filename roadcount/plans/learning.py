@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadcount import rules
+from roadcount.functions.grading import congestion_level
+from roadcount.operators import measure
 from roadcount.operators.measure import with_day_part
 from roadcount.plans.frames import measured_frames
 from roadcount.plans.rollups import hourly_camera_rollup_of, nearest_rank
@@ -91,3 +93,27 @@ def forecast_camera_flow_of(flow_facts: DataFrame, history_days: int = 28, smoot
 
 def forecast_camera_flow(spark: SparkSession, source: str) -> DataFrame:
     return forecast_camera_flow_of(SourceTables(spark, source).flow_facts)
+
+
+def estimate_accuracy_of(work_items: DataFrame, frame_objects: DataFrame, detector_outputs: DataFrame, camera_rules: DataFrame) -> DataFrame:
+    """Per day part and vehicle type: the mean and mean absolute difference of estimated and
+    detected counts over the frames that a model measured, and the share of frames whose
+    congestion level both agree on."""
+    decided = measure.detector_fallback(work_items, frame_objects, detector_outputs)
+    both = measure.estimate_counts(decided, camera_rules).where(F.col("count_source") == rules.SOURCE_MODEL)
+    total = lambda prefix: sum((F.col(f"{prefix}{n}") for n in rules.CLASS_COLUMNS[1:]), F.col(f"{prefix}{rules.CLASS_COLUMNS[0]}"))
+    error = {n: F.col(n) - F.col(f"model_{n}") for n in rules.CLASS_COLUMNS}
+    per_part = both.groupBy("day_part").agg(
+        F.count("*").alias("frames"),
+        F.avg((congestion_level(total("")) == congestion_level(total("model_"))).cast("int")).alias("level_match"),
+        *[F.avg(e).alias(f"mean_{n}") for n, e in error.items()],
+        *[F.avg(F.abs(e)).alias(f"abs_{n}") for n, e in error.items()],
+    )
+    types = F.array(*[F.struct(F.lit(t).alias("vehicle_type_id"), F.col(f"mean_{n}").alias("mean_error"), F.col(f"abs_{n}").alias("mean_abs_error")) for t, n in rules.VEHICLE_CLASSES])
+    rows = per_part.select("day_part", "frames", "level_match", F.inline(types))
+    return rows.select("day_part", "vehicle_type_id", "frames", "mean_error", "mean_abs_error", "level_match")
+
+
+def estimate_accuracy(spark: SparkSession, source: str) -> DataFrame:
+    t = SourceTables(spark, source)
+    return estimate_accuracy_of(queue.event_work_items_of(t.frame_events), t.frame_objects, t.detector_outputs, t.camera_rules)

@@ -19,6 +19,7 @@ from roadcount.operators.dimensions import (
     current_vehicle_types,
 )
 from roadcount.operators.ranking import distributed_rank, small_rank
+from roadcount.operators.selection import is_short
 from roadcount.sources.tables import SourceTables
 
 
@@ -377,7 +378,12 @@ def fetch_frames_by_uri_of(image_registry: DataFrame, frame_objects: DataFrame)
     images = current_images(image_registry).select(
         "image_id", uri_bucket(F.col("s3_uri")).alias("bucket"), uri_key(F.col("s3_uri")).alias("s3_key")
     )
-    rows = images.join(frame_objects.select("bucket", "s3_key", "content"), ["bucket", "s3_key"], "left")
+    objects = frame_objects.select("bucket", "s3_key", "content")
+    if is_short(images):  # the objects' bytes stay where they are
+        found = objects.join(F.broadcast(images), ["bucket", "s3_key"])
+        rows = found.unionByName(images.join(objects.drop("content"), ["bucket", "s3_key"], "left_anti"), allowMissingColumns=True)
+    else:
+        rows = images.join(objects, ["bucket", "s3_key"], "left")
     return rows.select("image_id", "bucket", "s3_key", "content", F.col("content").isNotNull().alias("found"))
 
 
@@ -406,3 +412,8 @@ BREAKDOWN_LABELS = {"vehicle_type_name": "Loại Xe", "count": "Số Lượng"}
 def with_display_labels(df: DataFrame, labels: dict[str, str]) -> DataFrame:
     """Rename report columns to display headings (spaces and Unicode allowed)."""
     return df.withColumnsRenamed(labels)
+
+
+def camera_table_display(spark: SparkSession, source: str) -> DataFrame:
+    """The camera directory under the dashboard's headings."""
+    return with_display_labels(camera_directory(spark, source), CAMERA_TABLE_LABELS)

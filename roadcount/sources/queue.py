@@ -36,6 +36,17 @@ def _string(key: str) -> Column:
     return _get(F.col(f"f_{key}"), "$", "string")
 
 
+def usable(key: str) -> str:
+    """SQL telling whether a required key has a value of the right type."""
+    if key != "file_size_bytes":
+        return f"coalesce(k_{key} = 'STRING', false)"
+    integer_kinds = ", ".join(f"'{t}'" for t in INTEGER_TYPES)
+    return (
+        f"coalesce(k_{key} IN ({integer_kinds}) OR k_{key} RLIKE r'^DECIMAL[(](19|[23][0-9]),0[)]\\z' "
+        f"OR (k_{key} = 'STRING' AND try_variant_get(f_{key}, '$', 'string') RLIKE r'^[0-9]+\\z'), false)"
+    )
+
+
 def classify_deliveries(frame_events: DataFrame) -> DataFrame:
     """Every delivery with its event fields and ``reason``.
 
@@ -77,16 +88,8 @@ def classify_deliveries(frame_events: DataFrame) -> DataFrame:
     branches = ["WHEN NOT utf8 THEN 'not_utf8'", "WHEN event IS NULL THEN 'not_json'", "WHEN NOT is_object THEN 'not_object'"]
     for k in rules.REQUIRED_EVENT_KEYS:
         branches.append(f"WHEN f_{k} IS NULL OR is_variant_null(f_{k}) THEN 'missing:{k}'")
-    integer_kinds = ", ".join(f"'{t}'" for t in INTEGER_TYPES)
     for k in rules.REQUIRED_EVENT_KEYS:
-        if k == "file_size_bytes":
-            ok = (
-                f"(k_{k} IN ({integer_kinds}) OR k_{k} RLIKE r'^DECIMAL[(](19|[23][0-9]),0[)]\\z' "
-                f"OR (k_{k} = 'STRING' AND try_variant_get(f_{k}, '$', 'string') RLIKE r'^[0-9]+\\z'))"
-            )
-        else:
-            ok = f"k_{k} = 'STRING'"
-        branches.append(f"WHEN NOT {ok} THEN 'bad_type:{k}'")
+        branches.append(f"WHEN NOT {usable(k)} THEN 'bad_type:{k}'")
     branches.append("WHEN uploaded_utc IS NULL THEN 'bad_uploaded_at'")
     return timed.selectExpr("*", f"CASE {' '.join(branches)} END AS reason")
 
