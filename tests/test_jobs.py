@@ -342,9 +342,10 @@ def test_monitor_snapshots_keep_totals(spark, tmp_path, small_dir):
         os.utime(name, (1_700_000_000 + k, 1_700_000_000 + k))
     schema = "camera_id string, congestion_level string, frames bigint"
     table = monitors.DeltaTable(spark, str(tmp_path / "agg"), ["camera_id", "congestion_level"], ["frames"], snapshot_every=2)
-    query = monitors.start_measured_aggregate(
+    query = monitors.start_measured_stream(
         spark, str(queue_dir), table, t.frame_objects, t.detector_outputs, t.camera_rules,
-        monitors.congestion_count_delta, str(tmp_path / "ckpt"), schema, max_files_per_trigger=1,
+        lambda number, items, frames: table.record(number, items, monitors.congestion_count_delta(frames), schema),
+        str(tmp_path / "ckpt"), max_files_per_trigger=1,
     )
     query.awaitTermination()
     assert table._latest_snapshot() == 3
