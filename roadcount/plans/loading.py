@@ -71,11 +71,14 @@ def load_deliveries(
     load_batch: int,
     on_images_written=None,
     detector_factory: Callable[[], Detector] | None = None,
+    hold_back: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
 ) -> None:
     """Load one batch of deliveries as ``load_batch``, a number that no job used before.
 
     With a detector, events whose image no detector ever ran on are detected first, each
-    from its own object. Their runs are stored, failed ones with their error.
+    from its own object. Their runs are stored, failed ones with their error. ``hold_back``
+    gets the work items and their measured frames, and returns the event_id of those that
+    must not be loaded.
     """
     classified = queue.classify_deliveries(deliveries).persist(StorageLevel.MEMORY_AND_DISK)
     rejected = queue.rejected_of(classified).join(wh.rejects().select("delivery_id"), "delivery_id", "left_anti")
@@ -92,12 +95,16 @@ def load_deliveries(
             known = runs.join(images, "image_id").select("event_id", *RUN_COLUMNS)
             runs, run_key = known.unionByName(wh.detections(load_batch).select("event_id", *RUN_COLUMNS)), "event_id"
         frames = measure.measure_frames(items, own_objects, runs, camera_rules, run_key).persist(StorageLevel.MEMORY_AND_DISK)
-        wh.write_images(image_rows(items, wh.images(), load_batch), load_batch)
+        sound_items, sound_frames = items, frames
+        if hold_back is not None:
+            held = hold_back(items, frames)
+            sound_items, sound_frames = (rows.join(held, "event_id", "left_anti") for rows in (items, frames))
+        wh.write_images(image_rows(sound_items, wh.images(), load_batch), load_batch)
         if on_images_written is not None:
             on_images_written(load_batch)
-        facts = measure.frame_fact_rows(frames).withColumn("load_batch", F.lit(load_batch).cast("bigint"))
+        facts = measure.frame_fact_rows(sound_frames).withColumn("load_batch", F.lit(load_batch).cast("bigint"))
         wh.write_facts(facts, load_batch)
-        wh.write_index(items, load_batch)
+        wh.write_index(sound_items, load_batch)
         frames.unpersist()
     finally:
         items.unpersist()

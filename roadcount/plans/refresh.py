@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from roadcount.plans import reports
 from roadcount.plans.loading import run_drain
-from roadcount.plans.warehouse import last_version, publish_version, version_path
+from roadcount.plans.warehouse import complete_versions, last_version, publish_version, version_path
 from roadcount.session import new_run_folder
 from roadcount.sources.tables import SourceTables
 
@@ -51,6 +51,7 @@ class StoredReports:
 
     def __init__(self, spark: SparkSession, root: str, compute: Callable[[], dict[str, DataFrame]]):
         self.spark, self.root, self.compute = spark, root.rstrip("/"), compute
+        self._written: dict[int, str] = {}  # folders of the versions that this object stored
 
     def refresh(self) -> DataFrame:
         """Recompute and publish all results: (report, rows, total, path, refreshed_at)."""
@@ -60,17 +61,52 @@ class StoredReports:
         for name, df in self.compute().items():
             path = f"{folder}/{name}"
             df.write.parquet(path)
-            total = F.coalesce(F.sum(TOTALS[name]), F.lit(0)) if name in TOTALS else F.lit(None)
-            stored = self.spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows"), total.cast("bigint").alias("total"))
-            rows.append(stored.select(F.lit(name).alias("report"), "rows", "total", F.lit(path).alias("path"), F.lit(now).alias("refreshed_at")))
-        publish_version(reduce(DataFrame.unionByName, rows).coalesce(1), f"{self.root}/published")
+            rows.append(self._size(name, path).select("*", F.lit(path).alias("path"), F.lit(now).alias("refreshed_at")))
+        version = publish_version(reduce(DataFrame.unionByName, rows).coalesce(1), f"{self.root}/published")
+        self._written[version] = folder
         return self.summary()
 
+    def _size(self, name: str, path: str) -> DataFrame:
+        """Number of rows and total of a stored result."""
+        total = F.coalesce(F.sum(TOTALS[name]), F.lit(0)) if name in TOTALS else F.lit(None)
+        stored = self.spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows"), total.cast("bigint").alias("total"))
+        return stored.select(F.lit(name).alias("report"), "rows", "total")
+
     def summary(self) -> DataFrame | None:
         """What is published now, or None before the first refresh."""
         last = last_version(self.spark, f"{self.root}/published")
         return None if last is None else self.spark.read.parquet(version_path(f"{self.root}/published", last))
 
+    def versions(self) -> list[int]:
+        """The versions that can still be read, newest first."""
+        return list(complete_versions(self.spark, f"{self.root}/published"))
+
+    def stored(self) -> DataFrame:
+        """The size of every result still stored: report, version, is_current, rows, total."""
+        sizes = []
+        for version in self.versions():
+            published = self.spark.read.parquet(version_path(f"{self.root}/published", version)).select("report", "path")
+            marks = [F.lit(version).alias("version"), F.lit(not sizes).alias("is_current")]
+            sizes += [self._size(r["report"], r["path"]).select("report", *marks, "rows", "total") for r in published.collect()]
+        return reduce(DataFrame.unionByName, sizes)
+
+    def clean_up(self, keep: int = 2) -> list[int]:
+        """Delete all but the newest ``keep`` versions, the current one at least staying. The
+        older of those kept let running readers finish.
+
+        Only versions that this object stored are deleted. Returns the replaced versions that
+        other runs left, so that their owner can remove them.
+        """
+        jvm, conf = self.spark.sparkContext._jvm, self.spark.sparkContext._jsc.hadoopConfiguration()
+        replaced = self.versions()[max(keep, 1) :]
+        for version in replaced:
+            if version in self._written:
+                # the summary goes first: whoever finds one also finds its results
+                for path in (version_path(f"{self.root}/published", version), self._written[version]):
+                    folder = jvm.org.apache.hadoop.fs.Path(path)
+                    folder.getFileSystem(conf).delete(folder, True)
+        return [v for v in replaced if v not in self._written]
+
     def read(self, max_age_seconds: float = 10) -> dict[str, DataFrame]:
         """All six results of one refresh, recomputed first if they are older than that."""
         summary = self.summary()

@@ -42,6 +42,8 @@ files, and files are sorted for min/max data skipping on camera and time.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -257,20 +259,27 @@ def version_path(path: str, version: int) -> str:
     return f"{path}/version={version}"
 
 
-def last_version(spark: SparkSession, path: str) -> int | None:
-    """The newest version under ``path`` whose write came to its end, if any."""
+def complete_versions(spark: SparkSession, path: str) -> Iterator[int]:
+    """The versions under ``path`` whose write came to its end, newest first."""
     jvm = spark.sparkContext._jvm
     root = jvm.org.apache.hadoop.fs.Path(path)
     fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     names = [s.getPath().getName() for s in fs.listStatus(root)] if fs.exists(root) else []
     versions = sorted((int(n.partition("=")[2]) for n in names if n.startswith("version=")), reverse=True)
-    return next((v for v in versions if fs.exists(jvm.org.apache.hadoop.fs.Path(version_path(path, v), "_SUCCESS"))), None)
+    return (v for v in versions if fs.exists(jvm.org.apache.hadoop.fs.Path(version_path(path, v), "_SUCCESS")))
+
+
+def last_version(spark: SparkSession, path: str) -> int | None:
+    """The newest complete version under ``path``, if any."""
+    return next(complete_versions(spark, path), None)
 
 
-def publish_version(df: DataFrame, path: str) -> None:
-    """Write ``df`` as a new version beside the old ones. Readers switch to it when it is
-    complete; a write that fails leaves them the last one."""
-    df.write.mode("overwrite").parquet(version_path(path, (last_version(df.sparkSession, path) or 0) + 1))
+def publish_version(df: DataFrame, path: str) -> int:
+    """Write ``df`` as a new version beside the old ones, and return its number. Readers
+    switch to it when it is complete; a write that fails leaves them the last one."""
+    version = (last_version(df.sparkSession, path) or 0) + 1
+    df.write.mode("overwrite").parquet(version_path(path, version))
+    return version
 
 
 def seed_vehicle_types(wh: Warehouse, vehicle_types: DataFrame) -> DataFrame:

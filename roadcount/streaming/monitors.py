@@ -90,7 +90,7 @@ class DeltaTable:
         path = self._path("seen")
         if not path_exists(self.spark, path):
             return self.spark.createDataFrame([], "event_id string")
-        rows = self.spark.read.parquet(path).where(F.col("batch") < before)
+        rows = self.spark.read.schema("event_id string, batch bigint, id_bucket int").parquet(path).where(F.col("batch") < before)
         if buckets is not None:
             rows = rows.where(F.col("id_bucket").isin(buckets))
         return rows.select("event_id")

@@ -176,3 +176,19 @@ def test_a_failed_refresh_leaves_the_old_results(spark, tmp_path):
     assert stored.read(max_age_seconds=3600)["kpi_overview"].first()["total_vehicles"] == 1
     state["n"] = 3
     assert stored.read(max_age_seconds=0)["kpi_overview"].first()["total_vehicles"] == 3
+
+
+def test_replaced_report_versions_are_deleted(spark, tmp_path):
+    compute = lambda: {"kpi_overview": spark.range(1).select(F.lit(7).alias("total_vehicles")), "camera_directory": spark.range(3)}
+    earlier = refresh.StoredReports(spark, str(tmp_path), compute)
+    earlier.refresh()
+    stored = refresh.StoredReports(spark, str(tmp_path), compute)
+    for _ in range(3):
+        stored.refresh()
+    for _ in range(2):
+        assert stored.clean_up(keep=2) == [1]  # another run stored it
+        assert stored.versions() == [4, 3, 1]
+        assert len(list((tmp_path / "results").iterdir())) == 3
+    rows = {(r.report, r.version, r.is_current, r.rows, r.total) for r in stored.stored().collect()}
+    assert rows == {(*r, *size) for r, size in ((("kpi_overview", v, v == 4), (1, 7)) for v in (1, 3, 4))} | {("camera_directory", v, v == 4, 3, None) for v in (1, 3, 4)}
+    assert earlier.clean_up(keep=0) == [3] and earlier.versions() == [4, 3]
