@@ -2,9 +2,9 @@
 
 The fact table holds five rows per frame and load; a frame loaded again by a later
 run has rows under a greater load_batch. These operators keep only each event's
-latest load, found by a window over the event's few rows: the facts are read once and
-cross one shuffle, and the duplicate removal and the per-frame aggregation reuse its
-partitioning.
+latest load, found by a window over the event's few rows: the facts are read once, cross
+one shuffle and are sorted once. The duplicate removal and the per-frame aggregation
+follow that order row by row, so a task holds its rows in one sort that can spill.
 """
 
 from __future__ import annotations
@@ -19,8 +19,11 @@ from roadcount.schemas import STORED_FACT_COLUMNS
 def current_facts(flow_facts: DataFrame) -> DataFrame:
     """Each event's rows from its greatest load_batch, identical rows collapsed."""
     facts = flow_facts.select(*STORED_FACT_COLUMNS)
-    latest = F.max("load_batch").over(Window.partitionBy("event_id"))
-    return facts.withColumn("_latest", latest).where(F.col("load_batch") == F.col("_latest")).drop("_latest").dropDuplicates()
+    values = [c for c in STORED_FACT_COLUMNS if c not in ("event_id", "load_batch")]
+    newest_first = Window.partitionBy("event_id").orderBy(F.col("load_batch").desc(), *values)
+    row = F.struct("load_batch", *values)
+    placed = facts.withColumns({"_latest": F.max("load_batch").over(newest_first), "_copy": row.eqNullSafe(F.lag(row).over(newest_first))})
+    return placed.where((F.col("load_batch") == F.col("_latest")) & ~F.col("_copy")).drop("_latest", "_copy")
 
 
 def current_frames(flow_facts: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 import re
 
 from roadcount.operators import measure
-from roadcount.plans import alerts, frames, reports
+from roadcount.plans import alerts, frames, reports, rollups
 from roadcount.sources.tables import SourceTables
 
 
@@ -47,3 +47,9 @@ def test_a_batch_reads_only_objects_in_its_key_range(spark, small_dir):
     items = spark.createDataFrame([("a",), ("b",)], "s3_key string")
     plan = _plan(measure.objects_of_batch(items, t.frame_objects))
     assert "GreaterThanOrEqual(s3_key,a)" in plan and "LessThanOrEqual(s3_key,b)" in plan
+
+
+def test_frames_hold_their_facts_in_one_sort(spark, small_dir):
+    plan = _plan(rollups.current_frames_table(spark, small_dir))
+    assert len(re.findall(r"\bSort \[", plan)) == 1
+    assert "HashAggregate" not in plan
