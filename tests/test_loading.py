@@ -65,6 +65,20 @@ def test_rounds_equal_one_run(spark, tmp_path, small_dir):
     assert _key(loading.added_facts(wh, batches).collect()) == _expected_added(spark, small_dir)
 
 
+def test_a_round_costs_few_jobs(spark, tmp_path, small_dir):
+    def jobs_of(round_size):
+        t, wh = _warehouse(spark, tmp_path / str(round_size), small_dir)
+        events = t.frame_events.where("delivery_id <= 80")
+        spark.sparkContext.setJobGroup(f"rounds of {round_size}", "")
+        batches = loading.drain_queue(wh, events, t.frame_objects, t.detector_outputs, t.camera_rules, round_size=round_size)
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        return len(batches), len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"rounds of {round_size}"))
+
+    (few, jobs), (many, more_jobs) = jobs_of(40), jobs_of(20)
+    assert (few, many) == (2, 4)
+    assert more_jobs - jobs <= 12 * (many - few)
+
+
 def test_image_rows_of_a_run(spark, small_dir):
     got = {r["image_id"]: r.asDict() for r in loading.load_image_dimension(spark, small_dir).collect()}
     stored_events = {r["event_id"] for r in pq.read_table(os.path.join(small_dir, "flow_facts.parquet")).to_pylist()}
