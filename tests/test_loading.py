@@ -127,3 +127,20 @@ def test_stream_survives_a_crash_between_writes(spark, tmp_path, small_dir):
     assert new_images.join(t.image_registry, "image_id", "left_semi").count() == 0
     expected = {r["image_id"] for r in loading.load_image_dimension(spark, small_dir).collect()}
     assert {r["image_id"] for r in new_images.collect()} == expected
+
+
+def test_a_load_parses_each_delivery_once_without_cache(spark, tmp_path, small_dir):
+    t, wh = _warehouse(spark, tmp_path, small_dir)
+    read = spark.sparkContext.accumulator(0)
+
+    def count(body):
+        read.add(1)
+        return body
+
+    deliveries = t.frame_events.withColumn("body", F.udf(count, "binary").asNondeterministic()("body"))
+    batch = wh.begin_batch()
+    lose_cache = lambda batch: spark.catalog.clearCache()
+    loading.load_deliveries(wh, deliveries, t.frame_objects, t.detector_outputs, t.camera_rules, batch, on_images_written=lose_cache)
+    wh.write_commit(batch, None)
+    assert _key(loading.added_facts(wh, [batch]).collect()) == _expected_added(spark, small_dir)
+    assert read.value == t.frame_events.count()
