@@ -39,7 +39,8 @@ AGREEING = 49
 BAND_GROUPS = ((0, 3), (3, 9), (9, BANDS))
 BLOCK, BLOCK_SHINGLES = 1_024, 1 << 20
 PAIRS_AT_ONCE = 1_000_000
-MATRIX_CELLS = 1 << 23
+MATRIX_CELLS = 1 << 21
+STRIP = 128
 
 
 def fingerprints(words: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -229,28 +230,33 @@ def joined_classes(sets: list[tuple[np.ndarray, np.ndarray]], classes: np.ndarra
     rows = np.repeat(np.arange(count), [len(s[0]) for s in sets])
     total = np.bincount(rows, weights, count)
     if (weights == 1).all():
-        smaller = _common(hashes, rows, weights, count).astype(np.float64)
-        both = 2 * smaller
+        smaller = both = _common(hashes, rows, weights, count)
     else:
         place = np.arange(int(weights.sum())) - np.repeat(np.cumsum(weights) - weights, weights)
         each = mix(np.repeat(hashes, weights) + mix(place) * (place > 0))
-        smaller = _common(each, np.repeat(rows, weights), np.ones(len(each)), count).astype(np.float64)
-        both = _common(hashes, rows, weights, count).astype(np.float64)
-        both += both.T
-    greater = total[:, None] + total - smaller
+        smaller = _common(each, np.repeat(rows, weights), np.ones(len(each)), count)
+        both = _common(hashes, rows, weights, count)
     names, label = np.unique(classes, return_inverse=True)
     group = np.arange(len(names))  # by class, the least class it is joined with
-    similar = smaller >= least * greater
+    similar, possible = np.zeros((2, count, count), bool)
+    strips = [slice(i, i + STRIP) for i in range(0, count, STRIP)]  # all pairs at once would take much memory
+    for own in strips:
+        less = smaller[own].astype(np.float64)
+        greater = total[own, None] + total - less
+        similar[own] = less >= least * greater
+        possible[own] = both[own].astype(np.float64) + both[:, own].T - less >= least * greater
     while True:
-        near = np.where(similar, group[label], len(names)).min(axis=1, initial=len(names))
+        near = np.concatenate([np.zeros(0, np.int64), *(np.where(similar[own], group[label], len(names)).min(axis=1, initial=len(names)) for own in strips)])
         best = group.copy()
         np.minimum.at(best, group[label], near)
         best = np.minimum(group, best[group])
         if (best == group).all():
             break
         group = best[best]
-    open_pairs = np.argwhere(np.triu(~similar & (both - smaller >= least * greater) & (group[label][:, None] != group[label]), 1))
-    for a, b in open_pairs[np.argsort(-(smaller / greater)[tuple(open_pairs.T)], kind="stable")]:
+    open_pairs = np.argwhere(np.triu(~similar & possible & (group[label][:, None] != group[label]), 1))
+    less = smaller[tuple(open_pairs.T)].astype(np.float64)
+    greater = total[open_pairs].sum(axis=1) - less
+    for a, b in open_pairs[np.argsort(-less / greater, kind="stable")]:
         low, high = sorted((group[label[a]], group[label[b]]))
         if low != high and probability_jaccard(sets[a], sets[b]) >= least:
             group[group == high] = low

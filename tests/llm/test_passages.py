@@ -169,3 +169,15 @@ def test_a_long_text_full_of_matches_needs_little_memory():
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert found > 300_000 and peak < 250e6
+
+
+def test_full_comparisons_take_little_memory():
+    rng = np.random.default_rng(5)
+    sets = [(np.unique(rng.integers(0, 1 << 62, 50).astype(np.uint64)), rng.integers(1, 3, 50).astype(np.int32)) for _ in range(2_048)]
+    sets[-1] = sets[0]
+    tracemalloc.start()
+    joined = near_duplicates.joined_classes(sets, np.arange(len(sets)), 0.8)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert joined == [(2_047, 0)]
+    assert peak < 100 << 20
