@@ -4,8 +4,11 @@ import os
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from roadcount.plans import frames
+from roadcount.session import stored
+from roadcount.sources import queue
 from tests import pyref
 
 
@@ -81,3 +84,12 @@ def test_time_parsing_matches_python(spark):
     for t in texts:
         local, utc, _ = pyref.parse_time(t)
         assert got[t] == (local, utc, local.hour if local else None), t
+
+
+def test_deliveries_of_one_file_are_parsed_by_several_tasks(spark, tmp_path):
+    # made up for the test: the bodies are malformed events of realistic length
+    rows = spark.range(40_000).selectExpr("id AS delivery_id", "timestamp_ntz'2026-01-01' AS enqueued_at", "cast(concat('{\"note\": \"', array_join(transform(sequence(1, 10), x -> md5(concat(id, ' ', x))), ''), '\"}') AS binary) AS body")
+    rows.coalesce(1).write.parquet(str(tmp_path / "queue"))
+    parsed = stored(queue.parsed_deliveries(spark.read.parquet(str(tmp_path / "queue"))), str(tmp_path / "parsed"))
+    assert parsed.where("reason = 'missing:event_id'").count() == 40_000
+    assert parsed.select(F.input_file_name()).distinct().count() > 1  # a file per task
