@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, DoubleType, StructField, StructType
 
 from roadcount.llm.texts import hash_windows, mix, parts, read_table, utf8, word_hashes
-from roadcount.session import checkpointed, new_run_folder
+from roadcount.session import new_run_folder, stored
 
 SHINGLE_WORDS = 5
 SIMILAR = 0.8
@@ -282,14 +282,20 @@ def _similarity(a: pa.Array, b: pa.Array) -> pa.Array:
     return pa.array([probability_jaccard(read(x.as_py()), read(y.as_py())) for x, y in zip(a, b)], pa.float64())
 
 
+def _in_few_files(rows: DataFrame, path: str) -> DataFrame:
+    """``rows`` of two or three numbers each, written to ``path`` by a few tasks for each core
+    and read back. A local file system may start a process for each file, which takes as much
+    memory as the executor for a moment."""
+    return stored(rows.coalesce(4 * rows.sparkSession.sparkContext.defaultParallelism), path)
+
+
 def _first_candidates(sketches: DataFrame, folder: str) -> DataFrame:
     """Pairs a < b of doc_id that are neighbours in a band and agree in most of their
     signatures: few, but enough to connect most documents of large classes."""
     bands = sketches.select(F.explode("bands").alias("band"), "doc_id", "sketch")
     # by range, so that a band shared by very many documents takes several tasks
     in_order = bands.repartitionByRange("band", "doc_id").sortWithinPartitions("band", "doc_id")
-    in_order.mapInArrow(_neighbours, "a bigint, b bigint").distinct().write.parquet(f"{folder}/pairs")
-    return sketches.sparkSession.read.parquet(f"{folder}/pairs")
+    return _in_few_files(in_order.mapInArrow(_neighbours, "a bigint, b bigint").distinct(), f"{folder}/pairs")
 
 
 def _meetings(members: DataFrame, payload: DataFrame) -> DataFrame:
@@ -324,7 +330,7 @@ def _with_classes(rows: DataFrame, classes: DataFrame) -> DataFrame:
 def _join_all(sketches: DataFrame, documents: DataFrame, classes: DataFrame, least: float, folder: str) -> DataFrame:
     """``classes`` (id, class_id), joined by every pair of documents that share a band."""
     spark = sketches.sparkSession
-    members = _with_classes(sketches, classes).select(F.posexplode("bands").alias("number", "band"), "doc_id", "class_id", "size")
+    members = stored(_with_classes(sketches.drop("sketch"), classes), f"{folder}/members").select(F.posexplode("bands").alias("number", "band"), "doc_id", "class_id", "size")
     close = _meetings(members.drop("number"), sketches.select("doc_id", "sketch")).mapInArrow(_resembling, "band bigint, doc_id bigint").distinct()
     members.drop("class_id").join(close.hint("merge"), ["band", "doc_id"]).write.parquet(f"{folder}/close")
     close = spark.read.parquet(f"{folder}/close")
@@ -342,7 +348,7 @@ def _join_all(sketches: DataFrame, documents: DataFrame, classes: DataFrame, lea
 
     for low, high in BAND_GROUPS:
         own = _with_classes(close.where(F.col("number").between(low, high - 1)).drop("number"), classes)
-        links = checkpointed(_meetings(own, sets).mapInArrow(join, "a bigint, b bigint").distinct())
+        links = _in_few_files(_meetings(own, sets).mapInArrow(join, "a bigint, b bigint").distinct(), f"{folder}/links_{low}")
         if not links.isEmpty():
             classes = connected_classes(links.union(classes.select("id", "class_id")))
     return classes
@@ -371,15 +377,17 @@ def connected_classes(links: DataFrame) -> DataFrame:
     smallest of them, first the larger ones and then the smaller; the depth shrinks
     with each, and the result is reached when a round changes nothing.
     """
-    edges = checkpointed(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct())
-    state = None
+    folder = new_run_folder(links.sparkSession, "connected_classes")
+    edges = _in_few_files(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct(), f"{folder}/0")
+    state, number = None, 0
     while True:
-        both = edges.union(edges.select("b", "a"))
+        number += 1
+        both = edges.select(F.inline(F.expr("array(struct(a, b), struct(b AS a, a AS b))")))
         least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
         large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).where("a != b").distinct()
         least = large.groupBy("a").agg(F.min("b").alias("m"))
         small = large.join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).where("a != b")
-        edges = checkpointed(small.union(least.select("a", F.col("m").alias("b"))).distinct())
+        edges = _in_few_files(small.union(least.select("a", F.col("m").alias("b"))).distinct(), f"{folder}/{number}")
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == state:
             return edges.select(F.col("a").alias("id"), F.col("b").alias("class_id")).union(edges.select("b", "b").distinct())
@@ -399,9 +407,9 @@ def near_duplicate_classes(documents: DataFrame, least: float = SIMILAR) -> Data
     sketches = spark.read.parquet(f"{folder}/sketches")
     firsts = sketches.where("content is not null and doc_id is not null").groupBy("content").agg(F.min("doc_id").alias("first_id"))
     # written, so that the joins below can split the many copies of one text over tasks
-    firsts.write.parquet(f"{folder}/firsts")
-    firsts = spark.read.parquet(f"{folder}/firsts").hint("merge")
+    firsts = _in_few_files(firsts, f"{folder}/firsts").hint("merge")
     different = sketches.join(firsts, "content").where("doc_id = first_id").dropDuplicates(["content"])
+    different = stored(different.select("doc_id", "bands", "sketch", "size"), f"{folder}/different")
     classes = connected_classes(_similar(_first_candidates(different, folder), documents, least, folder))
     classes = _join_all(different, documents, classes, least, folder)
     classes = classes.withColumnRenamed("id", "first_id")

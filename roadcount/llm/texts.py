@@ -12,7 +12,8 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 
-PART_BYTES = 3 << 20
+#: Working memory is many times this, and Python processes keep some of it between tasks.
+PART_BYTES = 1 << 20
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

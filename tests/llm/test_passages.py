@@ -6,6 +6,7 @@ import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from roadcount.llm import near_duplicates, texts
@@ -150,6 +151,24 @@ def test_classes_of_a_chain(spark):
     assert found == {i: 1 for i in range(1, 41)} | {90: 90, 100: 90}
 
 
+def test_few_links_take_few_tasks(spark):
+    links = spark.createDataFrame([(i, i // 2) for i in range(1, 200)], "a bigint, b bigint")
+    context, settings = spark.sparkContext, {"spark.sql.shuffle.partitions": "40", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        context.setJobGroup("few links", "")
+        assert near_duplicates.connected_classes(links).where("class_id != 0").count() == 0
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    jobs = context.statusTracker()
+    stages = {s for job in jobs.getJobIdsForGroup("few links") for s in jobs.getJobInfo(job).stageIds}
+    assert 0 < sum(jobs.getStageInfo(s).numCompletedTasks for s in stages if jobs.getStageInfo(s)) < 1_000
+
+
 def test_hashes_of_long_texts_equal_those_of_short_ones(monkeypatch):
     data = np.frombuffer(b"some words and some more words " * 50, np.uint8)
     starts = np.flatnonzero(np.append(True, data[:-1] == 32))
@@ -181,3 +200,14 @@ def test_full_comparisons_take_little_memory():
     tracemalloc.stop()
     assert joined == [(2_047, 0)]
     assert peak < 100 << 20
+
+
+def test_many_texts_take_little_memory():
+    column = pa.array([invented_text(i, 300) for i in range(20)] * 200)
+    batch = pa.RecordBatch.from_arrays([pa.array(range(len(column))), column], ["doc_id", "text"])
+    tracemalloc.start()
+    rows = sum(found.num_rows for found in near_duplicates._sketches(iter([batch])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert rows == len(column)
+    assert peak < 60 << 20
