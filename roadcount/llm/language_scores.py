@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadcount.llm.texts import mix, pack, parts, read_table, unpack, word_hashes
+from roadcount.llm.texts import SENDER_BYTES, mix, pack, parts, read_table, unpack, word_hashes
 
 #: How many different words the smoothing allows for; not a limit to those counted.
 CLASSES = 1 << 20
@@ -47,8 +47,8 @@ def numbered_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     return names, places.astype(np.uint32), count + filled
 
 
-class Terms:
-    """The different words and bigrams of a part, in the order of their hashes."""
+class Bigrams:
+    """The different bigrams of a part, in the order of their hashes."""
 
     def __init__(self, names: np.ndarray, places: np.ndarray):
         self.places = places.astype(np.uint64)
@@ -56,18 +56,17 @@ class Terms:
         self.bigrams = before << np.uint64(32) | self.places
         pairs, times = np.unique(self.bigrams, return_counts=True)
         self.pairs, self.before, self.word = pairs, (pairs >> np.uint64(32)).astype(np.int64), (pairs & np.uint64(2**32 - 1)).astype(np.int64)
-        hashes = np.concatenate([_ANY, names, mix(mix(names[self.before] + _ANY) + names[self.word])])
-        counts = np.concatenate([[len(places)], np.bincount(places, minlength=len(names)), times])
+        hashes = mix(mix(names[self.before] + _ANY) + names[self.word])
         self.order = np.argsort(hashes, kind="stable")
-        self.hashes, self.counts = hashes[self.order], counts[self.order]
-
-    def gains(self, tokens: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """Per text, the sum of the differences of losses. ``counts`` has two rows, target
-        and documents, in the order of the hashes. A text's own bigrams are no evidence."""
-        in_order = np.empty(counts.shape)
-        in_order[:, self.order] = counts
-        words, pairs = in_order[:, 1 : counts.shape[1] - len(self.pairs)], in_order[:, counts.shape[1] - len(self.pairs) :]
-        totals = in_order[:, 0] + CLASSES
+        self.hashes, self.counts = hashes[self.order], times[self.order]
+
+    def gains(self, tokens: np.ndarray, totals: np.ndarray, words: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """Per text, the sum of the differences of losses. ``totals`` (of all tokens),
+        ``words`` and ``counts`` (of the bigrams) have two rows, target and documents, in the
+        order of the hashes. A text's own bigrams are no evidence."""
+        pairs = np.empty(counts.shape)
+        pairs[:, self.order] = counts
+        totals = totals + CLASSES
         scale = totals[0] / totals[1]
         row = np.repeat(np.arange(len(tokens), dtype=np.uint64), tokens)
         found, own = np.unique(row << np.uint64(32) | np.searchsorted(self.pairs, self.bigrams).astype(np.uint64), return_counts=True)
@@ -78,13 +77,9 @@ class Terms:
         return np.bincount(row, own * (np.log(by_target) - np.log(by_documents)), len(tokens))
 
 
-def _planes(numbers: np.ndarray) -> np.ndarray:
-    """Bytes of one rank together: the upper ones hardly differ and compress well."""
-    return np.ascontiguousarray(numbers).view(np.uint8).reshape(-1, 8).T.copy()
-
-
-def _numbers(planes: np.ndarray, kind: type) -> np.ndarray:
-    return planes.T.copy().view(kind).ravel()
+def _steps(hashes: np.ndarray) -> np.ndarray:
+    """Ordered hashes as differences, which have fewer digits; ``np.cumsum`` undoes it."""
+    return np.diff(hashes, prepend=np.uint64(0))
 
 
 def language_scores(documents: DataFrame, target: DataFrame) -> DataFrame:
@@ -105,17 +100,20 @@ def language_scores(documents: DataFrame, target: DataFrame) -> DataFrame:
         # a batch may hold rows of both tables
         for batch, is_target in ((b.filter(pc.equal(b.column(0), t)), t) for b in batches for t in (False, True)):
             start = 0
-            for texts in parts(batch.column(2)):
-                ids = batch.column(1).slice(start, len(texts)).to_pylist()
+            for texts in parts(batch.column(2), SENDER_BYTES):
+                ids = batch.column(1).slice(start, len(texts))
                 start, part = start + len(texts), part + 1
                 names, places, tokens = numbered_words(texts)
-                terms = Terms(names, places)
-                bucket = ((terms.hashes >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int32)
-                cuts = np.append(np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1])), len(bucket))
-                messages = [pack(_planes(np.diff(terms.hashes[a:b], prepend=np.uint64(0))), terms.counts[a:b].astype(np.int32)) for a, b in zip(cuts, cuts[1:])]
-                to = bucket[cuts[:-1]].tolist()
-                if not is_target:  # the words travel along, to meet the answers
-                    messages.append(pack(np.array(ids, object), tokens, names, places))
+                bigrams = Bigrams(names, places)
+                any_word = int(np.searchsorted(names, _ANY)[0])
+                words = np.insert(names, any_word, _ANY)
+                counts = np.insert(np.bincount(places, minlength=len(names)), any_word, len(places))
+                w, b = (np.searchsorted((h >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32), np.arange(buckets + 1, dtype=np.uint64)) for h in (words, bigrams.hashes))
+                to = np.flatnonzero(np.diff(w) + np.diff(b)).tolist()
+                own = [(slice(w[i], w[i + 1]), slice(b[i], b[i + 1])) for i in to]
+                messages = [pack(_steps(words[i]), _steps(bigrams.hashes[j]), np.append(counts[i], bigrams.counts[j]).astype(np.int32)) for i, j in own]
+                if not is_target:  # the texts travel along as numbers of words, to meet the answers
+                    messages.append(pack(ids.fill_null(0).to_numpy(), ids.is_null().to_numpy(zero_copy_only=False), tokens, places))
                     to.append(-1 - part % buckets)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(to, pa.int32()), pa.array([part] * len(to), pa.int64()), pa.array([is_target] * len(to)), pa.array(messages, pa.binary())],
@@ -126,23 +124,27 @@ def language_scores(documents: DataFrame, target: DataFrame) -> DataFrame:
         if table.column("bucket")[0].as_py() < 0:
             return table.select(["part", "bucket", "message"])
         messages = [unpack(x.as_py()) for x in table.column("message")]
-        hashes = [np.cumsum(_numbers(planes, np.uint64), dtype=np.uint64) for planes, _ in messages]
+        hashes = [np.append(np.cumsum(words, dtype=np.uint64), np.cumsum(bigrams, dtype=np.uint64)) for words, bigrams, _ in messages]
         size = [len(h) for h in hashes]
         is_target = table.column("is_target").to_pylist()
         different, which = np.unique(np.concatenate(hashes), return_inverse=True)
-        times, targets = np.concatenate([n for _, n in messages]), np.repeat(is_target, size)
+        times, targets = np.concatenate([n for *_, n in messages]), np.repeat(is_target, size)
         sums = [np.bincount(which, times * chosen, len(different)).astype(np.int64) for chosen in (targets, ~targets)]
         ends = np.cumsum(size)
-        answers = [None if t else pack(*(_planes(s[which[end - n : end]]) for s in sums)) for t, n, end in zip(is_target, size, ends)]
+        # the part's own words go back too: their order tells the numbers in its texts
+        answers = [None if t else pack(words, *(s[which[end - n : end]] for s in sums)) for (words, *_), t, n, end in zip(messages, is_target, size, ends)]
         found = table.select(["part", "bucket"]).append_column("message", pa.array(answers, pa.binary()))
         return found.filter(pa.array([not t for t in is_target]))
 
     def score(table: pa.Table) -> pa.Table:
         messages = [unpack(x.as_py()) for x in table.sort_by("bucket").column("message")]
-        (ids, tokens, names, places), *answers = messages  # its bucket is below 0
-        counts = np.stack([np.concatenate([_numbers(x[i], np.int64) for x in answers]) for i in (0, 1)])
-        total = Terms(names, places).gains(tokens, counts)
-        return pa.table({"doc_id": pa.array(list(ids), pa.int64()), "n_tokens": pa.array(tokens, pa.int64()), "score": pa.array(total / np.maximum(tokens, 1))})
+        (ids, no_id, tokens, places), *answers = messages  # its bucket is below 0
+        names = np.concatenate([np.cumsum(words, dtype=np.uint64) for words, *_ in answers])
+        words = np.concatenate([np.stack(sums)[:, : len(steps)] for steps, *sums in answers], axis=1)
+        bigrams = np.concatenate([np.stack(sums)[:, len(steps) :] for steps, *sums in answers], axis=1)
+        any_word = int(np.searchsorted(names, _ANY)[0])
+        total = Bigrams(np.delete(names, any_word), places).gains(tokens, words[:, any_word], np.delete(words, any_word, axis=1), bigrams)
+        return pa.table({"doc_id": pa.array(ids, pa.int64(), mask=no_id), "n_tokens": pa.array(tokens, pa.int64()), "score": pa.array(total / np.maximum(tokens, 1))})
 
     sent = rows.mapInArrow(send, "bucket int, part bigint, is_target boolean, message binary")
     answers = sent.repartition(tasks, "bucket").groupBy("bucket").applyInArrow(meet, "part bigint, bucket int, message binary")

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 #: Working memory is many times this, and Python processes keep some of it between tasks.
 PART_BYTES = 1 << 20
+#: For texts that send each different word or string once: in larger parts fewer repeat.
+SENDER_BYTES = 3 << 20
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -205,10 +207,18 @@ SPANS = "array<struct<start: int, end: int>>"
 
 
 def pack(*arrays: np.ndarray) -> bytes:
-    """Arrays as one compressed value, to travel in a row."""
-    return zstandard.ZstdCompressor(level=3).compress(pickle.dumps(arrays, protocol=5))
+    """Arrays of numbers as one compressed value, to travel in a row.
+
+    Each array is compressed apart, with bytes of one rank together: the upper ones
+    hardly differ, so they take next to no room.
+    """
+    compressor = zstandard.ZstdCompressor(level=3)
+    planes = (np.ascontiguousarray(a).view(np.uint8).reshape(len(a), a.itemsize).T for a in arrays)
+    return pickle.dumps([(a.dtype.str, compressor.compress(p.tobytes())) for a, p in zip(arrays, planes)], protocol=5)
 
 
 def unpack(packed: bytes) -> tuple[np.ndarray, ...]:
     """The arrays that ``pack`` was given."""
-    return pickle.loads(zstandard.ZstdDecompressor().decompress(packed))
+    decompressor = zstandard.ZstdDecompressor()
+    found = ((np.dtype(kind), np.frombuffer(decompressor.decompress(data), np.uint8)) for kind, data in pickle.loads(packed))
+    return tuple(np.ascontiguousarray(data.reshape(kind.itemsize, -1).T).view(kind).ravel() for kind, data in found)

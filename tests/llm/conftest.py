@@ -1,7 +1,10 @@
 import os
 import random
+import uuid
 
+import numpy as np
 import pytest
+from pyspark.sql import DataFrame
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 #: Columns of a user's own whose names the operators use inside.
@@ -39,3 +42,24 @@ def documents(spark):
 @pytest.fixture(scope="session")
 def tokenizer_dir() -> str:
     return os.environ["TOKENIZER_DIR"]
+
+
+def common_and_rare_words(size: int) -> list[str]:
+    """Texts of 500 words each, made up for the tests: some words are frequent, most are rare."""
+    r = np.random.default_rng(3)
+    words = np.array([f"{n:x}" for n in r.integers(1 << 12, 1 << 32, 50_000)])
+    return [" ".join(words[(50_000 ** r.random(500)).astype(int)]) for _ in range(size)]
+
+
+def shuffled_bytes(rows: DataFrame) -> int:
+    """What Spark writes to disk between the stages that compute ``rows``."""
+    context, group = rows.sparkSession.sparkContext, f"shuffled {uuid.uuid4()}"
+    context.setJobGroup(group, "")
+    try:
+        rows.write.format("noop").mode("overwrite").save()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs, stored = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {s for job in jobs.getJobIdsForGroup(group) for s in jobs.getJobInfo(job).stageIds}
+    return sum(stored.lastStageAttempt(s).shuffleWriteBytes() for s in stages)

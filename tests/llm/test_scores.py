@@ -14,7 +14,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from roadcount.llm import language_scores, nearest_vectors, personal_data, quality, texts
-from tests.llm.conftest import invented_text, odd_rows
+from tests.llm.conftest import common_and_rare_words, invented_text, odd_rows, shuffled_bytes
 from tests.llm.test_passages import words
 
 
@@ -184,6 +184,12 @@ def test_products_beyond_double_precision():
     assert nearest_vectors.products(a, b).tolist() == [[2**60 + 1, 2**63 - 1, -(2**63) + 1]]
 
 
+def test_language_scores_write_little_between_stages(spark, documents):
+    lines = common_and_rare_words(1_500)
+    scores = language_scores.language_scores(documents(list(enumerate(lines))).coalesce(1), spark.createDataFrame([(lines[0],)], "text string"))
+    assert 0 < shuffled_bytes(scores) < 1.3 * sum(map(len, lines))
+
+
 def test_scores_do_not_depend_on_partitions(spark, documents):
     docs = documents([(i, invented_text(i, 50)) for i in range(8)])
     target = spark.createDataFrame([(invented_text(i, 60),) for i in range(900, 905)], "text string")
