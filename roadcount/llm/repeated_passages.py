@@ -15,12 +15,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType
 
 from roadcount.llm.texts import (
     NOT_SPACE,
+    PART_BYTES,
+    SENDER_BYTES,
     hash_spans,
     hash_windows,
     mix,
@@ -178,7 +181,7 @@ def find_repeated(documents: DataFrame, width: int = WINDOW_WORDS) -> DataFrame:
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             start = 0
-            for texts in parts(batch.column(2)):
+            for texts in parts(batch.column(2), SENDER_BYTES):
                 messages = list(_messages(batch.slice(start, len(texts)), hot, buckets, width))
                 start += len(texts)
                 if messages:
@@ -195,10 +198,29 @@ def find_repeated(documents: DataFrame, width: int = WINDOW_WORDS) -> DataFrame:
 _LEFT = StructType([StructField("n_words", LongType()), StructField("n_removed", LongType()), StructField("kept", StringType())])
 
 
+@F.arrow_udf(BinaryType())
+def _compressed(texts: pa.Array) -> pa.Array:
+    compressor = zstandard.ZstdCompressor(level=3)
+    return pa.array([compressor.compress(x.as_buffer()) for x in texts.cast(pa.binary())], pa.binary())
+
+
+def _restored(texts: pa.Array) -> Iterator[pa.Array]:
+    """Compressed texts as they were, in slices of about PART_BYTES, one row at least."""
+    decompressor, held, size = zstandard.ZstdDecompressor(), [], 0
+    for text in texts:
+        held.append(decompressor.decompress(text.as_buffer()))
+        size += len(held[-1])
+        if size >= PART_BYTES:
+            yield pa.array(held, pa.binary())
+            held, size = [], 0
+    if held:
+        yield pa.array(held, pa.binary())
+
+
 @F.arrow_udf(_LEFT)
 def _without(texts: pa.Array, spans: pa.Array) -> pa.Array:
     found, start = [], 0
-    for column in parts(texts):
+    for column in _restored(texts):
         text, spaces, first = spaced_words(*utf8(column), NOT_SPACE)
         own = spans.slice(start, len(column))
         start += len(column)
@@ -231,7 +253,8 @@ def remove_repeated(documents: DataFrame, width: int = WINDOW_WORDS) -> DataFram
     null text has no words; texts under 13 words stay whole; repeated rows repeat.
     """
     spans = find_repeated(documents, width).groupBy("doc_id", "mark").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    texts = documents.select("doc_id", F.expr(_MARK), F.concat(F.coalesce("text", F.lit("")), F.lit(" ")).alias("text"))
+    # compressed, as every text travels to meet its spans
+    texts = documents.select("doc_id", F.expr(_MARK), _compressed(F.concat(F.coalesce("text", F.lit("")), F.lit(" "))).alias("text"))
     joined = texts.join(spans, ["doc_id", "mark"], "left")
     none = F.array().cast("array<struct<start: int, end: int>>")
     return joined.select("doc_id", _without.asNondeterministic()(F.col("text"), F.coalesce("spans", none)).alias("r")).select("doc_id", "r.*")

@@ -12,7 +12,7 @@ import pytest
 from roadcount.llm import near_duplicates, texts
 from roadcount.llm.benchmark_overlap import find_overlap, search_strings
 from roadcount.llm.repeated_passages import remove_repeated
-from tests.llm.conftest import invented_text, odd_rows
+from tests.llm.conftest import common_and_rare_words, invented_text, odd_rows, shuffled_bytes
 
 WORD = re.compile("[^\x00-\x2f\x3a-\x60\x7b-\x7f]+")
 SMALL = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -84,6 +84,11 @@ def test_repeated_passages_equal_brute_force(documents):
     assert remove_repeated(documents([])).count() == 0
 
 
+def test_repeated_passages_write_little_between_stages(documents):
+    lines = common_and_rare_words(1_500)
+    assert 0 < shuffled_bytes(remove_repeated(documents(list(enumerate(lines))))) < 1.65 * sum(map(len, lines))
+
+
 def changed(text, share, seed):
     r = random.Random(seed)
     return " ".join(f"new{r.random()}" if r.random() < share else w for w in text.split())
